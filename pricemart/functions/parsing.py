@@ -33,21 +33,24 @@ def once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def with_json_object(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+def with_json_object(
+    frame: DataFrame, name: str, text: Column, fields: str, tolerant: bool = True
+) -> DataFrame:
     """Add the struct column ``name``, null unless ``text`` is exactly one complete JSON object.
 
-    ``fields`` declares what to read. A part of another shape than declared is null, and the rest
-    of the object survives.
+    ``fields`` declares what to read. A part of another shape than declared is null and the rest of
+    the object survives; without ``tolerant`` such a part makes the whole object null.
     """
     # Spark's parsers stop after the first value and ignore what follows. Inside an envelope,
     # trailing text keeps them from reaching the closing flag.
     envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     layout = f"items array<struct<{fields}>>, closed boolean"
     fast = F.from_json(envelope, f"{layout}, misfit string", STRICT_JSON)
-    # The fast parser can't tell broken JSON from an unexpected shape; the variant parser can.
-    thorough = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{layout}>")
-    parsed = F.col(name)
-    result = F.when(parsed["misfit"].isNull(), _only_item(parsed)).otherwise(_only_item(thorough))
+    result = F.when(F.col(name)["misfit"].isNull(), _only_item(F.col(name)))
+    if tolerant:
+        # The fast parser can't tell broken JSON from an unexpected shape; the variant parser can.
+        thorough = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{layout}>")
+        result = result.otherwise(_only_item(thorough))
     return frame.withColumn(name, once(fast)).withColumn(name, once(result))
 
 

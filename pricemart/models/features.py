@@ -17,14 +17,15 @@ def clamp(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
-def despiked(log_price: Column, neighbours: tuple[int, int]) -> Column:
-    """The log price, unless it is far off the median of itself and two others; then that median.
+def median_of_three(value: Column, neighbours: tuple[int, int]) -> Column:
+    """The median of a value and those at two row offsets. Negative ones don't see the future."""
+    a, b = (F.coalesce(F.lead(value, rows).over(series_window()), value) for rows in neighbours)
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), value))
 
-    ``neighbours`` are row offsets. Use negative ones where the future mustn't be seen.
-    """
-    series = series_window()
-    a, b = (F.coalesce(F.lead(log_price, rows).over(series), log_price) for rows in neighbours)
-    median = F.greatest(F.least(a, b), F.least(F.greatest(a, b), log_price))
+
+def despiked(log_price: Column, neighbours: tuple[int, int]) -> Column:
+    """The log price, or its :func:`median_of_three` if it is far off that."""
+    median = median_of_three(log_price, neighbours)
     return F.when(F.abs(log_price - median) > SPIKE, median).otherwise(log_price)
 
 

@@ -61,9 +61,8 @@ def _with_features(rated: DataFrame) -> DataFrame:
 
 
 def _score(rows: DataFrame, training: DataFrame) -> DataFrame:
-    cells = training.groupBy(*CELL).agg(
-        F.count("*").alias("seen"), F.count_if("turned_red").alias("red")
-    )
+    tallies = [F.count("*").alias("seen"), F.count_if("turned_red").alias("red")]
+    cells = materialize(training.groupBy(*CELL).agg(*tallies), "intervention-cells")
     rows = rows.withColumn("probability", F.lit(0.5))
     for depth in range(1, len(CELL) + 1):
         keys, prior = CELL[:depth], 2 if depth == 1 else PRIOR_EXAMPLES

@@ -29,7 +29,7 @@ def province_price_levels(current: DataFrame, provinces: DataFrame) -> DataFrame
     if len(listed) > MAX_PROVINCES:
         raise ValueError(f"price levels can be solved for at most {MAX_PROVINCES} provinces")
     areas = np.unique(np.array([row.area_id for row in listed], dtype=np.int64))
-    days = province_prices(current, provinces).groupBy(*COMMODITY_DAY)
+    days = province_prices(current, provinces).repartition(*COMMODITY_DAY).groupBy(*COMMODITY_DAY)
     reports = days.agg(F.collect_list(F.struct("area_id", "avg_price")).alias("reports"))
     terms = reports.select("reports").mapInArrow(
         partial(_equation_terms, areas), "equation bigint, term bigint, value double"

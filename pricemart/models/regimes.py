@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.models.features import despiked, trailing_mean
+from pricemart.models.features import despiked, median_of_three, trailing_mean
 from pricemart.operators.current import SERIES, series_window, with_positive_price
 
 # Added to every volatility, so that a flat series doesn't make its first small move a shift.
@@ -61,12 +61,16 @@ def regime_shifts(
 
 
 def _with_blocks(prices: DataFrame, rows: int) -> DataFrame:
-    """Add ``level_n`` and ``volatility_n`` of the blocks 0 to 3; a row opens its block 2."""
+    """Add ``level_n`` and ``volatility_n`` of the blocks 0 to 3; a row opens its block 2.
+
+    Moves pass through a running median, so that a lone jump doesn't count as volatility.
+    """
     series, log_price = series_window(), F.col("log_price")
     measured = (
         prices.withColumn("log_price", despiked(F.ln("avg_price"), (-1, 1)))
         .withColumn("row_no", F.row_number().over(series))
         .withColumn("move", F.abs(log_price - F.lag(log_price).over(series)))
+        .withColumn("move", median_of_three(F.col("move"), (-1, 1)))
         .withColumn("level", trailing_mean(log_price, rows))
         .withColumn("volatility", trailing_mean(F.col("move"), rows))
     )

@@ -86,7 +86,8 @@ def price_dispersion(current: DataFrame, provinces: DataFrame) -> DataFrame:
     """The spread of each commodity's price over the provinces, day by day."""
     price, area_id = F.col("avg_price"), F.col("area_id")
     quartiles = F.percentile(price, [0.25, 0.5, 0.75])
-    days = province_prices(current, provinces).groupBy(*COMMODITY_DAY)
+    # Exact percentiles can't be reduced early, and plain rows shuffle faster than their buffers.
+    days = province_prices(current, provinces).repartition(*COMMODITY_DAY).groupBy(*COMMODITY_DAY)
     return days.agg(
         F.count("*").alias("province_count"),
         F.min(price).alias("low_price"),

@@ -119,10 +119,15 @@ def _stack(frames: dict[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
-def profile_runs(staged: DataFrame, max_unusable_share: float = MAX_UNUSABLE_SHARE) -> DataFrame:
+def count_copies(staged: DataFrame) -> DataFrame:
+    """The distinct staged lines, each with its number of ``copies``."""
+    return staged.groupBy(staged.columns).agg(F.count("*").alias("copies"))
+
+
+def profile_runs(lines: DataFrame, max_unusable_share: float = MAX_UNUSABLE_SHARE) -> DataFrame:
     """Count the faults of every run, and pass it if few enough of its lines are unusable.
 
-    A line is unusable without a full key or a positive price. Copies of a line count once.
+    ``lines`` come from :func:`count_copies`. One is unusable without a full key or positive price.
     """
 
     def not_positive(name: str) -> Column:
@@ -134,11 +139,11 @@ def profile_runs(staged: DataFrame, max_unusable_share: float = MAX_UNUSABLE_SHA
         "bad_ceilings": not_positive("ceiling_price"),
         "unknown_colors": F.col("status_id") == UNKNOWN,
     }
-    lines = with_ceiling_and_status(staged).withColumns(faults).groupBy(*STAGED_LINE, *faults)
     share = Fraction(max_unusable_share).limit_denominator(10**6)
     unusable = F.count_if(F.col("null_keys") | F.col("bad_prices"))
     return (
-        lines.agg(F.count("*").alias("copies"))
+        with_ceiling_and_status(lines)
+        .withColumns(faults)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("line_count"),

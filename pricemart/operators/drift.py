@@ -1,8 +1,9 @@
 """An inventory of the fields that the undocumented feed has sent."""
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,16 +52,23 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _fields_of(body: str | None) -> list[tuple[bytes, str, int]]:
-    counts = Counter()
-    unvisited = list(_json_object(body).items())
+    """The values of one path are visited together, as most are leaves of like array elements."""
+    counts = defaultdict(int)
+    unvisited = [(key, [value]) for key, value in _json_object(body).items()]
     while unvisited:
-        path, value = unvisited.pop()
-        kind = type(value)
-        counts[path, kind] += 1
-        if kind is dict:
-            unvisited += [(f"{path}.{key}", child) for key, child in value.items()]
-        elif kind is list:
-            unvisited += [(f"{path}[]", child) for child in value]
+        path, values = unvisited.pop()
+        kinds = list(map(type, values))
+        for kind in set(kinds):
+            counts[path, kind] += kinds.count(kind)
+        if list in kinds:
+            arrays = [value for value in values if type(value) is list]
+            unvisited.append((f"{path}[]", list(chain.from_iterable(arrays))))
+        if dict in kinds:
+            objects = [value for value in values if type(value) is dict]
+            members = defaultdict(list)
+            for key, member in chain.from_iterable(map(dict.items, objects)):
+                members[key].append(member)
+            unvisited += [(f"{path}.{key}", found) for key, found in members.items()]
     # A key may hold half of a surrogate pair, which UTF-8 can't express.
     return [
         (path.encode(errors="replace"), JSON_TYPES[kind], count)

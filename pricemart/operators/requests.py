@@ -22,6 +22,7 @@ def price_requests(
     return (
         commodities.select("commodity_id")
         .distinct()
+        .repartition(commodities.sparkSession.sparkContext.defaultParallelism, "commodity_id")
         .select("commodity_id", days)
         .select(
             F.lit(price_level).alias("price_level_id"),
@@ -63,6 +64,7 @@ def backfill_requests(payloads: DataFrame, price_level: int = RETAIL_LEVEL) -> D
         .withColumn("price_date", F.explode(F.sequence("day", "until")))
         .where(~was_tried | (F.col("successes") == 0))
         .select(
+            F.lit(price_level).alias("price_level_id"),
             "commodity_id",
             "price_date",
             request_date("price_date").alias("period_date"),

@@ -70,50 +70,63 @@ def _join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def run_ratings(staged: DataFrame) -> DataFrame:
-    """Each run's rating of a series: its first line for it that has a date and a known colour."""
-    rated = staged.where(has_key()).withColumn("status_id", status_from_color(F.col("color")))
-    ratings = _first_lines(rated.where(F.col("status_id") != UNKNOWN), SERIES)
-    return ratings.select(*SERIES, "run_id", "price_date", "avg_price", "status_id")
+def follow_ratings(staged: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Walk each series' ratings in run order; returns those that change or close its status.
 
+    ``remembered`` has the closing rating of every series that earlier runs have rated, and the
+    ``last_run_id`` seen for it. Any other series starts as safe. A rating dated before an earlier
+    one is late and ignored. In the result, ``is_alert`` marks a change from ``old_status_id`` and
+    ``is_closing`` the row to remember next.
 
-def status_alerts(ratings: DataFrame, remembered: DataFrame) -> DataFrame:
-    """The ratings that change their series' status, taken in run order.
-
-    A rating dated before an earlier one is late and ignored. ``remembered`` holds the rating in
-    force for each series that earlier runs have rated; any other series starts as safe. Ratings
-    that are late or mere repeats within their block of runs are weeded out there first.
+    Ratings that are late or mere repeats within their block of runs are weeded out there first.
     """
-    block = Window.partitionBy(*SERIES, "block").orderBy("run_id")
-    rating = F.struct("price_date", "status_id")
-    news = (
-        _without_late(ratings.withColumn("block", run_block(ratings)), block)
-        .withColumn("is_new", ~rating.eqNullSafe(F.lag(rating).over(block)))
-        .where("is_new")
+    unseen = (
+        _run_ratings(staged)
+        .join(remembered.select(*SERIES, "last_run_id"), SERIES, "left")
+        .where(F.col("last_run_id").isNull() | (F.col("run_id") > F.col("last_run_id")))
+        .withColumns({"last_run_id": F.col("run_id"), "block": run_block(staged)})
     )
-    series = Window.partitionBy(*SERIES).orderBy("run_id")
-    timely = _without_late(news.unionByName(remembered, allowMissingColumns=True), series)
-    return (
-        timely.withColumn("old_status_id", F.lag("status_id", default=SAFE).over(series))
-        .where(F.col("is_new") & (F.col("old_status_id") != F.col("status_id")))
-        .select(
-            *SERIES,
-            "run_id",
-            "price_date",
-            "avg_price",
-            status_label(F.col("old_status_id")).alias("old_status"),
-            status_label(F.col("status_id")).alias("new_status"),
-        )
+    block = Window.partitionBy("commodity_id", "area_id", "block").orderBy("run_id")
+    same_day, same_status = (
+        F.equal_null(name, F.lag(name).over(block)) for name in ("price_date", "status_id")
     )
+    news = _without_late(unseen, block).withColumn("is_new", ~(same_day & same_status))
+    series = Window.partitionBy("commodity_id", "area_id").orderBy("run_id")
+    old_status_id = F.lag("status_id", default=SAFE).over(series)
+    marks = {
+        "old_status_id": old_status_id,
+        "is_alert": F.col("is_new") & (old_status_id != F.col("status_id")),
+        "is_closing": F.lead("run_id").over(series).isNull(),
+    }
+    ratings = news.where("is_new").unionByName(remembered, allowMissingColumns=True)
+    return _without_late(ratings, series).withColumns(marks).where("is_alert OR is_closing")
+
+
+def _run_ratings(staged: DataFrame) -> DataFrame:
+    """Each run's rating of a series: its first line for it that has a date and a known colour."""
+    rated = staged.where(has_key()).withColumn("status_id", status_from_color(F.col("color")))
+    ratings = _first_lines(rated.where(F.col("status_id") != UNKNOWN), SERIES)
+    return ratings.select(*SERIES, "run_id", "price_date", "avg_price", "status_id")
 
 
 def _without_late(ratings: DataFrame, in_run_order: WindowSpec) -> DataFrame:
-    latest = F.max("price_date").over(in_run_order.rowsBetween(Window.unboundedPreceding, 0))
-    return ratings.withColumn("timely", F.col("price_date") == latest).where("timely")
-
-
-def ratings_in_force(ratings: DataFrame) -> DataFrame:
-    """The last timely rating of each series, and the greatest ``last_run_id`` among them all."""
-    in_force = F.max(F.struct("price_date", "run_id", "status_id")).alias("rating")
-    series = ratings.groupBy(*SERIES).agg(in_force, F.max("last_run_id").alias("last_run_id"))
-    return series.select(*SERIES, "rating.*", "last_run_id")
+    """Drop late ratings, but let the others know how far the runs have got."""
+    so_far = in_run_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = in_run_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "is_timely": F.col("price_date") == F.max("price_date").over(so_far),
+        "last_run_id": F.max("last_run_id").over(overall),
+    }
+    return ratings.withColumns(marks).where("is_timely")
+
+
+def status_alerts(followed: DataFrame) -> DataFrame:
+    """The alerts in a result of :func:`follow_ratings`, with the old and the new label."""
+    return followed.where("is_alert").select(
+        *SERIES,
+        "run_id",
+        "price_date",
+        "avg_price",
+        status_label(F.col("old_status_id")).alias("old_status"),
+        status_label(F.col("status_id")).alias("new_status"),
+    )

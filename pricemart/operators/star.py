@@ -200,8 +200,8 @@ def legacy_fact(prices: DataFrame, dates: DataFrame) -> DataFrame:
 
 def numbered_fact(staged: DataFrame) -> DataFrame:
     """The fact with a gapless ``fact_id`` in staging order; later runs renumber nothing."""
-    fact = fact_daily_price(staged, STAGED_LINE)
-    return number_rows(fact, STAGED_LINE, "fact_id").drop(*STAGED_LINE)
+    numbered = number_rows(staged.drop("staged_at"), STAGED_LINE, "fact_id")
+    return fact_daily_price(numbered, ["fact_id"]).select("fact_id", *FACT_COLUMNS)
 
 
 def star_view(star: Star) -> DataFrame:

@@ -31,8 +31,8 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     }
     table.rewrite(
         set(crowded),
-        lambda rows: _deal_to_files(table, rows, crowded),
-        rebalance=False,
+        lambda rows: rows,
+        arrange=lambda rows: _deal_to_files(table, rows, crowded),
         check=lambda old, new: _require_same_counts(table, old, new),
     )
     counts = [(size.partition, size.files) for size in sizes]
@@ -54,6 +54,7 @@ def _deal_to_files(table: PartitionedTable, rows: DataFrame, files: dict[int, in
         rows.join(F.broadcast(layout), table.partitioning.value == F.col("_partition"))
         .select(*rows.columns, (F.col("_first_task") + file_no).alias("_task"))
         .repartitionById(sum(files.values()), "_task")
+        .drop("_task")
     )
 
 

@@ -26,9 +26,9 @@ def fetch_prices(
 ) -> DataFrame:
     """Send each request once and add its answer to ``price_payloads``; returns that table.
 
-    Answers are committed in waves of about ``requests_per_commit``, and stored requests are
-    skipped, so a restart carries on after the last wave. ``repeat`` sends stored requests again,
-    as a backfill must.
+    Answers are committed in waves of whole commodities and about ``requests_per_commit``. Stored
+    requests are skipped, so a restart carries on after the last wave. ``repeat`` sends stored
+    requests again, as a backfill must.
     """
     store = _responses(requests.sparkSession, input_folder, "price_payloads")
     wanted = requests.select(REQUEST).distinct()
@@ -36,7 +36,7 @@ def fetch_prices(
     pending = materialize(unsent.withColumn("endpoint", F.lit("prices")), "pending-requests")
     waves = math.ceil(pending.count() / requests_per_commit)
     for wave in range(waves):
-        in_wave = F.pmod(F.xxhash64(*REQUEST), F.lit(waves)) == wave
+        in_wave = F.pmod(F.xxhash64("commodity_id"), F.lit(waves)) == wave
         answers = send_requests(pending.where(in_wave), connection, max_concurrency)
         store.append(answers.withColumnRenamed("response_id", "payload_id"))
     return store.read()

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from pricemart.operators.current import STAGED_LINE
 from pricemart.operators.star import Extracts, build_star
-from pricemart.plans.star_load import write_star
-from pricemart.schemas import RUN_LINEAGE
+from pricemart.schemas import DIMENSION_KEYS, RUN_LINEAGE
 from pricemart.sources.literals import literal_rows
 from pricemart.sources.tables import Table, without_keys
 from pricemart.sources.warehouse import ParquetWarehouse
+from pricemart.workspace import run_together
 
 LEDGER = "quarter_start date, staged_rows bigint, last_run_id bigint"
 
@@ -33,29 +33,28 @@ def load_by_quarter(
     runs since is completed too. ``before_fact`` is told the quarter whose dimensions are written
     and how many quarters follow it; it can report progress, or end the load by raising.
     """
-    ledger = _ledger(warehouse)
+    ledger = Table(warehouse.spark, warehouse.path("load_ledger"), LEDGER)
     batches = extracts.prices.groupBy(_quarter_start()).agg(
         F.count("*").alias("staged_rows"), F.max("run_id").alias("last_run_id")
     )
     unfinished = sorted(without_keys(batches, ledger.read(), batches.columns).collect())
+    fact = warehouse.fact(RUN_LINEAGE)
     for done, batch in enumerate(unfinished, 1):
-        announce = partial(before_fact, batch.quarter_start, len(unfinished) - done)
-        _load_quarter(extracts, warehouse, batch.quarter_start, announce)
+        prices = _staged_in(extracts.prices, batch.quarter_start)
+        star = build_star(extracts._replace(prices=prices), RUN_LINEAGE)
+        run_together(
+            warehouse.spark,
+            *[partial(warehouse.add_members, name, getattr(star, name)) for name in DIMENSION_KEYS],
+        )
+        before_fact(batch.quarter_start, len(unfinished) - done)
+        fact.insert_missing(star.fact_daily_price.distinct(), STAGED_LINE)
         ledger.append(literal_rows(warehouse.spark, [batch], LEDGER))
     return [batch.quarter_start for batch in unfinished]
 
 
-def _load_quarter(
-    extracts: Extracts, warehouse: ParquetWarehouse, start: date, announce: Callable[[], None]
-) -> None:
-    def write_fact(rows: DataFrame) -> None:
-        announce()
-        warehouse.fact(RUN_LINEAGE).insert_missing(rows.dropDuplicates(STAGED_LINE), STAGED_LINE)
-
-    begins, ends = (F.add_months(F.lit(start), months).cast("timestamp_ntz") for months in (0, 3))
-    prices = extracts.prices.where((F.col("staged_at") >= begins) & (F.col("staged_at") < ends))
-    star = build_star(extracts._replace(prices=prices), RUN_LINEAGE)
-    write_star(star, warehouse.add_members, write_fact)
+def _staged_in(staged: DataFrame, quarter: date) -> DataFrame:
+    begins, ends = (F.add_months(F.lit(quarter), months).cast("timestamp_ntz") for months in (0, 3))
+    return staged.where((F.col("staged_at") >= begins) & (F.col("staged_at") < ends))
 
 
 def quarter_totals(warehouse: ParquetWarehouse) -> DataFrame:
@@ -77,9 +76,5 @@ def quarter_totals(warehouse: ParquetWarehouse) -> DataFrame:
     )
 
 
-def _ledger(warehouse: ParquetWarehouse) -> Table:
-    return Table(warehouse.spark, warehouse.path("load_ledger"), LEDGER)
-
-
 def _quarter_start() -> Column:
     return F.trunc(F.col("staged_at").cast("date"), "quarter").alias("quarter_start")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricemart.operators.audits import MAX_UNUSABLE_SHARE, profile_runs
+from pricemart.operators.audits import MAX_UNUSABLE_SHARE, count_copies, profile_runs
 from pricemart.operators.current import STAGED_LINE
 from pricemart.operators.payloads import parse_payloads, payload_verdicts, rejected_payloads
 from pricemart.plans.quarantine import Quarantine
@@ -40,9 +40,10 @@ def screen_runs(
     the load jobs can take them from.
     """
     spark = staged.sparkSession
-    profiles = materialize(profile_runs(staged, max_unusable_share), "run-profiles")
+    lines = materialize(count_copies(staged), "distinct-lines")
+    profiles = materialize(profile_runs(lines, max_unusable_share), "run-profiles")
     failed_runs = profiles.where(~F.col("passed"))
-    passed = staged.join(failed_runs, "run_id", "left_anti").distinct()
+    passed = lines.join(failed_runs, "run_id", "left_anti")
     failed = staged.join(failed_runs, "run_id", "left_semi")
     screened = Table(spark, Inputs(spark, location).location("staged_prices"), STAGED_PRICES)
     run_together(

@@ -106,7 +106,7 @@ GROUP BY ALL
 
 def plan_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests still needed to close the holes in the stored history."""
-    return requests.backfill_requests(table(spark, folder, "price_payloads"))
+    return requests.backfill_requests(table(spark, folder, "price_payloads")).drop("price_level_id")
 
 
 PLAN_BACKFILL_REQUESTS_SQL = f"""

@@ -101,17 +101,19 @@ def _answer_all(
     for batch in batches:
         for start in range(0, len(batch), ANSWERS_PER_BATCH):
             requests = batch.slice(start, ANSWERS_PER_BATCH)
-            rows = [request | _answer(connection, request) for request in requests.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.schema, *ANSWER]))
+            answers = [_answer(connection, request) for request in requests.to_pylist()]
+            columns = [pa.array(values, f.type) for values, f in zip(zip(*answers), ANSWER)]
+            yield pa.record_batch([*requests.columns, *columns], batch.schema.names + ANSWER.names)
 
 
-def _answer(connection: Connection, request: dict) -> dict:
+def _answer(connection: Connection, request: dict) -> tuple[datetime, str, str | None, str | None]:
     parameters = {name: request[column] for column, name in PARAMETERS.items() if column in request}
+    outcome, body, problem = "failed", None, None
     try:
-        body = connection(request["endpoint"], parameters)
-        answer = {"outcome": "failed" if body is None else "fetched", "body": body}
+        if (body := connection(request["endpoint"], parameters)) is not None:
+            outcome = "fetched"
     except NotFound:
-        answer = {"outcome": "not_found"}
+        outcome = "not_found"
     except Exception as error:
-        answer = {"outcome": "failed", "error": repr(error)}
-    return answer | {"fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+        problem = repr(error)
+    return datetime.now(UTC), outcome, body, problem

@@ -5,6 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.schemas import INPUT_TABLES
+from pricemart.sources.files import Folder
+
+# Raw JSON and CSV compress so well that a small file can be much work to parse.
+RAW_TEXT_TABLES = {"price_payloads", "metadata_payloads", "price_file_lines", "order_messages"}
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -20,7 +25,8 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """The whole table."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.location(name))
+        rows = self.spark.read.schema(INPUT_TABLES[name]).parquet(self.location(name))
+        return self._spread(rows, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, including files added later."""
@@ -28,4 +34,12 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._spread(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), name)
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal raw text out to all cores if its scan would leave most of them idle."""
+        if name not in RAW_TEXT_TABLES:
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        scan_tasks = Folder(self.spark, self.location(name)).size() / SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores) if scan_tasks < cores / 2 else rows

@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pricemart.sources.files import Folder
 from pricemart.sources.literals import no_rows
-from pricemart.workspace import cached
+
+Transform = Callable[[DataFrame], DataFrame]
 
 # Spark's readers skip names that start with an underscore.
 PENDING = "_pending"
@@ -66,13 +67,10 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't stored yet, so that a repeat changes nothing."""
-        if not self.folder.exists():
-            self.append(rows)
-            return
-        with cached(without_keys(rows, self.read(), keys)) as missing:
-            # Writing no rows would still leave a file behind.
-            if not missing.isEmpty():
-                self.append(missing)
+        missing = without_keys(rows, self.read(), keys)
+        # Writing no rows would still leave a file behind, with every batch of a stream.
+        if not (self.folder.exists() and missing.isEmpty()):
+            self.append(missing)
 
     def _scan(self, schema: StructType) -> DataFrame:
         if not self.folder.exists():
@@ -161,7 +159,7 @@ class PartitionedTable(Table):
     def merge(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Transform,
         partitions: set[int] | None = None,
         batch_id: int | None = None,
     ) -> None:
@@ -175,16 +173,16 @@ class PartitionedTable(Table):
     def rewrite(
         self,
         partitions: set[int],
-        build: Callable[[DataFrame], DataFrame],
+        build: Transform,
         *,
         batch_id: int | None = None,
-        rebalance: bool = True,
+        arrange: Transform | None = None,
         check: Callable[[DataFrame, DataFrame], None] | None = None,
     ) -> None:
         """Replace the rows of ``partitions`` by ``build(those rows)``, which must stay in them.
 
         A rewrite with a ``batch_id`` is applied at most once, so it may add to running totals.
-        Without ``rebalance`` each task of the result writes its own file. ``check`` sees the old
+        ``arrange`` can repartition the rows into one task per wanted file. ``check`` sees the old
         and the new rows before anything is replaced, and calls the rewrite off by raising.
         """
         self.recover()
@@ -194,7 +192,7 @@ class PartitionedTable(Table):
         stored = self.read(partitions & self.partitions())
         pending = self.folder.child(f"{PENDING}/{name}.{uuid.uuid4().hex}")
         try:
-            self._writer(build(stored), rebalance).parquet(pending.path)
+            self._writer(build(stored), arrange).parquet(pending.path)
             if check:
                 check(stored, self._read_pending(pending))
             self._note_emptied(pending, partitions)
@@ -202,7 +200,7 @@ class PartitionedTable(Table):
             pending.discard()
             raise
         pending.add_marker(READY)
-        self._publish(pending, name)
+        self._publish(pending, name, arrange)
         pending.discard()
 
     def recover(self) -> None:
@@ -220,12 +218,13 @@ class PartitionedTable(Table):
         for partition in (partitions & self.partitions()) - written:
             pending.child(f"{EMPTIED}/{self._name_of(partition)}").create()
 
-    def _publish(self, pending: Folder, name: str) -> None:
+    def _publish(self, pending: Folder, name: str, arrange: Transform | None = None) -> None:
         written, stored = self._partitions_in(pending), self.partitions()
         for partition in written - stored:
             pending.move_entry(self._name_of(partition), self.folder)
         if written & stored:
-            writer = self._read_pending(pending).write.partitionBy(self._column)
+            rows = self._read_pending(pending)
+            writer = (arrange(rows) if arrange else rows).write.partitionBy(self._column)
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         for emptied in pending.child(EMPTIED).names():
             no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{emptied}", "overwrite")
@@ -238,15 +237,21 @@ class PartitionedTable(Table):
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         self.recover()
-        writer = self._writer(rows, rebalance=True).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode=mode)
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode=mode)
 
-    def _writer(self, rows: DataFrame, rebalance: bool):
+    def _writer(self, rows: DataFrame, arrange: Transform | None = None) -> DataFrameWriter:
+        self._require_stored_columns()
         placed = self._conform(rows).withColumn(self._column, self.partitioning.value)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        if rebalance:
-            placed = placed.hint("rebalance", self._column)
-        return placed.write.partitionBy(self._column)
+        arranged = arrange(placed) if arrange else placed.hint("rebalance", self._column)
+        return arranged.write.partitionBy(self._column)
+
+    def _require_stored_columns(self) -> None:
+        """A job that declares other columns than are stored would lose values in a rewrite."""
+        if partitions := self.partitions():
+            newest = self.spark.read.parquet(f"{self.path}/{self._name_of(max(partitions))}")
+            if differing := set(newest.columns) ^ set(self.schema.names):
+                raise ValueError(f"{self.path} was written with other columns: {sorted(differing)}")
 
     def _name_of(self, partition: int) -> str:
         return f"{self._column}={partition}"

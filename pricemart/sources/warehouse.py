@@ -92,6 +92,12 @@ class ParquetWarehouse:
         schema = ", ".join([WAREHOUSE_TABLES[FACT_TABLE], *origin])
         return PartitionedTable(self.spark, self.path(FACT_TABLE), schema, divide(F.col("date_id")))
 
+    def stored_lineage(self) -> dict[str, str]:
+        """The lineage columns that any of the fact's files has, for a job that must keep them."""
+        stored = self.spark.read.option("mergeSchema", True).parquet(self.path(FACT_TABLE))
+        fact = self.fact()
+        return dict(stored.drop(*fact.schema.names, fact.partitioning.column).dtypes)
+
     def fact_of_months(self, months: set[int]) -> DataFrame:
         """The fact rows of the given yyyyMM months; no other period is scanned."""
         fact = self.fact()

@@ -7,15 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pricemart.functions.dates import date_key
 from pricemart.functions.status import rate_price, status_label
-from pricemart.operators.current import (
-    PRICE_KEY,
-    SERIES,
-    STAGED_LINE,
-    has_key,
-    run_precedence,
-    with_ceiling_and_status,
-)
-from pricemart.operators.ordering import keep_first, keep_greatest
+from pricemart.operators.current import PRICE_KEY, STAGED_LINE, has_key, with_ceiling_and_status
+from pricemart.operators.ordering import keep_first
 from pricemart.operators.payloads import (
     RETAIL_LEVEL,
     at_level,
@@ -23,7 +16,7 @@ from pricemart.operators.payloads import (
     parse_payloads,
     rejected_payloads,
 )
-from pricemart.operators.revisions import ratings_in_force, run_ratings, status_alerts
+from pricemart.operators.revisions import follow_ratings, status_alerts
 from pricemart.operators.star import FACT_KEY, dim_date, fact_daily_price
 from pricemart.schemas import PAYLOAD_LINEAGE, PRICE_EXTRACT, PRICE_PAYLOADS
 from pricemart.sources.tables import BatchTable, PartitionedTable, Partitioning
@@ -108,19 +101,11 @@ class StatusAlerts(StreamJob):
 
     def _process(self, staged: DataFrame, batch_id: int) -> None:
         self.remembered.recover()
-        remembered = self.remembered.read()
-        is_repeat = F.coalesce(F.col("run_id") <= F.col("last_run_id"), F.lit(False))
-        unseen = (
-            run_ratings(staged)
-            .join(remembered.select(*SERIES, "last_run_id"), SERIES, "left")
-            .where(~is_repeat)
-            .withColumn("last_run_id", F.col("run_id"))
-        )
-        # Alerts go first: once the memory has moved on, a repeated batch could not derive them.
-        with cached(unseen):
-            buckets = self.remembered.partitions_of(unseen)
-            self.alerts.append_once(status_alerts(unseen, remembered), batch_id)
-            self.remembered.merge(unseen, ratings_in_force, buckets)
+        with cached(follow_ratings(staged, self.remembered.read())) as followed:
+            # Alerts go first: once the memory has moved on, a repeated batch can't derive them.
+            self.alerts.append_once(status_alerts(followed), batch_id)
+            closing = followed.where("is_closing")
+            self.remembered.rewrite(self.remembered.partitions_of(closing), lambda _: closing)
 
 
 class QuoteBreaches(StreamJob):
@@ -148,16 +133,16 @@ class QuoteBreaches(StreamJob):
     def _writer(self, quotes: DataFrame, staged: DataFrame) -> DataStreamWriter:
         priced = quotes.where(F.col("price") > 0).select(self.waiting.schema.names)
         ceilings = with_ceiling_and_status(staged).select(*PRICE_KEY, *STAGED_LINE, "ceiling_price")
-        both = priced.unionByName(ceilings, allowMissingColumns=True).where(has_key())
+        usable = ceilings.where(F.col("ceiling_price") > 0)
+        both = priced.unionByName(usable, allowMissingColumns=True).where(has_key())
         return both.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            months = self.ceilings.partitions_of(batch)
-            published = batch.where(F.col("ceiling_price") > 0)
-            first = keep_greatest(published, PRICE_KEY, run_precedence(published, latest=False))
-            self.ceilings.insert_missing(first, PRICE_KEY, months)
-            self._judge(batch.dropna(subset="quote_id").select(self.waiting.schema.names), months)
+        # Ceilings have no quote id, so this keeps each quote once and each day's first ceiling.
+        with cached(keep_first(batch, [*PRICE_KEY, "quote_id"], STAGED_LINE)) as firsts:
+            months, is_quote = self.ceilings.partitions_of(firsts), F.col("quote_id").isNotNull()
+            self.ceilings.insert_missing(firsts.where(~is_quote), PRICE_KEY, months)
+            self._judge(firsts.where(is_quote).select(self.waiting.schema.names), months)
 
     def _judge(self, new_quotes: DataFrame, months: set[int]) -> None:
         self.waiting.recover()
