@@ -21,19 +21,23 @@ def regime_shifts(
     current: DataFrame,
     block_rows: int = 14,
     min_level_pct: float = 5,
-    min_level_moves: float = 6,
+    min_level_deviations: float = 4,
     min_volatility_factor: float = 2.5,
 ) -> DataFrame:
     """One row per series, ``shift_date`` and ``shift_kind``, which is level or volatility.
 
-    A level must shift by ``min_level_pct`` percent and by ``min_level_moves`` typical daily moves.
-    Volatility, the mean absolute daily move, must change by ``min_volatility_factor``. ``strength``
-    is the shift as a multiple of what it had to reach. A shift is found only once two blocks of
-    ``block_rows`` observations have followed it.
+    A level must shift by ``min_level_pct`` percent and by ``min_level_deviations`` standard
+    deviations within the blocks, which a steady trend never reaches. Volatility, the typical size
+    of a daily move, must change by ``min_volatility_factor``. ``strength`` is the shift as a
+    multiple of what it had to reach. A shift is found only once two blocks of ``block_rows``
+    observations have followed it.
     """
     blocks = _with_blocks(with_positive_price(current), block_rows)
-    typical_move = sum(F.col(f"volatility_{block}") for block in range(4)) / 4
-    level_threshold = F.greatest(min_level_moves * typical_move, F.log1p(F.lit(min_level_pct / 100)))
+    variances = [F.col(f"square_{block}") - F.col(f"level_{block}") ** 2 for block in range(4)]
+    deviation = F.sqrt(F.abs(sum(variances) / 4))
+    level_threshold = F.greatest(
+        min_level_deviations * deviation, F.lit(math.log1p(min_level_pct / 100))
+    )
     levels = [F.col(f"level_{block}") for block in range(4)]
     volatilities = [F.ln(F.col(f"volatility_{block}") + VOLATILITY_FLOOR) for block in range(4)]
     tests = F.array(
@@ -61,22 +65,22 @@ def regime_shifts(
 
 
 def _with_blocks(prices: DataFrame, rows: int) -> DataFrame:
-    """Add ``level_n`` and ``volatility_n`` of the blocks 0 to 3; a row opens its block 2.
+    """Add ``level_n``, ``square_n`` and ``volatility_n`` of blocks 0 to 3; a row opens block 2.
 
     Moves pass through a running median, so that a lone jump doesn't count as volatility.
     """
     series, log_price = series_window(), F.col("log_price")
+    measures = {"level": log_price, "square": log_price**2, "volatility": F.col("move")}
     measured = (
         prices.withColumn("log_price", despiked(F.ln("avg_price"), (-1, 1)))
         .withColumn("row_no", F.row_number().over(series))
         .withColumn("move", F.abs(log_price - F.lag(log_price).over(series)))
         .withColumn("move", median_of_three(F.col("move"), (-1, 1)))
-        .withColumn("level", trailing_mean(log_price, rows))
-        .withColumn("volatility", trailing_mean(F.col("move"), rows))
+        .withColumns({name: trailing_mean(value, rows) for name, value in measures.items()})
     )
     blocks = {
         f"{measure}_{block}": F.lead(measure, (block - 1) * rows - 1).over(series)
-        for measure in ("level", "volatility")
+        for measure in measures
         for block in range(4)
     }
     has_all_blocks = (F.col("row_no") > 2 * rows) & F.col("level_3").isNotNull()
