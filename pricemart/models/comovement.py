@@ -22,7 +22,8 @@ def province_correlations(
 ) -> DataFrame:
     """Per commodity, the correlation of every two provinces' moves over the days they share."""
     is_pair = F.col("area_a") < F.col("area_b")
-    return _correlations(current, provinces).where(is_pair & (F.col("shared_days") >= min_shared_days))
+    shares_enough = F.col("shared_days") >= min_shared_days
+    return _correlations(current, provinces).where(is_pair & shares_enough)
 
 
 def _correlations(current: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -125,8 +126,9 @@ def price_pass_through(current: DataFrame, provinces: DataFrame, min_days: int =
     with_today, with_before = F.covar_pop("consumer", "today"), F.covar_pop("consumer", "before")
     determinant = today * before - both**2
     is_unique = varies("today") & varies("before") & (determinant > NOISE * today * before)
-    same_day = F.when(is_unique, F.try_divide(with_today * before - with_before * both, determinant))
-    next_day = F.when(is_unique, F.try_divide(with_before * today - with_today * both, determinant))
+    divisor = F.when(is_unique, determinant)
+    same_day = (with_today * before - with_before * both) / divisor
+    next_day = (with_before * today - with_today * both) / divisor
     intercept = F.avg("consumer") - same_day * F.avg("today") - next_day * F.avg("before")
     explained = F.try_divide(same_day * with_today + next_day * with_before, F.var_pop("consumer"))
     fits = days.groupBy("commodity_id").agg(

@@ -138,9 +138,10 @@ def _fit_pulls(examples: DataFrame) -> np.ndarray:
         *[value.alias(f"x{index}") for index, value in enumerate([*_gaps(), change])],
     )
     products = [F.expr(f"sum(x{i} * x{j})") for i in range(size) for j in range(size + 1)]
-    by_horizon = rows.where(F.col("days_ahead") <= HORIZON_DAYS).groupBy("days_ahead").agg(*products)
+    horizons = rows.where(F.col("days_ahead") <= HORIZON_DAYS).groupBy("days_ahead")
     pulls = np.zeros((HORIZON_DAYS, size))
-    for days_ahead, *sums in by_horizon.collect():
+    for days_ahead, *sums in horizons.agg(*products).collect():
         system = np.reshape(sums, (size, size + 1))
-        pulls[days_ahead - 1] = np.linalg.solve(system[:, :-1] + RIDGE * np.eye(size), system[:, -1])
+        damped = system[:, :-1] + RIDGE * np.eye(size)
+        pulls[days_ahead - 1] = np.linalg.solve(damped, system[:, -1])
     return pulls

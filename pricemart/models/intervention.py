@@ -47,6 +47,7 @@ def _latest_day(rows: DataFrame) -> Column:
 
 def _with_features(rated: DataFrame) -> DataFrame:
     gap = clamp(F.col("disparity_pct"), MAX_GAP_PCT)
+    usual_gap = trailing_mean(gap, USUAL_GAP_ROWS)
     later_status = F.max("status_id").over(series_calendar().rangeBetween(LEAD_DAYS, LEAD_DAYS))
     # An unpublished gap has a band of its own, beyond all others.
     no_band = F.lit(MAX_GAP_PCT + 1)
@@ -55,7 +56,7 @@ def _with_features(rated: DataFrame) -> DataFrame:
         "price_date",
         "status_id",
         F.coalesce(F.floor(gap), no_band).alias("gap_band"),
-        F.coalesce(F.floor(trailing_mean(gap, USUAL_GAP_ROWS) / 2), no_band).alias("usual_gap_band"),
+        F.coalesce(F.floor(usual_gap / 2), no_band).alias("usual_gap_band"),
         (later_status == INTERVENE).alias("turned_red"),
     )
 

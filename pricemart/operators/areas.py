@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.areas import AGGREGATE_AREAS, NATION_ID, ZONE_IDS, zone_area_id
 from pricemart.functions.dates import month_start, week_start
+from pricemart.functions.status import INTERVENE, SAFE
 from pricemart.operators.current import COMMODITY_DAY, SERIES, in_provinces, with_positive_price
 
 
@@ -148,6 +149,39 @@ def producer_price_gap(current: DataFrame, provinces: DataFrame) -> DataFrame:
     return weeks.withColumn("price_ratio", F.col("consumer_price") / F.col("producer_price"))
 
 
+def supply_sources(
+    current: DataFrame, provinces: DataFrame, province_zones: DataFrame
+) -> DataFrame:
+    """For each province rated for intervention, the cheapest producer that could supply it.
+
+    A source is a producing province rated safe for that commodity and day, in the same zone if
+    there is one. Ties go to the lower area id. ``price_gap`` is what shipping may cost at most.
+    """
+    places = provinces.select("area_id", "is_producer").join(province_zones, "area_id", "left")
+    in_need = F.col("status_id") == INTERVENE
+    can_supply = (F.col("status_id") == SAFE) & (F.col("is_producer") == "y")
+    cheapest = F.min(F.when(can_supply, F.struct("avg_price", "area_id")))
+    in_zone = cheapest.over(Window.partitionBy(*COMMODITY_DAY, "zone_no"))
+    source = F.coalesce("in_zone", "anywhere")
+    return (
+        with_positive_price(current)
+        .join(places, "area_id")
+        .where(in_need | can_supply)
+        .withColumn("anywhere", cheapest.over(Window.partitionBy(*COMMODITY_DAY)))
+        .withColumn("in_zone", F.when(F.col("zone_no").isNotNull(), in_zone))
+        .where(in_need)
+        .select(
+            *COMMODITY_DAY,
+            "area_id",
+            "avg_price",
+            source["area_id"].alias("source_area_id"),
+            source["avg_price"].alias("source_price"),
+            F.col("in_zone").isNotNull().alias("same_zone"),
+            (F.col("avg_price") - source["avg_price"]).alias("price_gap"),
+        )
+    )
+
+
 def province_price_premium(current: DataFrame, provinces: DataFrame) -> DataFrame:
     """How dear each province is against the national price, per month over all commodities."""
     national = with_positive_price(current.where(F.col("area_id") == NATION_ID)).select(

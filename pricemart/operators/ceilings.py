@@ -99,7 +99,7 @@ def ceiling_history(current: DataFrame) -> DataFrame:
 def ceiling_change_impact(current: DataFrame, days: int = 14) -> DataFrame:
     """Prices and breaches in the ``days`` before each change of a ceiling and from it on."""
     calendar = series_calendar()
-    spans = {"before": calendar.rangeBetween(-days, -1), "after": calendar.rangeBetween(0, days - 1)}
+    spans = {"before": (-days, -1), "after": (0, days - 1)}
     measures = {
         "days": F.count("*"),
         "mean": F.avg("avg_price"),
@@ -111,7 +111,7 @@ def ceiling_change_impact(current: DataFrame, days: int = 14) -> DataFrame:
         F.lag("ceiling_price").over(calendar).alias("old_ceiling"),
         F.col("ceiling_price").alias("new_ceiling"),
         *[
-            measure.over(span).alias(f"{name}_{side}")
+            measure.over(calendar.rangeBetween(*span)).alias(f"{name}_{side}")
             for name, measure in measures.items()
             for side, span in spans.items()
         ],

@@ -94,7 +94,7 @@ def _clip_across_tasks(histogram: DataFrame, weeks: DataFrame) -> list[DataFrame
     unsettled = weeks.select(*WEEK, "n", F.lit(0).alias("low"), F.lit(2**31).alias("high"))
     settled = []
     while not unsettled.isEmpty():
-        remaining = histogram.join(unsettled, WEEK).where(price.between(F.col("low"), F.col("high")))
+        remaining = histogram.join(unsettled, WEEK).where("price BETWEEN low AND high")
         sums = remaining.groupBy(*WEEK, F.col("n").alias("quote_count")).agg(
             F.sum("quotes").alias("kept_count"),
             F.sum(weighted).alias("total"),

@@ -145,9 +145,9 @@ def sample_for_inspection(quotes: DataFrame, per_stratum: int = 20, seed: int =
     Quotes are drawn in the order of a seeded hash of their id, so the same seed gives the same
     sample however the rows are arranged or tasks are retried.
     """
-    stratum = ["area_id", "month_start"]
+    stratum, month = ["area_id", "month_start"], month_start("price_date").alias("month_start")
     population = distinct_quotes(quotes, "area_id", "price_date").select(
-        "quote_id", "area_id", month_start("price_date").alias("month_start"), "commodity_id", "price"
+        "quote_id", "area_id", month, "commodity_id", "price"
     )
     lot = F.xxhash64(F.lit(seed), "quote_id")
     drawn = keep_first(population, stratum, [lot, "quote_id"], per_stratum)

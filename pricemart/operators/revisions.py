@@ -42,6 +42,25 @@ def price_revisions(staged: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(staged: DataFrame) -> DataFrame:
+    """Per commodity, how soon its prices are first staged and how long runs keep touching them.
+
+    It tells when a day is complete enough to report, and how far back loads must reach.
+    """
+    delay = F.datediff(F.col("staged_at").cast("date"), "price_date")
+    keys = staged.where(has_key()).groupBy(*PRICE_KEY)
+    prices = keys.agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
+    return prices.groupBy("commodity_id").agg(
+        F.count("*").alias("price_count"),
+        *[
+            F.avg((F.col("first") <= days).cast("int")).alias(f"known_after_{days}d")
+            for days in (0, 1, 7, 30)
+        ],
+        F.max("first").alias("longest_wait_days"),
+        F.max("last").alias("last_touch_days"),
+    )
+
+
 def _first_lines(staged: DataFrame, keys: list[str]) -> DataFrame:
     return keep_greatest(staged, [*keys, "run_id"], -F.col("line_no").cast("bigint"))
 

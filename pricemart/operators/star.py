@@ -143,14 +143,14 @@ def _with_aggregate_areas(
     return areas.withColumn("is_province", F.when(is_aggregate, "n").otherwise("y"))
 
 
-def dim_status(legend: DataFrame) -> DataFrame:
-    """The four statuses, each described by the lowest legend text that starts with its label."""
+def dim_status(legend: DataFrame, described: Collection[int] = COLORS.keys()) -> DataFrame:
+    """The four statuses. Those ``described`` get the lowest legend text that has their label."""
     text = F.col("status_description")
     descriptions = (
         legend.where(text.contains(":"))
         .groupBy(F.substring_index(text, ":", 1).alias("status"))
         .agg(F.min(text).alias("status_description"))
-        .where(F.col("status").isin([LABELS[status_id] for status_id in COLORS]))
+        .where(F.col("status").isin([LABELS[status_id] for status_id in described]))
     )
     labels = _status_labels(legend.sparkSession)
     return labels.join(F.broadcast(descriptions), "status", "left").select(

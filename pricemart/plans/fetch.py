@@ -14,6 +14,7 @@ from pricemart.sources.tables import Table, without_keys
 from pricemart.workspace import materialize
 
 REQUEST = list(PARAMETERS)
+LOTS = 2**30
 
 
 def fetch_prices(
@@ -33,11 +34,14 @@ def fetch_prices(
     store = _responses(requests.sparkSession, input_folder, "price_payloads")
     wanted = requests.select(REQUEST).distinct()
     unsent = wanted if repeat else without_keys(wanted, store.read(), REQUEST)
-    pending = materialize(unsent.withColumn("endpoint", F.lit("prices")), "pending-requests")
+    # Sorted by lot, each wave skips the pages of the others instead of scanning them.
+    lot = F.pmod(F.xxhash64("commodity_id"), F.lit(LOTS))
+    pending = materialize(unsent.withColumn("lot", lot).sortWithinPartitions("lot"), "requests")
     waves = math.ceil(pending.count() / requests_per_commit)
     for wave in range(waves):
-        in_wave = F.pmod(F.xxhash64("commodity_id"), F.lit(waves)) == wave
-        answers = send_requests(pending.where(in_wave), connection, max_concurrency)
+        in_wave = F.col("lot").between(LOTS * wave // waves, LOTS * (wave + 1) // waves - 1)
+        due = pending.where(in_wave).select(*REQUEST, F.lit("prices").alias("endpoint"))
+        answers = send_requests(due, connection, max_concurrency)
         store.append(answers.withColumnRenamed("response_id", "payload_id"))
     return store.read()
 

@@ -42,7 +42,9 @@ def provision_warehouse(
 def _candidates(extracts: Extracts) -> dict[str, DataFrame]:
     """The members of each dimension, with a ``reason`` on those that must be refused."""
     star = build_star(extracts)._asdict()
-    judged = {name: star[name].withColumn("reason", _too_long(star[name])) for name in DIMENSION_KEYS}
+    judged = {
+        name: star[name].withColumn("reason", _too_long(star[name])) for name in DIMENSION_KEYS
+    }
     reserved = extracts.provinces.where(is_aggregate_area(F.col("area_id")))
     judged["dim_area"] = judged["dim_area"].unionByName(
         reserved.withColumn("reason", F.lit("area_id is reserved")), allowMissingColumns=True

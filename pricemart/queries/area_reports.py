@@ -95,3 +95,22 @@ SELECT p.area_id, date_trunc('month', price_date)::DATE AS month_start, count(*)
 FROM provincial p JOIN priced n USING (price_date, commodity_id) WHERE n.area_id = 1006
 GROUP BY ALL
 """
+
+
+def supply_sources_for_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest producing province that could supply each one rated for intervention."""
+    provinces, zones = table(spark, folder, "provinces"), table(spark, folder, "province_zones")
+    return areas.supply_sources(current(spark, folder), provinces, zones)
+
+
+SUPPLY_SOURCES_FOR_BREACHES_SQL = f"""
+WITH {CURRENT}, zoned AS (FROM provincial LEFT JOIN province_zones USING (area_id))
+SELECT price_date, commodity_id, n.area_id, n.avg_price, s.area_id AS source_area_id,
+       s.avg_price AS source_price, (s.zone_no = n.zone_no) IS TRUE AS same_zone,
+       n.avg_price - s.avg_price AS price_gap
+FROM (FROM zoned WHERE color = 'red') n
+LEFT JOIN (FROM zoned WHERE color = 'green' AND is_producer = 'y') s
+    USING (price_date, commodity_id)
+QUALIFY row_number() OVER (PARTITION BY price_date, commodity_id, n.area_id
+    ORDER BY same_zone DESC, s.avg_price, s.area_id) = 1
+"""

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.operators import drift, listings, payloads, requests
 from pricemart.plans import dimensions, responses, screening
-from pricemart.queries.common import JSON_OBJECT, OBSERVATIONS, PRICE_FIELDS, RESPONSES, table
+from pricemart.queries.common import (
+    CURRENT,
+    JSON_OBJECT,
+    OBSERVATIONS,
+    PRICE_FIELDS,
+    RESPONSES,
+    current,
+    table,
+)
 from pricemart.sources.csv_files import read_extracts
 from pricemart.workspace import fresh_location
 
@@ -50,6 +58,23 @@ FROM responses
 """
 
 
+def feed_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of what the feed answered was usable, day by day."""
+    parsed = payloads.parse_payloads(table(spark, folder, "price_payloads"))
+    return payloads.feed_availability(parsed)
+
+
+FEED_AVAILABILITY_SQL = f"""
+SELECT fetched_at::DATE AS fetch_date, price_level_id, count(*) AS responses,
+       count(*) FILTER (verdict = 'no_body') AS unanswered,
+       count(*) FILTER (verdict = 'not_json') AS unreadable,
+       count(*) FILTER (verdict = 'no_data') AS without_prices,
+       count(*) FILTER (verdict <> 'ok') - unanswered - unreadable - without_prices AS incomplete,
+       count(province_rows) / count(*) AS usable_share
+FROM price_payloads JOIN ({VALIDATE_PRICE_PAYLOADS_SQL}) USING (payload_id) GROUP BY 1, 2
+"""
+
+
 def flatten_price_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Province, zone and national observations of all levels, traceable to their response."""
     parsed = payloads.parse_payloads(table(spark, folder, "price_payloads"))
@@ -231,3 +256,20 @@ SELECT member_id AS commodity_id, (row_number() OVER history)::INT AS version_no
        lead(fetched_at) OVER history AS valid_to
 FROM versions WINDOW history AS (PARTITION BY member_id ORDER BY fetched_at)
 """
+
+
+def prices_under_historic_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current price under the name and sector that its commodity had on that day."""
+    prices = current(spark, folder).select("price_date", "area_id", "commodity_id", "avg_price")
+    return listings.with_labels_of_the_day(prices, commodity_history(spark, folder))
+
+
+PRICES_UNDER_HISTORIC_LABELS_SQL = f"""
+WITH {CURRENT}
+SELECT price_date, area_id, latest.commodity_id, avg_price, version_no, commodity_name, sector_name
+FROM latest LEFT JOIN ({COMMODITY_HISTORY_SQL}) AS history
+    ON history.commodity_id = latest.commodity_id
+    AND (version_no = 1 OR valid_from < price_date + 1)
+QUALIFY row_number() OVER (
+    PARTITION BY price_date, area_id, latest.commodity_id ORDER BY version_no DESC) = 1
+"""

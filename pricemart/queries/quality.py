@@ -164,6 +164,26 @@ FROM marked GROUP BY price_date, area_id, commodity_id HAVING revision_count > 0
 """
 
 
+def price_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon each commodity's prices arrive, and how long they keep being staged again."""
+    return revisions.arrival_delays(table(spark, folder, "staged_prices"))
+
+
+PRICE_ARRIVAL_DELAYS_SQL = f"""
+WITH {CURRENT},
+arrivals AS (
+    SELECT commodity_id, min(staged_at)::DATE - price_date AS wait,
+           max(staged_at)::DATE - price_date AS touch
+    FROM keyed GROUP BY price_date, area_id, commodity_id)
+SELECT commodity_id, count(*) AS price_count, count_if(wait <= 0) / count(*) AS known_after_0d,
+       count_if(wait <= 1) / count(*) AS known_after_1d,
+       count_if(wait <= 7) / count(*) AS known_after_7d,
+       count_if(wait <= 30) / count(*) AS known_after_30d,
+       max(wait)::INT AS longest_wait_days, max(touch)::INT AS last_touch_days
+FROM arrivals GROUP BY commodity_id
+"""
+
+
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Province prices far from the other provinces' on the same day."""
     return areas.price_outliers(current(spark, folder), table(spark, folder, "provinces"))

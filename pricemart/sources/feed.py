@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-# Answers (endpoint, parameters) with a body. The endpoints are prices, provinces and commodities.
+# Answers (endpoint, parameters) with a body, or raises FileNotFoundError if the feed has none.
+# The endpoints are prices, provinces and commodities.
 Connection = Callable[[str, dict], str | None]
 
 # The feed's name for each column of a price request.
@@ -37,10 +38,6 @@ ANSWER = pa.schema(
 ANSWERS_PER_BATCH = 500
 
 
-class NotFound(Exception):
-    """Raised by a connection when the feed has nothing for a request."""
-
-
 @dataclass(frozen=True)
 class HttpConnection:
     """A connection over HTTP. Timeouts, throttling and server errors are tried again."""
@@ -70,14 +67,14 @@ class HttpConnection:
                 return response.read().decode(errors="replace")
         except HTTPError as error:
             if error.code == HTTPStatus.NOT_FOUND:
-                raise NotFound(url) from error
+                raise FileNotFoundError(url) from error
             raise
 
 
 def _is_transient(error: OSError) -> bool:
-    if not isinstance(error, HTTPError):
-        return True
-    return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= 500
+    if isinstance(error, HTTPError):
+        return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= 500
+    return not isinstance(error, FileNotFoundError)
 
 
 def send_requests(requests: DataFrame, connection: Connection, max_concurrency: int) -> DataFrame:
@@ -112,7 +109,7 @@ def _answer(connection: Connection, request: dict) -> tuple[datetime, str, str |
     try:
         if (body := connection(request["endpoint"], parameters)) is not None:
             outcome = "fetched"
-    except NotFound:
+    except FileNotFoundError:
         outcome = "not_found"
     except Exception as error:
         problem = repr(error)

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The given rows as a DataFrame with the declared schema."""
     members = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(members.cast(f"array<struct<{schema}>>")))
+    typed = members.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pricemart.operators.requests import backfill_requests, price_requests
 from pricemart.plans.fetch import fetch_listings, fetch_prices
 from pricemart.queries.common import table
-from pricemart.sources.feed import HttpConnection, NotFound
+from pricemart.sources.feed import HttpConnection
 from tests.support import day, frame, rows_of
 
 URLS = {"prices": "https://feed.invalid/prices", "provinces": "https://feed.invalid/list?search="}
@@ -33,7 +33,7 @@ def connection(calls):
         Path(calls, uuid.uuid4().hex).write_text(json.dumps(call))
         match parameters.get("komoditas_id"):
             case 2:
-                raise NotFound
+                raise FileNotFoundError
             case 3:
                 raise ConnectionResetError
             case 4:
@@ -114,7 +114,8 @@ def test_http_retries_throttling_and_server_errors():
 
 
 @pytest.mark.parametrize(
-    "status, error, attempts", [(404, NotFound, 1), (403, HTTPError, 1), (500, HTTPError, 3)]
+    "status, error, attempts",
+    [(404, FileNotFoundError, 1), (403, HTTPError, 1), (500, HTTPError, 3)],
 )
 def test_http_gives_up(status, error, attempts):
     connection, asked = http(*[status] * 5)

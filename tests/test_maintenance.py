@@ -26,8 +26,10 @@ def test_a_run_passes_with_exactly_a_third_unusable(spark, location):
     failing = [line(2, 2, avg_price=None), line(2, 3), line(2, 3)]
     profiles = screen_runs(staged(spark, borderline + failing), location)
     assert values_of(profiles, "passed", "run_id") == [True, False]
-    assert rows_of(table(spark, location, "staged_prices")) == rows_of(staged(spark, borderline[:3]))
-    assert rows_of(Quarantine(spark, location).read("failed_runs")) == rows_of(staged(spark, failing))
+    passed = table(spark, location, "staged_prices")
+    assert rows_of(passed) == rows_of(staged(spark, borderline[:3]))
+    quarantined = Quarantine(spark, location).read("failed_runs")
+    assert rows_of(quarantined) == rows_of(staged(spark, failing))
 
 
 def test_malformed_lines_are_quarantined_verbatim(spark, location):

@@ -106,10 +106,13 @@ def test_pass_through_without_enough_variation(spark, producer, consumer, fit):
     assert rows_of(found) == {(7, 18, *fit): 1}
 
 
-def test_price_levels_solve_the_full_regression(spark, rng):
+@pytest.mark.parametrize("max_direct", [500, 2], ids=["directly", "iteratively"])
+def test_price_levels_solve_the_full_regression(spark, rng, max_direct):
     connected_sets = {(1, 2, 3, 4): range(30), (5, 6): range(30, 40), (7,): range(40, 43)}
     series = {
-        area: [rng.integers(500, 900) if n in days and rng.random() < 0.8 else None for n in range(43)]
+        area: [
+            rng.integers(500, 900) if n in days and rng.random() < 0.8 else None for n in range(43)
+        ]
         for areas, days in connected_sets.items()
         for area in areas
     }
@@ -118,7 +121,8 @@ def test_price_levels_solve_the_full_regression(spark, rng):
     design = np.hstack([np.eye(8)[areas], np.eye(43)[days]])
     effects = np.linalg.lstsq(design, np.log(prices))[0]
     centred = [effects[a] - effects[list(group)].mean() for group in connected_sets for a in group]
-    found = province_price_levels(current_of(spark, series), provinces_of(spark, range(1, 10)))
+    provinces = provinces_of(spark, range(1, 10))
+    found = province_price_levels(current_of(spark, series), provinces, max_direct)
     assert values_of(found, "price_level", "area_id") == pytest.approx(np.exp(centred), rel=1e-9)
     assert values_of(found, "row_count", "area_id") == np.bincount(areas)[1:].tolist()
 
@@ -149,12 +153,13 @@ def test_forecasts_beat_the_last_price(spark, medium_tables):
 def test_forecasts_ignore_everything_after_their_origin(spark, rng):
     past = {area: list(walk(rng.normal(0, 0.01, 50))) for area in range(1, 6)}
     with_future = {area: prices + [2 * prices[-1], 1, 5] for area, prices in past.items()}
-    by = ["area_id", "forecast_date"]
-    blind, tempted = (
-        values_of(PriceForecaster(current_of(spark, series)).forecast(day(49)), "forecast_price", by)
-        for series in (past, with_future)
-    )
-    assert len(blind) == 35 and tempted == pytest.approx(blind, rel=1e-12)
+
+    def forecasts(series):
+        found = PriceForecaster(current_of(spark, series)).forecast(day(49))
+        return values_of(found, "forecast_price", ["area_id", "forecast_date"])
+
+    blind = forecasts(past)
+    assert len(blind) == 35 and forecasts(with_future) == pytest.approx(blind, rel=1e-12)
 
 
 EXAMPLES = f"""{CURRENT},
@@ -228,7 +233,7 @@ def best_k_means_cost(points, rng, clusters=5):
 
 
 @pytest.mark.parametrize("seed_points", [10_000, 100], ids=["all points", "a draw"])
-def test_clusters_are_converged_and_near_the_best(spark, medium_tables, rng, monkeypatch, seed_points):
+def test_clusters_are_converged_and_tight(spark, medium_tables, rng, monkeypatch, seed_points):
     monkeypatch.setattr(clustering, "SEED_POINTS", seed_points)
     provinces = table(spark, medium_tables, "provinces")
     found = clustering.cluster_price_series(current(spark, medium_tables), provinces).toPandas()

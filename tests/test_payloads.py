@@ -80,8 +80,8 @@ def test_the_first_fault_gives_the_verdict(spark):
 
 
 def test_drift_finds_fields_at_any_depth(spark):
-    bodies = ['{"a": [[1, "1"], {"B": null}], "c": {}}', '{"a": [true, [2.5]]}', "[1]", '{"a": NaN}']
-    found = schema_drift(stored(spark, *bodies))
+    bodies = ['{"a": [[1, "1"], {"B": null}], "c": {}}', '{"a": [true, [2.5]]}']
+    found = schema_drift(stored(spark, *bodies, "[1]", '{"a": NaN}'))
     assert rows_of(found, "json_path", "json_type", "value_count", "payload_count") == Counter(
         [
             ("a", "array", 2, 2),

@@ -43,6 +43,10 @@ def quotes(spark, distinct):
     return frame(spark, "market_quotes", distinct + distinct[:500])
 
 
+def month_of(on):
+    return on.replace(day=1)
+
+
 def grouped(distinct, required, key):
     groups = defaultdict(list)
     for quote in distinct:
@@ -53,14 +57,13 @@ def grouped(distinct, required, key):
 
 def prices_by(distinct, period):
     priced = [quote for quote in distinct if (quote["price"] or 0) > 0]
-    groups = grouped(
-        priced, ["commodity_id", "price_date"], lambda q: (q["commodity_id"], period(q["price_date"]))
-    )
+    required = ["commodity_id", "price_date"]
+    groups = grouped(priced, required, lambda q: (q["commodity_id"], period(q["price_date"])))
     return {key: sorted(quote["price"] for quote in group) for key, group in groups.items()}
 
 
 def test_quantiles_are_prices_near_their_rank(quotes, distinct):
-    expected = prices_by(distinct, lambda on: on.replace(day=1)) | prices_by(distinct, lambda on: None)
+    expected = prices_by(distinct, month_of) | prices_by(distinct, lambda on: None)
     for commodity_id, month, count, *estimates in quote_quantiles(quotes).collect():
         prices = expected.pop((commodity_id, month))
         assert count == len(prices) and estimates == sorted(estimates)
@@ -83,7 +86,7 @@ def test_market_estimates_are_within_five_percent(quotes, distinct):
 
 def test_the_sample_fills_every_stratum_without_bias(quotes, distinct):
     strata = grouped(
-        distinct, ["area_id", "price_date"], lambda q: (q["area_id"], q["price_date"].replace(day=1))
+        distinct, ["area_id", "price_date"], lambda q: (q["area_id"], month_of(q["price_date"]))
     )
     sample = sample_for_inspection(quotes).collect()
     assert len({row.quote_id for row in sample}) == len(sample)
@@ -126,6 +129,6 @@ def test_clipping_follows_its_definition(quotes, distinct, max_prices_per_task):
 @pytest.mark.parametrize("max_prices_per_task", [100, 0], ids=["in tasks", "across tasks"])
 def test_a_quote_at_exactly_three_deviations_stays(spark, max_prices_per_task):
     prices = [(1, 2**31 - 1)] + [(1, 7)] * 9 + [(2, 2**31 - 1)] + [(2, 7)] * 10 + [(3, 5)]
-    rows = [(n, day(0), 1, commodity, 1, price, NOON) for n, (commodity, price) in enumerate(prices)]
+    rows = [(n, day(0), 1, group, 1, price, NOON) for n, (group, price) in enumerate(prices)]
     found = clipped_quote_means(frame(spark, "market_quotes", rows), max_prices_per_task)
     assert rows_of(found, "quote_count", "kept_count") == Counter([(10, 10), (11, 10), (1, 1)])

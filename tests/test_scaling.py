@@ -82,7 +82,8 @@ def test_responses_are_parsed_once(spark, odd_tables, plan_of):
 def test_reports_stay_in_the_jvm_and_spread_out(spark, odd_tables, plan_of, name, shuffles):
     plan = plan_of(available_queries()[name](spark, odd_tables))
     assert plan.count("Exchange hashpartitioning") == shuffles
-    assert not any(step in plan for step in ["Python", "SinglePartition", "Cartesian", "NestedLoop"])
+    for step in ["Python", "SinglePartition", "Cartesian", "NestedLoop"]:
+        assert step not in plan
 
 
 def test_a_hot_commodity_is_split_when_dimensions_outgrow_broadcasts(spark, odd_tables, plan_of):

@@ -101,7 +101,8 @@ def test_status_alerts_resume(spark, inbox, odd_tables, location):
 def test_the_rest_of_a_cut_run_raises_no_alert(spark, inbox, location):
     late_first_line = line(2, 2, price_date=day(-1), color="yellow")
     add_file(inbox.folder, "staged_prices", [line(1, color="red"), late_first_line])
-    add_file(inbox.folder, "staged_prices", [line(2, 3, price_date=day(1)), line(3, color="yellow")])
+    timely_second_line = line(2, 3, price_date=day(1))
+    add_file(inbox.folder, "staged_prices", [timely_second_line, line(3, color="yellow")])
     alerts = StatusAlerts(spark, location).run(inbox.stream("staged_prices", files_per_batch=1))
     assert rows_of(alerts, "run_id", "old_status", "new_status") == Counter(
         [(1, "Aman", "Intervensi"), (3, "Intervensi", "Waspada")]

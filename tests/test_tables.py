@@ -45,8 +45,9 @@ def test_inserting_stored_keys_leaves_no_trace(spark, location):
 
 def test_an_upsert_rewrites_only_the_partitions_of_its_rows(spark, table):
     february = data_files(f"{table.path}/month_id=202402")
-    table.upsert(frame(spark, SCHEMA, [(20240101, 9), (20240301, 8), (None, 7)]), ["date_id"])
-    assert rows_of(table.read()) == Counter([(20240101, 9), (20240201, 2), (20240301, 8), (None, 7)])
+    changes = [(20240101, 9), (20240301, 8), (None, 7)]
+    table.upsert(frame(spark, SCHEMA, changes), ["date_id"])
+    assert rows_of(table.read()) == Counter([*changes, (20240201, 2)])
     assert data_files(f"{table.path}/month_id=202402") == february
     assert not data_files(f"{table.path}/_pending")
 

@@ -82,7 +82,7 @@ def test_a_revision_reaches_the_ratios_of_later_months(spark, location):
         summary = summary_table(warehouse).read()
         return set(rows_of(summary, "month_start", "month_ratio", "year_ratio"))
 
-    ratios_after(*[line(n, price_date=on, avg_price=100) for n, on in enumerate([january, year_on])])
+    ratios_after(*[line(on.month, price_date=on, avg_price=100) for on in (january, year_on)])
     assert ratios_after(line(5, price_date=december, avg_price=50)) == {
         (december, None, None),
         (january, 2.0, None),
