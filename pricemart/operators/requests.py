@@ -22,7 +22,7 @@ def price_requests(
     return (
         commodities.select("commodity_id")
         .distinct()
-        .repartition(commodities.sparkSession.sparkContext.defaultParallelism, "commodity_id")
+        .repartition(commodities.sparkSession.sparkContext.defaultParallelism)
         .select("commodity_id", days)
         .select(
             F.lit(price_level).alias("price_level_id"),

@@ -40,14 +40,16 @@ def load_by_quarter(
     unfinished = sorted(without_keys(batches, ledger.read(), batches.columns).collect())
     fact = warehouse.fact(RUN_LINEAGE)
     for done, batch in enumerate(unfinished, 1):
-        prices = _staged_in(extracts.prices, batch.quarter_start)
+        quarter = batch.quarter_start
+        prices = _staged_in(extracts.prices, quarter)
         star = build_star(extracts._replace(prices=prices), RUN_LINEAGE)
         run_together(
             warehouse.spark,
             *[partial(warehouse.add_members, name, getattr(star, name)) for name in DIMENSION_KEYS],
         )
-        before_fact(batch.quarter_start, len(unfinished) - done)
-        fact.insert_missing(star.fact_daily_price.distinct(), STAGED_LINE)
+        before_fact(quarter, len(unfinished) - done)
+        rows, stored = star.fact_daily_price.distinct(), _staged_in(fact.read(), quarter)
+        fact.append(rows if stored.isEmpty() else without_keys(rows, stored, STAGED_LINE))
         ledger.append(literal_rows(warehouse.spark, [batch], LEDGER))
     return [batch.quarter_start for batch in unfinished]
 

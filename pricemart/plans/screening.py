@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricemart.operators.audits import MAX_UNUSABLE_SHARE, count_copies, profile_runs
 from pricemart.operators.current import STAGED_LINE
-from pricemart.operators.payloads import parse_payloads, payload_verdicts, rejected_payloads
+from pricemart.operators.payloads import outline_payloads, payload_verdicts, rejected_payloads
 from pricemart.plans.quarantine import Quarantine
 from pricemart.schemas import STAGED_PRICES
 from pricemart.sources.csv_files import parse_price_lines
@@ -16,7 +16,7 @@ from pricemart.workspace import materialize, run_together
 
 def screen_payloads(payloads: DataFrame, location: str) -> DataFrame:
     """Quarantine the responses that can't be loaded; returns the verdict on every response."""
-    verdicts = materialize(payload_verdicts(parse_payloads(payloads)), "payload-verdicts")
+    verdicts = materialize(payload_verdicts(outline_payloads(payloads)), "payload-verdicts")
     Quarantine(payloads.sparkSession, location).add("price_payloads", rejected_payloads(verdicts))
     return verdicts.select("payload_id", "verdict", "province_rows", "zone_rows")
 

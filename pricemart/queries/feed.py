@@ -60,8 +60,8 @@ FROM responses
 
 def feed_availability(spark: SparkSession, folder: str) -> DataFrame:
     """How much of what the feed answered was usable, day by day."""
-    parsed = payloads.parse_payloads(table(spark, folder, "price_payloads"))
-    return payloads.feed_availability(parsed)
+    outlines = payloads.outline_payloads(table(spark, folder, "price_payloads"))
+    return payloads.feed_availability(outlines)
 
 
 FEED_AVAILABILITY_SQL = f"""
@@ -91,7 +91,8 @@ FROM aligned
 
 def extract_status_legend(spark: SparkSession, folder: str) -> DataFrame:
     """Every wording of the status legend, with the one in force marked."""
-    return payloads.legend_wordings(payloads.parse_legends(table(spark, folder, "price_payloads")))
+    outlines = payloads.outline_payloads(table(spark, folder, "price_payloads"))
+    return payloads.legend_wordings(outlines)
 
 
 EXTRACT_STATUS_LEGEND_SQL = f"""

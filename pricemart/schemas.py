@@ -49,6 +49,12 @@ PRICE_RESPONSE = f"""
         zona array<struct<rata_rata string, hpp_hap_percentage string, hpp_hap_color_gap string>>,
         {LEGEND}>
 """
+# Just enough of a response to judge it and to read its legend, at half the cost of all of it.
+RESPONSE_OUTLINE = f"""
+    data array<struct<date string>>,
+    request_data struct<setting_harga array<struct<id string>>>,
+    detail struct<zona array<struct<hpp_hap_color_gap string>>, {LEGEND}>
+"""
 LISTING_RESPONSE = (
     "data array<struct<id string, nama string, is_produsen string, secctor_id_desc string>>"
 )

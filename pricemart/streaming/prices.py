@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pricemart.functions.ceilings import ceiling_price
 from pricemart.functions.dates import date_key
 from pricemart.functions.status import rate_price, status_label
-from pricemart.operators.current import PRICE_KEY, STAGED_LINE, has_key, with_ceiling_and_status
-from pricemart.operators.ordering import keep_first
+from pricemart.operators.current import PRICE_KEY, STAGED_LINE, has_key, run_precedence
+from pricemart.operators.ordering import keep_first, keep_greatest
 from pricemart.operators.payloads import (
     RETAIL_LEVEL,
     at_level,
@@ -132,17 +133,22 @@ class QuoteBreaches(StreamJob):
 
     def _writer(self, quotes: DataFrame, staged: DataFrame) -> DataStreamWriter:
         priced = quotes.where(F.col("price") > 0).select(self.waiting.schema.names)
-        ceilings = with_ceiling_and_status(staged).select(*PRICE_KEY, *STAGED_LINE, "ceiling_price")
-        usable = ceilings.where(F.col("ceiling_price") > 0)
-        both = priced.unionByName(usable, allowMissingColumns=True).where(has_key())
+        lines = staged.select(*PRICE_KEY, *STAGED_LINE, "ceiling_text")
+        both = priced.unionByName(lines, allowMissingColumns=True).where(has_key())
         return both.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Ceilings have no quote id, so this keeps each quote once and each day's first ceiling.
-        with cached(keep_first(batch, [*PRICE_KEY, "quote_id"], STAGED_LINE)) as firsts:
-            months, is_quote = self.ceilings.partitions_of(firsts), F.col("quote_id").isNotNull()
-            self.ceilings.insert_missing(firsts.where(~is_quote), PRICE_KEY, months)
-            self._judge(firsts.where(is_quote).select(self.waiting.schema.names), months)
+        is_quote, ranked = F.col("quote_id").isNotNull(), batch.fillna(0, STAGED_LINE)
+        usable = ranked.withColumn("ceiling_price", ceiling_price(F.col("ceiling_text"))).where(
+            is_quote | (F.col("ceiling_price") > 0)
+        )
+        # Staged lines have no quote id, so this keeps each quote once and each day's first ceiling.
+        rank = run_precedence(ranked, latest=False)
+        firsts = keep_greatest(usable, [*PRICE_KEY, "quote_id"], rank)
+        with cached(firsts.select(*self.waiting.schema.names, "ceiling_price")) as rows:
+            months = self.ceilings.partitions_of(rows)
+            self.ceilings.insert_missing(rows.where(~is_quote), PRICE_KEY, months)
+            self._judge(rows.where(is_quote).drop("ceiling_price"), months)
 
     def _judge(self, new_quotes: DataFrame, months: set[int]) -> None:
         self.waiting.recover()

@@ -4,8 +4,15 @@ import json
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from pricemart.operators.drift import schema_drift
-from pricemart.operators.payloads import flatten_prices, parse_payloads, payload_verdicts
+from pricemart.operators.payloads import (
+    flatten_prices,
+    outline_payloads,
+    parse_payloads,
+    payload_verdicts,
+)
 from tests.support import frame, payload, response, rows_of, values_of
 
 
@@ -51,7 +58,8 @@ def test_elements_of_the_wrong_shape_cost_only_their_own_values(spark):
     assert prices == [19000, 22000, None, None, 20100, 20101, 20102, 20500]
 
 
-def test_the_first_fault_gives_the_verdict(spark):
+@pytest.mark.parametrize("parse", [parse_payloads, outline_payloads])
+def test_the_first_fault_gives_the_verdict(spark, parse):
     good = json.dumps(response())
     cases = [
         (None, "no_body"),
@@ -75,7 +83,7 @@ def test_the_first_fault_gives_the_verdict(spark):
         (f"\n {good} \n", "ok"),
         (response(price={"unexpected": [1]}) | {"extra": 1}, "ok"),
     ]
-    verdicts = payload_verdicts(parse_payloads(stored(spark, *[body for body, _ in cases])))
+    verdicts = payload_verdicts(parse(stored(spark, *[body for body, _ in cases])))
     assert values_of(verdicts, "verdict", "payload_id") == [verdict for _, verdict in cases]
 
 
