@@ -7,10 +7,10 @@ trailing means. How fast is learnt from all series together, by one small regres
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.models.features import clamp, despiked, trailing_mean
+from pricemart.models.features import SPIKE, clamp, despiked, trailing_mean
 from pricemart.operators.current import (
     PRICE_KEY,
     SERIES,
@@ -18,7 +18,7 @@ from pricemart.operators.current import (
     series_window,
     with_positive_price,
 )
-from pricemart.operators.ordering import keep_greatest
+from pricemart.operators.ordering import keep_first
 from pricemart.workspace import materialize
 
 HORIZON_DAYS = 7
@@ -59,9 +59,10 @@ class PriceForecaster:
     def forecast(self, origin: date) -> DataFrame:
         """The week after ``origin`` for every series priced in the ``ACTIVE_DAYS`` up to it."""
         known = self._history.where(F.col("price_date") <= origin)
-        known = known.join(materialize(_weekday_effects(known), "weekday-effects"), "commodity_id")
-        pulls = _fit_pulls(known.where(F.col("target_date") <= origin))
-        active = known.where(F.datediff(F.lit(origin), "price_date") < ACTIVE_DAYS)
+        weekdays = materialize(_weekday_effects(known), "weekday-effects")
+        examples = known.where(F.col("target_date") <= origin)
+        pulls = _fit_pulls(examples.join(weekdays, "commodity_id"))
+        active = known.where(F.col("price_date") > origin - timedelta(ACTIVE_DAYS))
         week = F.sequence(F.date_add(F.lit(origin), 1), F.date_add(F.lit(origin), HORIZON_DAYS))
         days_ahead = F.least(F.datediff("forecast_date", "price_date"), F.lit(HORIZON_DAYS))
         drift = sum(
@@ -69,7 +70,8 @@ class PriceForecaster:
             for by_horizon, gap in zip(pulls.T.tolist(), _gaps())
         )
         return (
-            keep_greatest(active, SERIES, F.col("price_date"))
+            _starting_points(active)
+            .join(weekdays, "commodity_id")
             .withColumn("forecast_date", F.explode(week))
             .select(
                 *SERIES,
@@ -100,6 +102,16 @@ def _history(prices: DataFrame) -> DataFrame:
     return history.select("*", "later.*").drop("later")
 
 
+def _starting_points(recent: DataFrame) -> DataFrame:
+    """Each series' last row that is no entry error, but with its very last ``avg_price``."""
+    whole = series_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "is_sound": F.abs(F.col("log_price") - F.ln("avg_price")) < SPIKE,
+        "avg_price": F.last("avg_price").over(whole),
+    }
+    return keep_first(recent.withColumns(marks), SERIES, [F.desc("is_sound"), F.desc("price_date")])
+
+
 def _weekday_effects(history: DataFrame) -> DataFrame:
     """Per commodity, the array ``weekdays`` of seven effects on the log price, from Monday."""
     mean_moves = [

@@ -45,25 +45,25 @@ def regime_shifts(
         _shift_test("volatility", volatilities, F.lit(math.log(min_volatility_factor))),
     )
     candidates = blocks.select("*", F.inline(tests)).where(F.col("strength") >= 1)
-    nearby = Window.partitionBy(*SERIES, "shift_kind").orderBy("row_no")
-    sharpest = F.max_by("row_no", F.struct("sharpness", -F.col("row_no")))
-    return (
-        candidates.withColumn("best", sharpest.over(nearby.rangeBetween(-block_rows, block_rows)))
-        .where(F.col("row_no") == F.col("best"))
-        .select(
-            *SERIES,
-            F.col("price_date").alias("shift_date"),
-            "shift_kind",
-            "direction",
-            F.exp("level_1").alias("price_before"),
-            F.exp("level_2").alias("price_after"),
-            F.col("volatility_1").alias("volatility_before"),
-            F.col("volatility_2").alias("volatility_after"),
-            "strength",
-        )
+    return _sharpest_nearby(candidates, block_rows).select(
+        *SERIES,
+        F.col("price_date").alias("shift_date"),
+        "shift_kind",
+        "direction",
+        F.exp("level_1").alias("price_before"),
+        F.exp("level_2").alias("price_after"),
+        F.col("volatility_1").alias("volatility_before"),
+        F.col("volatility_2").alias("volatility_after"),
+        "strength",
     )
 
 
+def _sharpest_nearby(candidates: DataFrame, rows: int) -> DataFrame:
+    nearby = Window.partitionBy(*SERIES, "shift_kind").orderBy("row_no").rangeBetween(-rows, rows)
+    sharpest = F.max_by("row_no", F.struct("sharpness", -F.col("row_no"))).over(nearby)
+    return candidates.withColumn("best", sharpest).where(F.col("row_no") == F.col("best"))
+
+
 def _with_blocks(prices: DataFrame, rows: int) -> DataFrame:
     """Add ``level_n``, ``square_n`` and ``volatility_n`` of blocks 0 to 3; a row opens block 2.
 

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are stored."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. A few first measure their input or keep a scratch table in the shared folder.
+"""

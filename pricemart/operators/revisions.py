@@ -1,4 +1,4 @@
-"""What changes from one extract to the next: revised prices and changed ratings."""
+"""What changes from one extract to the next: late and revised prices, and changed ratings."""
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from pricemart.functions.status import SAFE, UNKNOWN, status_from_color, status_label
 from pricemart.operators.current import PRICE_KEY, SERIES, has_key
 from pricemart.operators.ordering import keep_greatest, run_block
+from pricemart.workspace import materialize
 
 
 def price_revisions(staged: DataFrame) -> DataFrame:
     """One row per day, area and commodity whose price a later run has changed.
 
     A run's version of a price is its first line for that key; null differs from every number.
-    Versions are summed up per block of runs, and the blocks then joined at their edges.
+    Most keys only ever have one price and are ruled out first. The versions of the others are
+    summed up per block of runs, and the blocks then joined at their edges.
     """
-    versions = _first_lines(staged.where(has_key()), PRICE_KEY)
+    disputed = materialize(_keys_with_several_prices(staged), "disputed-keys")
+    versions = _first_lines(staged.join(disputed, PRICE_KEY, "left_semi"), PRICE_KEY)
     blocks = _join_spans(
         versions.select(
             *PRICE_KEY,
@@ -42,23 +45,11 @@ def price_revisions(staged: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delays(staged: DataFrame) -> DataFrame:
-    """Per commodity, how soon its prices are first staged and how long runs keep touching them.
-
-    It tells when a day is complete enough to report, and how far back loads must reach.
-    """
-    delay = F.datediff(F.col("staged_at").cast("date"), "price_date")
-    keys = staged.where(has_key()).groupBy(*PRICE_KEY)
-    prices = keys.agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
-    return prices.groupBy("commodity_id").agg(
-        F.count("*").alias("price_count"),
-        *[
-            F.avg((F.col("first") <= days).cast("int")).alias(f"known_after_{days}d")
-            for days in (0, 1, 7, 30)
-        ],
-        F.max("first").alias("longest_wait_days"),
-        F.max("last").alias("last_touch_days"),
-    )
+def _keys_with_several_prices(staged: DataFrame) -> DataFrame:
+    partly_null = F.count("avg_price").between(1, F.count("*") - 1)
+    differ = (F.min("avg_price") < F.max("avg_price")) | partly_null
+    keys = staged.where(has_key()).groupBy(*PRICE_KEY).agg(differ.alias("differ"))
+    return keys.where("differ").select(PRICE_KEY)
 
 
 def _first_lines(staged: DataFrame, keys: list[str]) -> DataFrame:
@@ -89,6 +80,25 @@ def _join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def arrival_delays(staged: DataFrame) -> DataFrame:
+    """Per commodity, how soon its prices are first staged and how long runs keep touching them.
+
+    It tells when a day is complete enough to report, and how far back loads must reach.
+    """
+    delay = F.datediff(F.col("staged_at").cast("date"), "price_date")
+    keys = staged.where(has_key()).groupBy(*PRICE_KEY)
+    prices = keys.agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
+    return prices.groupBy("commodity_id").agg(
+        F.count("*").alias("price_count"),
+        *[
+            F.avg((F.col("first") <= days).cast("int")).alias(f"known_after_{days}d")
+            for days in (0, 1, 7, 30)
+        ],
+        F.max("first").alias("longest_wait_days"),
+        F.max("last").alias("last_touch_days"),
+    )
+
+
 def follow_ratings(staged: DataFrame, remembered: DataFrame) -> DataFrame:
     """Walk each series' ratings in run order; returns those that change or close its status.
 

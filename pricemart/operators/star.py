@@ -7,7 +7,6 @@ dealt to statuses in alphabetical order, and the nation and zones are flagged wi
 """
 
 from collections.abc import Collection
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pricemart.functions.dates import date_key
 from pricemart.functions.status import COLORS, LABELS, UNKNOWN, status_from_color, status_label
 from pricemart.operators.current import PRICE_KEY, STAGED_LINE, with_ceiling_and_status
 from pricemart.operators.ordering import number_rows
-from pricemart.schemas import PROVINCES
+from pricemart.schemas import PROVINCES, Extracts, Star
 from pricemart.sources.literals import literal_rows
 
 FACT_KEY = ["date_id", "area_id", "commodity_id"]
@@ -34,25 +33,6 @@ FACT_COLUMNS = [
 LEGACY_NO_FLAG = "None"
 
 
-class Star(NamedTuple):
-    """The five warehouse tables, under their names and in load order."""
-
-    dim_date: DataFrame
-    dim_commodity: DataFrame
-    dim_area: DataFrame
-    dim_status: DataFrame
-    fact_daily_price: DataFrame
-
-
-class Extracts(NamedTuple):
-    """The four inputs that a star is built from."""
-
-    prices: DataFrame
-    provinces: DataFrame
-    commodities: DataFrame
-    status_legend: DataFrame
-
-
 def build_star(extracts: Extracts, lineage: Collection[str] = ()) -> Star:
     """The star by the standard rules. ``lineage`` names price columns to keep in the fact."""
     return Star(

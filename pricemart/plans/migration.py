@@ -15,8 +15,9 @@ from pricemart.functions.status import UNKNOWN
 from pricemart.operators.current import STAGED_LINE
 from pricemart.operators.ordering import keep_first
 from pricemart.operators.repairs import repair_zone_ids
-from pricemart.operators.star import Star, dim_area, dim_commodity, dim_date, dim_status
+from pricemart.operators.star import dim_area, dim_commodity, dim_date, dim_status
 from pricemart.plans.star_load import write_star
+from pricemart.schemas import Star
 from pricemart.sources.warehouse import ParquetWarehouse
 from pricemart.workspace import materialize
 

@@ -1,4 +1,4 @@
-"""Publishing the models' view of the coming week, with a backtest to judge it by."""
+"""Publishing the models' view of the coming week, with a backtest that shows its worth."""
 
 from pyspark.sql import DataFrame
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.areas import is_aggregate_area
-from pricemart.operators.star import Extracts, build_star
+from pricemart.operators.star import build_star
 from pricemart.plans.quarantine import Quarantine
-from pricemart.schemas import DIMENSION_KEYS, TEXT_LENGTHS, WAREHOUSE_TABLES
+from pricemart.schemas import DIMENSION_KEYS, TEXT_LENGTHS, WAREHOUSE_TABLES, Extracts
 from pricemart.sources.catalog import WarehouseCatalog
 from pricemart.workspace import run_together
 

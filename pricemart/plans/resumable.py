@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.operators.current import STAGED_LINE
-from pricemart.operators.star import Extracts, build_star
-from pricemart.schemas import DIMENSION_KEYS, RUN_LINEAGE
+from pricemart.operators.star import build_star
+from pricemart.schemas import DIMENSION_KEYS, RUN_LINEAGE, Extracts
 from pricemart.sources.literals import literal_rows
 from pricemart.sources.tables import Table, without_keys
 from pricemart.sources.warehouse import ParquetWarehouse

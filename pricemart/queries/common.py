@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.operators.current import current_prices
-from pricemart.operators.star import Extracts
+from pricemart.schemas import Extracts
 from pricemart.sources.inputs import Inputs
 
 

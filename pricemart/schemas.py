@@ -1,5 +1,9 @@
 """Declared schemas of the inputs, the feed's JSON and the warehouse. Nothing is inferred."""
 
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
 PRICE_EXTRACT = (
     "price_date date, area_id bigint, commodity_id bigint, avg_price int, "
     "ceiling_text string, disparity_pct double, color string"
@@ -49,7 +53,7 @@ PRICE_RESPONSE = f"""
         zona array<struct<rata_rata string, hpp_hap_percentage string, hpp_hap_color_gap string>>,
         {LEGEND}>
 """
-# Just enough of a response to judge it and to read its legend, at half the cost of all of it.
+# Just enough of a response for its verdict and its legend, at half the cost of all of it.
 RESPONSE_OUTLINE = f"""
     data array<struct<date string>>,
     request_data struct<setting_harga array<struct<id string>>>,
@@ -93,3 +97,22 @@ TEXT_LENGTHS = {
     "status": 50,
     "status_description": 255,
 }
+
+
+class Star(NamedTuple):
+    """The five warehouse tables, under their names and in load order."""
+
+    dim_date: DataFrame
+    dim_commodity: DataFrame
+    dim_area: DataFrame
+    dim_status: DataFrame
+    fact_daily_price: DataFrame
+
+
+class Extracts(NamedTuple):
+    """The four inputs that a star is built from."""
+
+    prices: DataFrame
+    provinces: DataFrame
+    commodities: DataFrame
+    status_legend: DataFrame

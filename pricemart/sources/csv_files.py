@@ -5,6 +5,7 @@ Fields are split as text and converted strictly afterwards: Spark's own conversi
 rest of its line survives.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pricemart.functions.parsing import convert_text, once
-from pricemart.operators.star import Extracts
-from pricemart.schemas import COMMODITIES, PRICE_EXTRACT, PROVINCES, STATUS_LEGEND
+from pricemart.schemas import COMMODITIES, PRICE_EXTRACT, PROVINCES, STATUS_LEGEND, Extracts
 
 EXTRACT_SCHEMAS = {
     "prices": PRICE_EXTRACT,
@@ -44,18 +44,23 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = Fals
     return texts.select([_value(F.col(field.name), field) for field in fields])
 
 
-def read_extracts(spark: SparkSession, staging: str, multiline_prices: bool = False) -> Extracts:
-    """The four extracts in the staging folder.
+def read_extracts(
+    spark: SparkSession,
+    staging: str,
+    files: Mapping[str, str] | None = None,
+    multiline_prices: bool = False,
+) -> Extracts:
+    """The four extracts in the staging folder, each under its own name or its entry in ``files``.
 
     Names may always span lines. Prices are one record per line unless ``multiline_prices`` is
     set, so that a stray quote costs one line and not the rest of its file.
     """
-    return Extracts(
-        **{
-            name: read_csv(spark, f"{staging}/{name}", schema, multiline_prices or name != "prices")
-            for name, schema in EXTRACT_SCHEMAS.items()
-        }
-    )
+
+    def read(name: str) -> DataFrame:
+        path = f"{staging}/{(files or {}).get(name, name)}"
+        return read_csv(spark, path, EXTRACT_SCHEMAS[name], multiline_prices or name != "prices")
+
+    return Extracts(*map(read, Extracts._fields))
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:

@@ -111,11 +111,13 @@ class PartitionedTable(Table):
         self._stored_schema = StructType([*self.schema, StructField(self._column, IntegerType())])
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions, in which case no others are scanned."""
-        rows = self._scan(self._stored_schema)
-        if partitions is not None:
-            rows = rows.where(F.col(self._column).isin(*partitions))
-        return rows.select(self.schema.names)
+        """All rows, or those of the given partitions, in which case no others are even listed."""
+        if partitions is None:
+            return super().read()
+        paths = [self._path_of(partition) for partition in self.partitions() & set(partitions)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def partitions(self) -> set[int]:
         """The partitions that are stored."""
@@ -189,7 +191,7 @@ class PartitionedTable(Table):
         name = uuid.uuid4().hex if batch_id is None else f"batch-{batch_id}"
         if not partitions or self.folder.has(f"{APPLIED}/{name}"):
             return
-        stored = self.read(partitions & self.partitions())
+        stored = self.read(partitions)
         pending = self.folder.child(f"{PENDING}/{name}.{uuid.uuid4().hex}")
         try:
             self._writer(build(stored), arrange).parquet(pending.path)
@@ -249,13 +251,16 @@ class PartitionedTable(Table):
     def _require_stored_columns(self) -> None:
         """A job that declares other columns than are stored would lose values in a rewrite."""
         if partitions := self.partitions():
-            newest = self.spark.read.parquet(f"{self.path}/{self._name_of(max(partitions))}")
+            newest = self.spark.read.parquet(self._path_of(max(partitions)))
             if differing := set(newest.columns) ^ set(self.schema.names):
                 raise ValueError(f"{self.path} was written with other columns: {sorted(differing)}")
 
     def _name_of(self, partition: int) -> str:
         return f"{self._column}={partition}"
 
+    def _path_of(self, partition: int) -> str:
+        return f"{self.path}/{self._name_of(partition)}"
+
     def _partitions_in(self, folder: Folder) -> set[int]:
         parts = [name.split("=") for name in folder.names() if "=" in name]
         if others := {column for column, _ in parts} - {self._column}:

@@ -7,8 +7,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricemart.operators.star import Star
-from pricemart.schemas import DIMENSION_KEYS, FACT_TABLE, WAREHOUSE_TABLES
+from pricemart.schemas import DIMENSION_KEYS, FACT_TABLE, WAREHOUSE_TABLES, Star
 from pricemart.sources.tables import PartitionedTable, Partitioning, Table
 
 # What older warehouses, and the dashboards on them, call the tables and columns.

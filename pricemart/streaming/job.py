@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = Lock()
 
 
 class RecordsTooLate(RuntimeError):
@@ -44,7 +46,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
-        with _session_defaults(self.spark, STREAM_DEFAULTS):
+        with _STARTING, _session_defaults(self.spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:

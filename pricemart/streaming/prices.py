@@ -104,7 +104,7 @@ class StatusAlerts(StreamJob):
         self.remembered.recover()
         with cached(follow_ratings(staged, self.remembered.read())) as followed:
             # Alerts go first: once the memory has moved on, a repeated batch can't derive them.
-            self.alerts.append_once(status_alerts(followed), batch_id)
+            self.alerts.append_once(status_alerts(followed).hint("rebalance"), batch_id)
             closing = followed.where("is_closing")
             self.remembered.rewrite(self.remembered.partitions_of(closing), lambda _: closing)
 

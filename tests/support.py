@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from pricemart.operators.current import current_prices
 from pricemart.schemas import INPUT_TABLES
 
 ARROW_TYPES = {
@@ -74,20 +73,28 @@ def staged(spark, lines):
     return frame(spark, "staged_prices", lines)
 
 
-def current_of(spark, series, commodity_id=7):
-    """Current prices from lists of daily prices by area; None is a day without a row."""
-    lines = [
-        line(n, area, price_date=day(n), area_id=area, commodity_id=commodity_id, avg_price=int(p))
-        for area, prices in series.items()
-        for n, p in enumerate(prices)
-        if p is not None
-    ]
-    return current_prices(staged(spark, lines))
-
-
-def provinces_of(spark, area_ids, producers=()):
-    rows = [(area, f"Province {area}", "y" if area in producers else "n") for area in area_ids]
-    return frame(spark, "provinces", rows)
+def write_series(folder, series, producers=()):
+    """Input tables from lists of daily prices by area, None being a day without a usable price.
+
+    Every price comes with faults that mustn't matter: a superseded version, a copy, and rows
+    without a date or a commodity. One more province is listed, and never reports.
+    """
+    lines = []
+    for area, prices in series.items():
+        for number, price in enumerate(prices):
+            final = line(4 * number + 1, area, price_date=day(number), area_id=area)
+            final["avg_price"] = [None, 0, -1][number % 3] if price is None else int(price)
+            lines += [
+                final | {"run_id": 4 * number, "avg_price": 77},
+                final,
+                final,
+                final | {"run_id": 4 * number + 2, "price_date": None},
+                final | {"run_id": 4 * number + 3, "commodity_id": None},
+            ]
+    add_file(folder, "staged_prices", lines)
+    listed = [(area, "Province", "y" if area in producers else "n") for area in [*series, 99]]
+    add_file(folder, "provinces", listed)
+    return str(folder)
 
 
 def response(zones=3, settings=None, on="2024-02-29", commodity=7, price=19000):

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.dates import date_key
 from pricemart.operators.repairs import repair_zone_ids
-from pricemart.operators.star import Extracts, Star, build_legacy_star
+from pricemart.operators.star import build_legacy_star
 from pricemart.plans import compaction
 from pricemart.plans.migration import AmbiguousDateKey, convert_star, migrate_warehouse
 from pricemart.plans.quarantine import Quarantine
 from pricemart.plans.screening import screen_price_lines, screen_runs
 from pricemart.queries.common import table
-from pricemart.schemas import STAGED_PRICES
+from pricemart.schemas import STAGED_PRICES, Extracts, Star
 from pricemart.sources.tables import PartitionedTable, Partitioning
 from pricemart.sources.warehouse import ParquetWarehouse, read_star
 from tests.support import day, frame, line, rows_of, staged, values_of

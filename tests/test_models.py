@@ -6,26 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricemart.models import clustering, comovement
+from pricemart.models import clustering
 from pricemart.models.forecast import PriceForecaster
-from pricemart.models.imputation import backtest_imputation, impute_prices
+from pricemart.models.imputation import impute_prices
 from pricemart.models.intervention import InterventionModel
 from pricemart.models.price_levels import province_price_levels
-from pricemart.models.regimes import regime_shifts
-from pricemart.operators.areas import province_prices
+from pricemart.operators.current import with_positive_price
 from pricemart.operators.series import smooth_prices
 from pricemart.plans.outlooks import publish_intervention_outlook, publish_price_outlook
+from pricemart.queries import modelling
 from pricemart.queries.common import CURRENT, SERIES_WINDOW, current, table
-from tests.support import (
-    assert_matches_sql,
-    current_of,
-    day,
-    frame,
-    provinces_of,
-    rows_of,
-    run_sql,
-    values_of,
-)
+from tests.support import assert_matches_sql, day, frame, rows_of, run_sql, values_of, write_series
 
 
 @pytest.fixture
@@ -38,6 +29,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def tables_of(tmp_path_factory):
+    return lambda *arguments: write_series(tmp_path_factory.mktemp("series"), *arguments)
+
+
 def walk(moves, start=1_000_000):
     return start * np.exp(np.cumsum(moves))
 
@@ -52,41 +48,41 @@ def all_positive(rows, column):
 
 
 @pytest.mark.parametrize("weight", [0.3, 0.99])
-def test_smoothing_follows_its_recurrence_through_long_series(spark, rng, weight):
+def test_smoothing_follows_its_recurrence_through_long_series(spark, tables_of, rng, weight):
     prices = rng.choice([1, 20_000, 21_000, 2**31 - 1], 3000, p=[0.1, 0.4, 0.49, 0.01])
     expected = [float(prices[0])]
     for price in prices[1:]:
         expected.append(weight * price + (1 - weight) * expected[-1])
-    smoothed = smooth_prices(current_of(spark, {1: prices}), weight)
+    smoothed = smooth_prices(current(spark, tables_of({1: prices})), weight)
     assert values_of(smoothed, "smoothed_price", "price_date") == pytest.approx(expected, rel=1e-12)
 
 
-def test_regions_follow_chains_of_links(spark, rng):
+def test_regions_follow_chains_of_links(spark, tables_of, rng):
     across, along, alone = rng.normal(0, 0.01, (3, 400))
     chain = {
         area: walk(np.cos(angle) * across + np.sin(angle) * along)
         for area, angle in zip([5, 2, 4, 3], np.radians([0, 30, 60, 90]))
     }
-    prices = current_of(spark, chain | {1: walk(alone), 6: [500] * 400, 7: [500]})
-    regions = comovement.price_regions(prices, provinces_of(spark, range(1, 9)))
+    tables = tables_of(chain | {1: walk(alone), 6: [500] * 400, 7: [500]})
+    regions = modelling.price_regions(spark, tables)
     assert values_of(regions, "region_id", "area_id") == [1, 2, 2, 2, 2, 6, 7]
     assert values_of(regions, "region_size", "area_id") == [1, 4, 4, 4, 4, 1, 1]
 
 
-def test_equal_moves_have_no_correlation(spark, rng):
-    prices = current_of(spark, {1: 2 ** np.arange(25), 2: walk(rng.normal(0, 0.01, 25))})
-    found = comovement.province_correlations(prices, provinces_of(spark, [1, 2]))
+def test_equal_moves_have_no_correlation(spark, tables_of, rng):
+    tables = tables_of({1: 2 ** np.arange(25), 2: walk(rng.normal(0, 0.01, 25))})
+    found = modelling.province_price_correlation(spark, tables)
     assert rows_of(found) == {(7, 1, 2, 24, None): 1}
 
 
-def test_pass_through_is_the_least_squares_fit(spark, rng):
+def test_pass_through_is_the_least_squares_fit(spark, tables_of, rng):
     shocks = rng.normal(0, 0.02, 60)
     producer = walk(shocks).round()
     consumer = walk(0.5 * shocks + 0.3 * np.roll(shocks, 1) + rng.normal(0.001, 0.004, 60)).round()
     p, c = np.diff(np.log(producer)), np.diff(np.log(consumer))[1:]
     fit, (residual,), *_ = np.linalg.lstsq(np.column_stack([np.ones(58), p[1:], p[:-1]]), c)
-    prices = current_of(spark, {1: producer, 2: consumer})
-    (found,) = comovement.price_pass_through(prices, provinces_of(spark, [1, 2], [1])).collect()
+    tables = tables_of({1: producer, 2: consumer}, [1])
+    (found,) = modelling.price_pass_through(spark, tables).collect()
     assert list(found) == pytest.approx([7, 58, *fit, 1 - residual / (c.var() * 58)])
 
 
@@ -100,14 +96,19 @@ def test_pass_through_is_the_least_squares_fit(spark, rng):
     ],
     ids=["flat", "steady growth", "mirror image of yesterday", "flat consumers"],
 )
-def test_pass_through_without_enough_variation(spark, producer, consumer, fit):
-    prices = current_of(spark, {1: producer, 2: consumer})
-    found = comovement.price_pass_through(prices, provinces_of(spark, [1, 2], [1]))
+def test_pass_through_without_enough_variation(spark, tables_of, producer, consumer, fit):
+    tables = tables_of({1: producer, 2: consumer}, [1])
+    found = modelling.price_pass_through(spark, tables)
     assert rows_of(found) == {(7, 18, *fit): 1}
 
 
-@pytest.mark.parametrize("max_direct", [500, 2], ids=["directly", "iteratively"])
-def test_price_levels_solve_the_full_regression(spark, rng, max_direct):
+def iterated_price_levels(spark, folder):
+    provinces = table(spark, folder, "provinces")
+    return province_price_levels(current(spark, folder), provinces, max_direct_provinces=2)
+
+
+@pytest.mark.parametrize("solve", [modelling.province_price_levels, iterated_price_levels])
+def test_price_levels_solve_the_full_regression(spark, tables_of, rng, solve):
     connected_sets = {(1, 2, 3, 4): range(30), (5, 6): range(30, 40), (7,): range(40, 43)}
     series = {
         area: [
@@ -121,8 +122,7 @@ def test_price_levels_solve_the_full_regression(spark, rng, max_direct):
     design = np.hstack([np.eye(8)[areas], np.eye(43)[days]])
     effects = np.linalg.lstsq(design, np.log(prices))[0]
     centred = [effects[a] - effects[list(group)].mean() for group in connected_sets for a in group]
-    provinces = provinces_of(spark, range(1, 10))
-    found = province_price_levels(current_of(spark, series), provinces, max_direct)
+    found = solve(spark, tables_of(series))
     assert values_of(found, "price_level", "area_id") == pytest.approx(np.exp(centred), rel=1e-9)
     assert values_of(found, "row_count", "area_id") == np.bincount(areas)[1:].tolist()
 
@@ -145,17 +145,25 @@ def test_the_backtest_covers_every_active_series(spark, folder, location):
 
 
 def test_forecasts_beat_the_last_price(spark, medium_tables):
-    backtest = PriceForecaster(current(spark, medium_tables)).backtest()
+    backtest = modelling.forecast_prices(spark, medium_tables)
     naive_error = median_error(backtest, "last_price", "actual_price")
     assert median_error(backtest, "forecast_price", "actual_price") < naive_error
 
 
-def test_forecasts_ignore_everything_after_their_origin(spark, rng):
+def test_forecasts_learn_a_weekly_rhythm_despite_an_entry_error(spark, tables_of, rng):
+    rhythm = 20_000 * np.tile([1, 1.02, 1.05, 1.08, 1.04, 0.98, 0.95], 30)
+    series = {area: rhythm * rng.normal(1, 0.002, len(rhythm)) for area in range(1, 5)}
+    series[1][-8] *= 10
+    backtest = modelling.forecast_prices(spark, tables_of(series)).toPandas()
+    np.testing.assert_allclose(backtest.forecast_price, backtest.actual_price, rtol=0.025)
+
+
+def test_forecasts_ignore_everything_after_their_origin(spark, tables_of, rng):
     past = {area: list(walk(rng.normal(0, 0.01, 50))) for area in range(1, 6)}
     with_future = {area: prices + [2 * prices[-1], 1, 5] for area, prices in past.items()}
 
     def forecasts(series):
-        found = PriceForecaster(current_of(spark, series)).forecast(day(49))
+        found = PriceForecaster(current(spark, tables_of(series))).forecast(day(49))
         return values_of(found, "forecast_price", ["area_id", "forecast_date"])
 
     blind = forecasts(past)
@@ -182,16 +190,25 @@ def test_the_last_week_of_examples_is_scored(spark, folder, location):
 
 
 def test_intervention_chances_beat_the_colour_alone(spark, medium_tables):
-    provinces = table(spark, medium_tables, "provinces")
-    backtest = InterventionModel(current(spark, medium_tables), provinces).backtest().toPandas()
+    backtest = modelling.predict_intervention(spark, medium_tables).toPandas()
     sql = f"WITH {EXAMPLES} SELECT color, avg(turned_red::INT) FROM examples WHERE NOT held_out"
     by_color = dict(zip(*run_sql(f"{sql} GROUP BY 1", medium_tables).to_pydict().values()))
     baseline_error = ((backtest.color.map(by_color) - backtest.turned_red) ** 2).mean()
     assert ((backtest.probability - backtest.turned_red) ** 2).mean() < 0.95 * baseline_error
 
 
+def test_held_out_outcomes_do_not_reach_the_model(spark, odd_tables):
+    def chances(prices):
+        backtest = InterventionModel(prices, table(spark, odd_tables, "provinces")).backtest()
+        return rows_of(backtest.drop("turned_red"))
+
+    prices = current(spark, odd_tables)
+    is_outcome = F.datediff(F.lit(max(rows_of(prices, "price_date"))[0]), "price_date") < 7
+    turned_red = F.when(is_outcome & (prices.status_id > 0), 3).otherwise(prices.status_id)
+    assert chances(prices.withColumn("status_id", turned_red)) == chances(prices)
+
+
 def test_imputation_fills_exactly_the_holes(spark, folder):
-    prices = province_prices(current(spark, folder), table(spark, folder, "provinces"))
     sql = f"""
         WITH {CURRENT}, visible AS (FROM provincial WHERE (day(price_date) + area_id) % 10 <> 0),
         days AS (
@@ -201,23 +218,22 @@ def test_imputation_fills_exactly_the_holes(spark, folder):
         FROM days JOIN (SELECT DISTINCT commodity_id, area_id FROM visible) USING (commodity_id)
         ANTI JOIN visible USING (commodity_id, price_date, area_id)
         LEFT JOIN provincial USING (commodity_id, price_date, area_id)"""
-    estimates = backtest_imputation(prices)
+    estimates = modelling.impute_missing_prices(spark, folder)
     assert_matches_sql(estimates.drop("estimated_price"), sql, folder)
     assert all_positive(estimates, "estimated_price")
 
 
 def test_imputation_halves_the_error_of_the_day_median(spark, medium_tables):
-    provinces = table(spark, medium_tables, "provinces")
-    estimates = backtest_imputation(province_prices(current(spark, medium_tables), provinces))
+    estimates = modelling.impute_missing_prices(spark, medium_tables)
     plain_error = median_error(estimates, "day_median", "hidden_price")
     assert median_error(estimates, "estimated_price", "hidden_price") < plain_error / 2
 
 
-def test_imputation_is_not_misled_by_an_entry_error(spark):
+def test_imputation_is_not_misled_by_an_entry_error(spark, tables_of):
     levels = np.array([1000, 1100, 1200, 1300, 1400, 1500, 1600])
     dear = [None, 2200, 24_000, None, 2800, 3000, None]
-    prices = current_of(spark, {1: levels, 2: levels, 3: levels, 4: dear})
-    found = values_of(impute_prices(prices), "estimated_price", "price_date")
+    prices = current(spark, tables_of({1: levels, 2: levels, 3: levels, 4: dear}))
+    found = values_of(impute_prices(with_positive_price(prices)), "estimated_price", "price_date")
     assert found == pytest.approx([2000, 2600, 3200])
 
 
@@ -233,10 +249,9 @@ def best_k_means_cost(points, rng, clusters=5):
 
 
 @pytest.mark.parametrize("seed_points", [10_000, 100], ids=["all points", "a draw"])
-def test_clusters_are_converged_and_tight(spark, medium_tables, rng, monkeypatch, seed_points):
+def test_clusters_are_converged_and_tight(spark, folder, rng, monkeypatch, seed_points):
     monkeypatch.setattr(clustering, "SEED_POINTS", seed_points)
-    provinces = table(spark, medium_tables, "provinces")
-    found = clustering.cluster_price_series(current(spark, medium_tables), provinces).toPandas()
+    found = modelling.cluster_price_series(spark, folder).toPandas()
     points, labels = found[clustering.SHARES].to_numpy(), found.cluster_no.to_numpy() - 1
     assert set(labels) == set(range(5))
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
@@ -265,7 +280,7 @@ def test_rating_records_count_colours_and_switches(spark, odd_tables):
     assert_matches_sql(records, sql, odd_tables)
 
 
-def test_only_lasting_shifts_are_regime_shifts(spark, rng):
+def test_only_lasting_shifts_are_regime_shifts(spark, tables_of, rng):
     days = np.arange(200)
 
     def series(level=1.0, noise=0.005):
@@ -281,7 +296,7 @@ def test_only_lasting_shifts_are_regime_shifts(spark, rng):
         7: [20_000] * 200,
         8: [20_000, 40_000],
     }
-    found = regime_shifts(current_of(spark, prices))
+    found = modelling.detect_price_regime_shifts(spark, tables_of(prices))
     assert rows_of(found, "area_id", "shift_kind", "direction") == Counter(
         [(1, "level", "up"), (2, "level", "down"), (3, "volatility", "up")]
     )

@@ -9,8 +9,10 @@ from statistics import mean, pvariance
 import pytest
 
 from pricemart.operators.clipping import clipped_quote_means
-from pricemart.operators.quotes import quote_quantiles, reporting_markets, sample_for_inspection
-from tests.support import NOON, day, frame, rows_of
+from pricemart.operators.quotes import sample_for_inspection
+from pricemart.queries import market_reports
+from pricemart.queries.common import table
+from tests.support import NOON, add_file, day, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +41,16 @@ def distinct():
 
 
 @pytest.fixture(scope="module")
-def quotes(spark, distinct):
-    return frame(spark, "market_quotes", distinct + distinct[:500])
+def folder(tmp_path_factory, distinct):
+    folder = str(tmp_path_factory.mktemp("quotes"))
+    add_file(folder, "market_quotes", distinct)
+    add_file(folder, "market_quotes", distinct[:500])
+    return folder
+
+
+@pytest.fixture
+def quotes(spark, folder):
+    return table(spark, folder, "market_quotes")
 
 
 def month_of(on):
@@ -62,9 +72,10 @@ def prices_by(distinct, period):
     return {key: sorted(quote["price"] for quote in group) for key, group in groups.items()}
 
 
-def test_quantiles_are_prices_near_their_rank(quotes, distinct):
+def test_quantiles_are_prices_near_their_rank(spark, folder, distinct):
     expected = prices_by(distinct, month_of) | prices_by(distinct, lambda on: None)
-    for commodity_id, month, count, *estimates in quote_quantiles(quotes).collect():
+    found = market_reports.approx_quote_quantiles(spark, folder)
+    for commodity_id, month, count, *estimates in found.collect():
         prices = expected.pop((commodity_id, month))
         assert count == len(prices) and estimates == sorted(estimates)
         for share, estimate in zip([0.1, 0.5, 0.9], estimates):
@@ -73,10 +84,10 @@ def test_quantiles_are_prices_near_their_rank(quotes, distinct):
     assert not expected
 
 
-def test_market_estimates_are_within_five_percent(quotes, distinct):
+def test_market_estimates_are_within_five_percent(spark, folder, distinct):
     required = ["commodity_id", "price_date", "market_id"]
     days = grouped(distinct, required, lambda quote: (quote["commodity_id"], quote["price_date"]))
-    found = reporting_markets(quotes).collect()
+    found = market_reports.approx_reporting_markets(spark, folder).collect()
     assert Counter(row[:2] for row in found) == Counter(list(days))
     for commodity_id, on, count, estimate in found:
         span = [quote for back in range(30) for quote in days[commodity_id, on - timedelta(back)]]
@@ -84,11 +95,11 @@ def test_market_estimates_are_within_five_percent(quotes, distinct):
         assert count == len(span) and abs(estimate - markets) <= max(2, 0.05 * markets)
 
 
-def test_the_sample_fills_every_stratum_without_bias(quotes, distinct):
+def test_the_sample_fills_every_stratum_without_bias(spark, folder, distinct):
     strata = grouped(
         distinct, ["area_id", "price_date"], lambda q: (q["area_id"], month_of(q["price_date"]))
     )
-    sample = sample_for_inspection(quotes).collect()
+    sample = market_reports.sample_quotes_for_inspection(spark, folder).collect()
     assert len({row.quote_id for row in sample}) == len(sample)
     drawn = Counter((row.area_id, row.month_start) for row in sample)
     assert drawn == {key: min(20, len(group)) for key, group in strata.items()}
@@ -116,10 +127,14 @@ def clip_by_definition(prices):
         kept, passes = remaining, passes + 1
 
 
-@pytest.mark.parametrize("max_prices_per_task", [100_000, 500], ids=["in tasks", "across tasks"])
-def test_clipping_follows_its_definition(quotes, distinct, max_prices_per_task):
+def clipped_across_tasks(spark, folder):
+    return clipped_quote_means(table(spark, folder, "market_quotes"), max_prices_per_task=500)
+
+
+@pytest.mark.parametrize("clip", [market_reports.clipped_quote_means, clipped_across_tasks])
+def test_clipping_follows_its_definition(spark, folder, distinct, clip):
     weeks = prices_by(distinct, lambda on: on - timedelta(on.weekday()))
-    found = clipped_quote_means(quotes, max_prices_per_task).collect()
+    found = clip(spark, folder).collect()
     assert len(found) == len(weeks) and max(row.round_count for row in found) > 2
     assert {row[:2]: row[2:] for row in found} == {
         week: clip_by_definition(prices) for week, prices in weeks.items()
