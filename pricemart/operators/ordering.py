@@ -60,12 +60,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     )
 
 
-def run_block(rows: DataFrame) -> Column:
-    """Cuts the run ids in ``rows`` into ``RUN_BLOCKS`` successive ranges.
+def in_run_blocks(rows: DataFrame, keys: Sequence[str], runs: DataFrame) -> DataFrame:
+    """Add ``block``, one of ``RUN_BLOCKS`` successive ranges of the run ids in ``runs``.
 
     One price can be reported by any number of runs. Walking through them a block at a time, and
-    then through the blocks' results, keeps such a key out of a single task.
+    then through the blocks' results, keeps such a key out of a single task. The shuffle is spelt
+    out because Spark would otherwise be content with an earlier one by the key alone.
     """
-    first = rows.agg(F.min("run_id")).scalar()
-    last = rows.agg(F.max("run_id")).scalar()
-    return F.width_bucket(F.col("run_id"), first, last, RUN_BLOCKS)
+    first, last = runs.agg(F.min("run_id")).scalar(), runs.agg(F.max("run_id")).scalar()
+    block = F.width_bucket(F.col("run_id"), first, last, RUN_BLOCKS)
+    return rows.withColumn("block", block).repartition(*keys, "block")

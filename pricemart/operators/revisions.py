@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricemart.functions.status import SAFE, UNKNOWN, status_from_color, status_label
 from pricemart.operators.current import PRICE_KEY, SERIES, has_key
-from pricemart.operators.ordering import keep_greatest, run_block
+from pricemart.operators.ordering import in_run_blocks, keep_greatest
 from pricemart.workspace import materialize
 
 
@@ -17,11 +17,11 @@ def price_revisions(staged: DataFrame) -> DataFrame:
     summed up per block of runs, and the blocks then joined at their edges.
     """
     disputed = materialize(_keys_with_several_prices(staged), "disputed-keys")
-    versions = _first_lines(staged.join(disputed, PRICE_KEY, "left_semi"), PRICE_KEY)
+    versions = _first_lines(staged, PRICE_KEY).join(disputed, PRICE_KEY, "left_semi")
     blocks = _join_spans(
-        versions.select(
+        in_run_blocks(versions, PRICE_KEY, staged).select(
             *PRICE_KEY,
-            run_block(staged).alias("block"),
+            "block",
             F.lit(1).alias("version_count"),
             F.lit(0).alias("revision_count"),
             F.col("run_id").alias("first_run_id"),
@@ -113,7 +113,8 @@ def follow_ratings(staged: DataFrame, remembered: DataFrame) -> DataFrame:
         _run_ratings(staged)
         .join(remembered.select(*SERIES, "last_run_id"), SERIES, "left")
         .where(F.col("last_run_id").isNull() | (F.col("run_id") > F.col("last_run_id")))
-        .withColumns({"last_run_id": F.col("run_id"), "block": run_block(staged)})
+        .withColumn("last_run_id", F.col("run_id"))
+        .transform(in_run_blocks, SERIES, staged)
     )
     block = Window.partitionBy("commodity_id", "area_id", "block").orderBy("run_id")
     same_day, same_status = (

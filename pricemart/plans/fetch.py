@@ -14,6 +14,7 @@ from pricemart.sources.tables import Table, without_keys
 from pricemart.workspace import materialize
 
 REQUEST = list(PARAMETERS)
+# Commodities are hashed to this many lots, and a wave takes a range of them.
 LOTS = 2**30
 
 

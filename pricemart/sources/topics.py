@@ -40,8 +40,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, and ``options`` are that connector's.
 
-    Spark delivers to Kafka at least once: a retried task can repeat messages. The order jobs in
-    ``pricemart.streaming`` count such repeats once.
+    Spark delivers to Kafka at least once: a retried task can repeat messages. The jobs that keep
+    order totals count such repeats once.
     """
 
     bootstrap_servers: str

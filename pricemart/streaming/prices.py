@@ -148,9 +148,9 @@ class QuoteBreaches(StreamJob):
         with cached(firsts.select(*self.waiting.schema.names, "ceiling_price")) as rows:
             months = self.ceilings.partitions_of(rows)
             self.ceilings.insert_missing(rows.where(~is_quote), PRICE_KEY, months)
-            self._judge(rows.where(is_quote).drop("ceiling_price"), months)
+            self._match_quotes(rows.where(is_quote).drop("ceiling_price"), months)
 
-    def _judge(self, new_quotes: DataFrame, months: set[int]) -> None:
+    def _match_quotes(self, new_quotes: DataFrame, months: set[int]) -> None:
         self.waiting.recover()
         quotes = self.waiting.read(months).unionByName(new_quotes).dropDuplicates(["quote_id"])
         price, ceiling = F.col("price"), F.col("ceiling_price")

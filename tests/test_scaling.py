@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pricemart.cli import available_queries
 from pricemart.operators.current import current_prices
 from pricemart.operators.ordering import keep_first, number_rows
 from pricemart.operators.quotes import with_ceiling_in_force
-from pricemart.operators.revisions import price_revisions
+from pricemart.operators.revisions import follow_ratings, price_revisions
 from pricemart.operators.star import build_star, star_view
 from pricemart.queries.common import current, staged_extracts, table
 from pricemart.workspace import fresh_location, shared_folder
@@ -116,6 +117,15 @@ def test_revisions_of_one_price_are_counted_across_blocks_of_runs(spark):
     assert (revised.first_price, revised.last_price, revised.revised_run_id) == (0, 714, 4998)
 
 
+def test_blocks_of_runs_stay_apart_after_a_shuffled_join(spark, odd_tables, plan_of):
+    runs = table(spark, odd_tables, "staged_prices")
+    remembered = current_prices(runs).withColumn("last_run_id", F.col("run_id"))
+    with settings(spark, TINY_SKEW_LIMITS):
+        for result in (price_revisions(runs), follow_ratings(runs, remembered)):
+            plan = plan_of(result)
+            assert "SortMergeJoin" in plan and re.search(r"hashpartitioning\([^)]*block", plan)
+
+
 def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert fresh_location(spark, "scratch").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -67,8 +67,9 @@ def test_restating_drops_unlisted_areas_but_keeps_other_commodities(spark, wareh
     )
 
 
-def test_the_summary_is_right_when_old_runs_come_last(history, warehouse, odd_tables):
-    for batch in reversed(split_by_run(history, 2)):
+def test_the_summary_is_right_when_old_runs_come_last_and_twice(history, warehouse, odd_tables):
+    older, newer = split_by_run(history, 2)
+    for batch in [newer, older, older]:
         refresh_summary(batch, warehouse)
     assert_matches_sql(summary_table(warehouse).read(), REFRESH_MONTHLY_SUMMARY_SQL, odd_tables)
 
