@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import uuid
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pricemart.workspace import materialize
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
 ROW_BITS = 33
 MAX_FILTER_WORDS = 2**22
+BATCH_BYTES, ROW_BYTES = 4 * 2**20, 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spare_name() -> str:
@@ -85,3 +88,32 @@ def may_be_among(key: Column, wanted: DataFrame) -> Column:
         return pa.array((shared.value[word] >> bit) & 1 == 1)
 
     return is_set(bit_of(key))
+
+
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have texts sent to Python a few megabytes at a time, unless the session names a size.
+
+    Each batch is held several times outside the heap, which adds up at Spark's default size.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return frame
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """A task's input, row by row."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A task's output in batches of a few megabytes, however long the rows' texts are."""
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += ROW_BYTES + sum(len(value) for value in row if isinstance(value, str | bytes))
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_struct_array(pa.array(waiting, pa.struct(schema)))
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_struct_array(pa.array(waiting, pa.struct(schema)))
