@@ -1,17 +1,27 @@
-"""The corpus operators with their production settings, over a folder of ``<name>.parquet`` tables."""
+"""The corpus operators with their production settings, over a folder of Parquet tables.
 
-from pyspark.sql import DataFrame, SparkSession
+Where SQL can state a result, a constant beside the function does so for DuckDB, for the tests.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricemart.llm.decontamination import find_contamination
+from pricemart.llm.line_dedup import drop_repeated_lines
 from pricemart.llm.mixing import plan_mix
+from pricemart.llm.neighbours import nearest_neighbours
+from pricemart.llm.personal_data import LEARNED, SEED_RULES, find_personal_data
 from pricemart.llm.quality import QualityModel, score_quality, train_quality_model
 from pricemart.llm.sharding import shuffle_into_shards
 from pricemart.llm.similarity.join import jaccard_join
+from pricemart.llm.warc.pages import archive_inventory, archive_pages
+from pricemart.sources.files import Folder
+from pricemart.workspace import fresh_location
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 16
 HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
+LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -19,6 +29,18 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest neighbours among all embeddings for every twentieth of them."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier, and what was removed."""
+    rewritten = drop_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return rewritten.withColumn("removed", _listed(F.col("removed"), "start", "end"))
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -32,11 +54,75 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, item_id::TEXT AS item,
+           regexp_extract_all({LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)),
+lengths AS (SELECT DISTINCT least(len(words), 10) AS n FROM texts WHERE doc_id IS NULL AND n > 0),
+words AS (
+    SELECT doc_id, item, len(words) AS total, unnest(words) AS word, unnest(range(total)) AS place
+    FROM texts),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, item, n ORDER BY place ROWS BETWEEN 0 PRECEDING AND n - 1 FOLLOWING
+    ) AS phrase
+    FROM words, lengths WHERE doc_id IS NOT NULL OR n = least(total, 10)
+    QUALIFY place + n <= total),
+hits AS (
+    SELECT d.doc_id, b.item, unnest(range(d.place, d.place + d.n)) AS place
+    FROM windows d JOIN windows b USING (phrase) WHERE d.doc_id IS NOT NULL AND b.doc_id IS NULL)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+       count(DISTINCT hits.item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT hits.item, ',' ORDER BY hits.item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id
+"""
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store all pages as a web archive in the shared folder, and list what it then holds."""
+    archive = fresh_location(spark, "archive")
+    archive_pages(read_table(spark, sf_dir, "pages"), archive)
+    Folder(spark, archive).discard_at_exit()
+    return archive_inventory(spark, archive)
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+           if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY html), page_id) AS response
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(response = page_id, 'response', 'revisit') AS record_type,
+       nullif(response, page_id) AS refers_to
+FROM payloads
+"""
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     return plan_mix(read_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data of each document: counts by kind, a digest of the seeds, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *map(counted, SEED_RULES),
+        F.sha2(_listed(of_kind(*SEED_RULES), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+        counted(LEARNED),
+    )
+
+
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 16 shuffled shards of equal row counts, with a check sum."""
     sharded = shuffle_into_shards(read_table(spark, sf_dir, "documents"), SHARDS, from_files=True)
@@ -57,6 +143,29 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, sf_dir, "documents"), width=4, threshold=0.85)
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct(list_transform(
+        range(greatest(len(words) - 3, least(len(words), 1))),
+        lambda i: array_to_string(words[i + 1:i + 4], ' '))) AS shingles
+    FROM texts),
+members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS partner FROM members a JOIN members b USING (shingle)
+    WHERE a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT partner, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, len(shingles) AS n_shingles,
+       (SELECT min(origin) FROM reached WHERE doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE doc_id = sets.doc_id) AS n_links
+FROM sets
+"""
+
+
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """The production model. It sees no held-out label, and no metadata but a text's length."""
     metadata = [name for name in documents.columns if name == "n_chars"]
@@ -73,3 +182,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text, with colons between their fields and commas between them."""
+    texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))
+    return F.array_join(texts, ",")
