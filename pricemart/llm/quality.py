@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType
 from pricemart.llm import factorization
 from pricemart.llm.arrays import offsets_of, starts_group
 from pricemart.llm.factorization import SparseRows
-from pricemart.llm.frames import document_key
+from pricemart.llm.frames import document_key, in_small_batches
 from pricemart.llm.words import NON_SPACE, Words, words_in_slices
 from pricemart.workspace import materialize
 
@@ -29,7 +29,7 @@ CHARACTER_KINDS = [
     "\n",
 ]
 BYTE_KINDS = np.array([[chr(byte) in kind for kind in CHARACTER_KINDS] for byte in range(256)], int)
-STATISTICS = len(CHARACTER_KINDS) + 8
+STATISTICS = len(CHARACTER_KINDS) + 7
 # Features are numbered: words, metadata values, statistics, and a constant.
 FIRST_STATISTIC = 2**WORD_BITS + METADATA_FEATURES
 FEATURES = FIRST_STATISTIC + STATISTICS + 1
@@ -110,7 +110,7 @@ def keep_good_documents(
     documents: DataFrame, model: QualityModel, threshold: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, to which :func:`score_quality` gives ``threshold`` or more."""
-    return documents.where(_score(documents, model) >= threshold)
+    return in_small_batches(documents).where(_score(documents, model) >= threshold)
 
 
 def _fit(examples: pa.Table, rank: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,7 +173,7 @@ def _descriptions(texts: pa.Array) -> Iterator[pa.StructArray]:
 
 
 def _statistics(words: Words, rows: np.ndarray, shares: np.ndarray, stutters: np.ndarray) -> np.ndarray:
-    """The structure of each text.
+    """The structure of each text, in figures that level off as a text gets longer.
 
     ``rows`` and ``shares`` give the text of each distinct word and its share of that text's words;
     ``stutters`` gives the text of each word that repeats the one before it.
@@ -185,10 +185,9 @@ def _statistics(words: Words, rows: np.ndarray, shares: np.ndarray, stutters: np
     return np.column_stack(
         [
             np.sqrt(histograms @ BYTE_KINDS / n_bytes[:, None]),
-            np.log(n_words),
             1 / np.sqrt(n_words),
             np.log(n_bytes / n_words),
-            np.bincount(rows, minlength=count) / n_words,
+            np.log1p(np.bincount(rows, minlength=count)) / np.log1p(n_words),
             np.sqrt(np.bincount(rows, shares**2, count)),
             np.bincount(stutters, minlength=count) / n_words,
             [1 - len(set(own)) / len(own) for own in lines],
