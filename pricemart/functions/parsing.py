@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType
+from pyspark.sql.types import ArrayType, DataType, DateType, DoubleType, StructType
 
 from pricemart.functions.dates import parse_iso_date
 
@@ -14,6 +14,14 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# The end of a key, and a value with a fraction or an exponent. In valid JSON, a quote that follows
+# a letter or digit always closes a string.
+BARE_FRACTION = (
+    r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+'
+    r"(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))"
+)
+# An opening bracket or brace, plain or escaped.
+OPENING = r"[\[{]|(?<!\\)(?:\\\\)*+\\u00[57][bB]"
 
 
 def convert_text(text: Column, data_type: DataType) -> Column:
@@ -38,22 +46,65 @@ def with_json_object(
 ) -> DataFrame:
     """Add the struct column ``name``, null unless ``text`` is exactly one complete JSON object.
 
-    ``fields`` declares what to read. A part of another shape than declared is null and the rest of
-    the object survives; without ``tolerant`` such a part makes the whole object null.
+    ``fields`` declares what to read, and of a repeated key the last value counts. If ``tolerant``,
+    all leaves must be declared as strings and keep their spelling, and a part of another shape
+    than declared is null while the rest survives. Otherwise such a part nulls the whole object.
     """
-    # Spark's parsers stop after the first value and ignore what follows. Inside an envelope,
-    # trailing text keeps them from reaching the closing flag.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    layout = f"items array<struct<{fields}>>, closed boolean"
-    fast = F.from_json(envelope, f"{layout}, misfit string", STRICT_JSON)
-    result = F.when(F.col(name)["misfit"].isNull(), _only_item(F.col(name)))
+    # Spark's parser would respell 20.000 as 20.0.
+    content = F.regexp_replace(text, BARE_FRACTION, '":"$1"') if tolerant else text
+    # It also ignores whatever follows the first value. So the text is parsed between two seals,
+    # which it can't forge because they hold its own hash.
+    seal, envelope, parsed = (F.col(part) for part in ("_seal", "_envelope", name))
+    sealed = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    items = [sealed, F.lit(","), content, F.lit(","), sealed]
+    frame = frame.withColumn("_seal", once(F.md5(text))).withColumn(
+        "_envelope", once(F.concat(F.lit('{"items":['), *items, F.lit("]}")))
+    )
+    frame = frame.withColumn(name, once(_parse(envelope, f"struct<_seal string, {fields}>")))
+    result = _between_seals(parsed, parsed["items"]["_seal"], seal).dropFields("_seal")
     if tolerant:
-        # The fast parser can't tell broken JSON from an unexpected shape; the variant parser can.
-        thorough = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{layout}>")
-        result = result.otherwise(_only_item(thorough))
-    return frame.withColumn(name, once(fast)).withColumn(name, once(result))
+        # One typed pass can't tell broken JSON from an unexpected shape. Such texts, which are
+        # rare, go through the same parser again, one level at a time.
+        spaced = _parse(F.regexp_replace(envelope, OPENING, "$0 "), "string")
+        frame = frame.withColumn("_parts", once(F.when(parsed["misfit"].isNotNull(), spaced)))
+        only_part = _between_seals(F.col("_parts"), F.col("_parts.items"), sealed)
+        frame = frame.withColumn("_parts", only_part)
+        result = F.coalesce(result, F.expr(_level_by_level("_parts", StructType.fromDDL(fields))))
+    return frame.withColumn(name, once(result)).drop("_seal", "_envelope", "_parts")
 
 
-def _only_item(envelope: Column) -> Column:
-    items = envelope["items"]
-    return F.when(envelope["closed"], F.when(F.array_size(items) == 1, F.get(items, 0)))
+def is_json(text: Column) -> Column:
+    """Whether the text is one JSON value of any kind, with nothing after it."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    return F.try_variant_get(listed, "$[1]", "string").eqNullSafe(F.md5(text))
+
+
+def _parse(envelope: Column, item_type: str) -> Column:
+    return F.from_json(envelope, f"items array<{item_type}>, misfit string", STRICT_JSON)
+
+
+def _between_seals(parsed: Column, seals: Column, seal: Column) -> Column:
+    intact = (F.array_size(seals) == 3) & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
+    return F.when(parsed["misfit"].isNull() & intact, F.get(parsed["items"], 1))
+
+
+def _level_by_level(value: str, shape: DataType, depth: int = 0) -> str:
+    """SQL that reads a part which the parser has handed back as text.
+
+    A space was put after every opening bracket. The parser drops it from real objects and arrays
+    but keeps it inside strings, which tells them from strings that only look like one.
+    """
+    inner = f"part{depth}"
+    if isinstance(shape, ArrayType):
+        element = _level_by_level(inner, shape.elementType, depth + 1)
+        elements = f"transform(from_json({value}, 'array<string>'), {inner} -> {element})"
+        return rf"if({value} RLIKE r'^\[[^ ]', {elements}, NULL)"
+    if isinstance(shape, StructType):
+        texts = ", ".join(f"{name} string" for name in shape.names)
+        members = ", ".join(
+            f"'{field.name}', {_level_by_level(f'{inner}.{field.name}', field.dataType, depth + 1)}"
+            for field in shape
+        )
+        built = f"transform(array(from_json({value}, '{texts}')), {inner} -> named_struct({members}))"
+        return rf"if({value} RLIKE r'^\{{[^ ]', {built}[0], NULL)"
+    return rf"regexp_replace({value}, r'([\[{{]) ', '$1')"

@@ -26,9 +26,10 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
     """One row per path and value type found in the bodies, with how often and when it was seen.
 
     Neither keys nor depth are known in advance, which no built-in function can walk, so tasks
-    count the fields of each body in Python and Spark adds up the counts.
+    count the fields of each body in Python and Spark adds up the counts. A body that is nested
+    too deeply to parse, many thousands of levels, fails the job with its ``payload_id``.
     """
-    counted = payloads.select("fetched_at", "body").mapInArrow(
+    counted = payloads.select("payload_id", "fetched_at", "body").mapInArrow(
         _count_fields,
         "fetched_at timestamp_ntz, "
         "fields array<struct<json_path string, json_type string, values bigint>>",
@@ -47,14 +48,15 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
 
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        fields = pa.array(map(_fields_of, batch["body"].to_pylist()), FIELD_COUNTS)
+        objects = map(_json_object, batch["payload_id"].to_pylist(), batch["body"].to_pylist())
+        fields = pa.array(map(_fields_of, objects), FIELD_COUNTS)
         yield pa.record_batch({"fetched_at": batch["fetched_at"], "fields": fields})
 
 
-def _fields_of(body: str | None) -> list[tuple[bytes, str, int]]:
+def _fields_of(document: dict) -> list[tuple[bytes, str, int]]:
     """The values of one path are visited together, as most are leaves of like array elements."""
     counts = defaultdict(int)
-    unvisited = [(key, [value]) for key, value in _json_object(body).items()]
+    unvisited = [(key, [value]) for key, value in document.items()]
     while unvisited:
         path, values = unvisited.pop()
         kinds = list(map(type, values))
@@ -76,12 +78,15 @@ def _fields_of(body: str | None) -> list[tuple[bytes, str, int]]:
     ]
 
 
-def _json_object(body: str | None) -> dict:
+def _json_object(payload_id: int, body: str | None) -> dict:
+    if not (body or "").lstrip().startswith("{"):
+        return {}
     try:
-        document = json.loads(body or "", parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        return json.loads(body, parse_int=float, parse_constant=_refuse_constant)
+    except ValueError:
         return {}
-    return document if isinstance(document, dict) else {}
+    except RecursionError:
+        raise ValueError(f"payload {payload_id} is nested too deeply to list its fields") from None
 
 
 def _refuse_constant(word: str) -> None:

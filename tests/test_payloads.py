@@ -5,15 +5,23 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 
 from pricemart.operators.drift import schema_drift
+from pricemart.operators.listings import listing_entries
+from pricemart.operators.orders import decode_orders
 from pricemart.operators.payloads import (
     flatten_prices,
     outline_payloads,
     parse_payloads,
     payload_verdicts,
 )
-from tests.support import frame, payload, response, rows_of, values_of
+from tests.support import NOON, frame, order, payload, record, response, rows_of, values_of
+
+# Endings that try to close whatever the parser has put around a text.
+FORGED_ENDINGS = ['],"x":[1', '],"closed":true}junk', '],"items":[{},{}', ',{"_seal":""}]}']
+# Parts that have nothing to do with the values under test, and most of them the wrong shape.
+UNRELATED_PARTS = ["", '"x": 1, "x": [2],', '"data": 1.5, "x": 1, "x": [2],', '"data": [[], "{}"],']
 
 
 def stored(spark, *bodies):
@@ -69,13 +77,17 @@ def test_the_first_fault_gives_the_verdict(spark, parse):
         (good[:-1], "not_json"),
         (good + " x", "not_json"),
         (good + "]}", "not_json"),
+        *[(good + ending, "not_json") for ending in FORGED_ENDINGS],
         (good + good, "not_json"),
+        (good.replace("-5.0", "-05.0"), "not_json"),
         (f"{good},{good}", "not_json"),
         (f"[{good}]", "not_json"),
         (good.replace('"', "'"), "not_json"),
         (good.replace("19000", "NaN"), "not_json"),
         (good.replace('"data"', '"Data"'), "no_data"),
         (response() | {"data": {"date": 1}}, "no_data"),
+        (response() | {"data": json.dumps(response()["data"])}, "no_data"),
+        (r'{"data": "\u005b1]"}', "no_data"),
         (response() | {"data": [], "detail": None}, "no_data"),
         (response() | {"request_data": "none"}, "no_settings"),
         (response() | {"detail": []}, "no_detail"),
@@ -87,6 +99,44 @@ def test_the_first_fault_gives_the_verdict(spark, parse):
     assert values_of(verdicts, "verdict", "payload_id") == [verdict for _, verdict in cases]
 
 
+def test_no_value_depends_on_an_unrelated_part(spark):
+    leaves = {
+        "19000.0": (None, "19000.0"),
+        "20.000": (None, "20.000"),
+        "21400.0": (None, "21400.0"),
+        "2e4": (None, "2e4"),
+        "19000": (19000, "19000"),
+        r'"[ a\": 1.5 {"': (None, '[ a": 1.5 {'),
+        '{"b": 1, "a": ["{ "]}': (None, '{"b":1,"a":["{ "]}'),
+    }
+    plain = json.dumps(response(price="20.000"))
+    bodies = [
+        "{" + part + plain[1:].replace('"20.000"', leaf) for part in UNRELATED_PARTS for leaf in leaves
+    ]
+    rows = flatten_prices(parse_payloads(stored(spark, *bodies))).where("row_no = 1")
+    found = rows.orderBy("payload_id").select("avg_price", "ceiling_text").collect()
+    assert found == [*leaves.values()] * len(UNRELATED_PARTS)
+
+
+def test_a_fractional_id_is_never_a_member(spark):
+    bodies = ["{" + part + '"data": [{"id": 7.0}, {"id": 8}]}' for part in UNRELATED_PARTS]
+    listings = [(number, "commodities", NOON, body) for number, body in enumerate(bodies)]
+    entries = listing_entries(frame(spark, "metadata_payloads", listings))
+    assert rows_of(entries, "member_id") == {(None,): len(bodies), (8,): len(bodies)}
+
+
+def test_an_order_with_a_forged_ending_is_invalid(spark):
+    messages = [(json.dumps(order()) + ending).encode() for ending in ["", *FORGED_ENDINGS]]
+    decoded = decode_orders(frame(spark, "order_messages", map(record, range(9), messages)))
+    assert values_of(decoded, "reason", "topic_offset") == [None] + ["not_json"] * 4
+
+
+def test_drift_names_a_body_that_is_too_deep_to_walk(spark):
+    deep = '{"a":' + "[" * 500_000 + "]" * 500_000 + "}"
+    with pytest.raises(PythonException, match="payload 1 is nested too deeply"):
+        schema_drift(stored(spark, "{}", deep)).collect()
+
+
 def test_drift_finds_fields_at_any_depth(spark):
     bodies = ['{"a": [[1, "1"], {"B": null}], "c": {}}', '{"a": [true, [2.5]]}']
     found = schema_drift(stored(spark, *bodies, "[1]", '{"a": NaN}'))
