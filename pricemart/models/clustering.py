@@ -1,14 +1,15 @@
 """Kinds of price series, by k-means on their record against the ceiling.
 
-A single k-means run easily ends in a poor optimum, and restarts over all rows are costly. So the
-restarts run on a random draw of fixed size, only to choose starting centres. Spark then refines
-those centres on every series, with one aggregation per step.
+A single k-means run easily ends in a poor optimum, so several are made side by side. Every step
+of all runs, seeding included, is one aggregation over all points, and returns only centres.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.status import ALERT, INTERVENE, UNKNOWN
@@ -18,11 +19,10 @@ from pricemart.workspace import materialize
 SHARES = ["alert_share", "intervene_share", "switch_share"]
 MIN_RATED_DAYS = 7
 
-SEED_POINTS = 10_000
-RESTARTS = 20
-MAX_SEED_STEPS = 50
-# Refinement ends once a step moves no more than this share of the rows to another cluster.
-SETTLED_SHARE = 0.005
+RESTARTS = 10
+
+# The centres of each run, by its number: one row per cluster.
+Runs = dict[int, np.ndarray]
 
 
 def rating_records(current: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -53,75 +53,69 @@ def cluster_price_series(
 
 def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, seed: int) -> DataFrame:
     """Add ``cluster_no``. There are fewer clusters only if there are fewer distinct points."""
-    points, weights = _draw(rows, features, seed)
-    if len(points) <= clusters:
-        centres = points
-    else:
-        rng = np.random.default_rng(seed)
-        runs = [_local_run(points, weights, clusters, rng) for _ in range(RESTARTS)]
-        _, best = min(runs, key=lambda run: run[0])
-        centres = _refine(rows, features, best)
+    points = materialize(rows.groupBy(*features).agg(F.count("*").alias("_weight")), "points")
+    if points.isEmpty():
+        return rows.withColumn("cluster_no", F.lit(1))
+    centres = _best_converged(points, features, _starting_centres(points, features, clusters, seed))
     in_order = centres[np.argsort(centres.sum(axis=1))]
-    return rows.withColumn("cluster_no", _nearest(features, in_order))
-
-
-def _draw(rows: DataFrame, features: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points with weights that stand for all rows, by priority sampling."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *features), F.lit(2**53)) + 1) / 2**53
-    distinct = rows.groupBy(*features).count().withColumn("priority", F.col("count") / uniform)
-    drawn = distinct.orderBy(F.desc("priority")).take(SEED_POINTS + 1)
-    table = np.array(drawn, dtype=float).reshape(-1, len(features) + 2)
-    threshold = table[SEED_POINTS, -1] if len(table) > SEED_POINTS else 0
-    return table[:SEED_POINTS, :-2], np.maximum(table[:SEED_POINTS, -2], threshold)
-
-
-def _local_run(
-    points: np.ndarray, weights: np.ndarray, clusters: int, rng: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one k-means++ run."""
-    centres, appeal = np.empty((0, points.shape[1])), weights
-    for _ in range(clusters):
-        centres = np.vstack([centres, rng.choice(points, p=appeal / appeal.sum())])
-        appeal = weights * _squared_distances(points, centres).min(axis=0)
-    for _ in range(MAX_SEED_STEPS):
-        nearest = _squared_distances(points, centres).argmin(axis=0)
-        members = (nearest == np.arange(clusters)[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        if not sizes.all():
-            return np.inf, centres
-        previous, centres = centres, members @ points / sizes
-        if np.array_equal(previous, centres):
-            break
-    return weights @ _squared_distances(points, centres).min(axis=0), centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((axis - centre[:, None]) ** 2 for axis, centre in zip(points.T, centres.T))
-
-
-def _refine(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all rows. Returns centres whose clusters are close to their own means."""
-    previous = None
-    while True:
-        nearest = _nearest(features, centres)
-        moved = F.lit(True) if previous is None else nearest != _nearest(features, previous)
-        summary = rows.groupBy(nearest.alias("cluster_no")).agg(
-            F.count("*").alias("size"),
-            F.count_if(moved).alias("moved"),
-            F.array(*map(F.avg, features)).alias("mean"),
-        )
-        found = summary.collect()
-        if sum(c.moved for c in found) <= SETTLED_SHARE * sum(c.size for c in found):
-            return previous
-        previous, centres = centres, centres.copy()
-        for cluster in found:
-            centres[cluster.cluster_no - 1] = cluster.mean
-
-
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = [
-        F.expr(" + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre)))
-        for centre in centres.tolist()
+    assigned = _with_nearest(rows, features, {0: in_order})
+    return assigned.select(*rows.columns, (F.col("_cluster") + 1).alias("cluster_no"))
+
+
+def _starting_centres(points: DataFrame, features: Sequence[str], clusters: int, seed: int) -> Runs:
+    """k-means++: each further centre is drawn by weight times squared distance to the nearest.
+
+    The draw is a race of exponential waiting times, which tasks can hold among their own points.
+    """
+    runs = {run: np.empty((0, len(features))) for run in range(RESTARTS)}
+    far = points.withColumn("_run", F.explode(F.lit(list(runs)))).withColumn("_distance", F.lit(1))
+    for cluster in range(clusters):
+        lot = F.xxhash64(F.lit(seed), F.lit(cluster), "_run", *features)
+        uniform = (F.pmod(lot, F.lit(2**53)) + 1) / 2**53
+        wait = -F.ln(uniform) / (F.col("_weight") * F.col("_distance"))
+        winner = F.min_by(F.array(*features), wait)
+        for run, point in far.where("_distance > 0").groupBy("_run").agg(winner).collect():
+            runs[run] = np.vstack([runs[run], point])
+        far = _with_nearest(points, features, runs)
+    return runs
+
+
+def _best_converged(points: DataFrame, features: Sequence[str], runs: Runs) -> np.ndarray:
+    """Take Lloyd's steps in every run until none of its points moves; returns the cheapest."""
+    weight = F.col("_weight")
+    summaries = [
+        F.array(*[F.sum(weight * F.col(name)) / F.sum(weight) for name in features]).alias("mean"),
+        F.sum(weight * F.col("_distance")).alias("cost"),
+        F.bit_xor(F.xxhash64(*features)).alias("members"),
     ]
-    by_cluster = F.array(*distances).cast("array<double>")
-    return F.array_position(by_cluster, F.array_min(by_cluster)).cast("int")
+    seen, converged = set(), []
+    while runs:
+        assigned, found = _with_nearest(points, features, runs), defaultdict(list)
+        for cluster in assigned.groupBy("_run", "_cluster").agg(*summaries).collect():
+            found[cluster["_run"]].append(cluster)
+        for run, clusters in sorted(found.items()):
+            members = run, frozenset(cluster.members for cluster in clusters)
+            if members in seen:
+                cost = sum(cluster.cost for cluster in clusters)
+                converged.append((-len(clusters), cost, run, runs.pop(run)))
+            else:
+                seen.add(members)
+                for cluster in clusters:
+                    runs[run][cluster["_cluster"]] = cluster.mean
+    return min(converged)[-1]
+
+
+def _with_nearest(rows: DataFrame, features: Sequence[str], runs: Runs) -> DataFrame:
+    """Each row once per ``_run``, with its nearest ``_cluster`` and squared ``_distance`` to it."""
+    listed = json.dumps([{"_run": run, "_centres": own.tolist()} for run, own in runs.items()])
+    # As one constant, the centres can change without Spark generating new code for each step.
+    constant = F.from_json(F.lit(listed), "array<struct<_run int, _centres array<array<double>>>>")
+    distances = ", ".join(
+        " + ".join(f"pow({name} - _centres[{row}][{axis}], 2)" for axis, name in enumerate(features))
+        for row in range(min(map(len, runs.values())))
+    )
+    return rows.select("*", F.inline(constant)).selectExpr(
+        "*",
+        f"array_min(array({distances})) AS _distance",
+        f"int(array_position(array({distances}), _distance)) - 1 AS _cluster",
+    )

@@ -60,8 +60,8 @@ class PriceForecaster:
         """The week after ``origin`` for every series priced in the ``ACTIVE_DAYS`` up to it."""
         known = self._history.where(F.col("price_date") <= origin)
         weekdays = materialize(_weekday_effects(known), "weekday-effects")
-        examples = known.where(F.col("target_date") <= origin)
-        pulls = _fit_pulls(examples.join(weekdays, "commodity_id"))
+        examples = known.join(weekdays, "commodity_id").select("*", F.inline("later"))
+        pulls = _fit_pulls(examples.where(F.col("target_date") <= origin))
         active = known.where(F.col("price_date") > origin - timedelta(ACTIVE_DAYS))
         week = F.sequence(F.date_add(F.lit(origin), 1), F.date_add(F.lit(origin), HORIZON_DAYS))
         days_ahead = F.least(F.datediff("forecast_date", "price_date"), F.lit(HORIZON_DAYS))
@@ -83,23 +83,19 @@ class PriceForecaster:
 
 
 def _history(prices: DataFrame) -> DataFrame:
-    """Each price with its backward-looking features, and one later price to learn from.
-
-    Successive days say nearly the same, so they take turns at the horizons.
-    """
+    """Each price with its backward-looking features, and the ``later`` prices to learn from."""
     series, log_price = series_window(), F.col("log_price")
     later = F.struct(F.col("price_date").alias("target_date"), log_price.alias("target"))
     ahead = F.array(*[F.lead(later, rows + 1).over(series) for rows in range(HORIZON_DAYS)])
     move = F.when(days_since_previous() == 1, log_price - F.lag(log_price).over(series))
-    history = prices.withColumn("log_price", despiked(F.ln("avg_price"), (-1, -2))).select(
+    return prices.withColumn("log_price", despiked(F.ln("avg_price"), (-1, -2))).select(
         *PRICE_KEY,
         "avg_price",
         log_price,
         clamp(move, MAX_CHANGE).alias("move"),
         *[trailing_mean(log_price, rows).alias(f"mean_{rows}") for rows in MEAN_ROWS],
-        F.get(ahead, F.pmod(F.hash(*PRICE_KEY), F.lit(HORIZON_DAYS))).alias("later"),
+        ahead.alias("later"),
     )
-    return history.select("*", "later.*").drop("later")
 
 
 def _starting_points(recent: DataFrame) -> DataFrame:

@@ -2,77 +2,66 @@
 
 A log price is modelled as a province effect plus an effect of the commodity and day. There are
 as many of the latter as the data has commodity days, but they drop out when each day's mean is
-subtracted. What remains is one linear equation per province. While provinces are few, Spark sums
-up those equations in one pass and they are solved directly; beyond that, by conjugate gradients
-with every vector kept as a table.
+subtracted. What remains is one linear equation per province, however long the history is. Spark
+sums up those equations in one pass, and only that small system is solved in one place.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.operators.areas import province_prices
-from pricemart.operators.current import COMMODITY_DAY, PRICE_KEY
-from pricemart.workspace import materialize
+from pricemart.operators.current import COMMODITY_DAY
 
-# A direct solution takes the square of this many numbers.
-MAX_DIRECT_PROVINCES = 500
-# Iteration ends once the provinces' mean errors of the log price are this small.
-TOLERANCE = 1e-12
+TERMS = "area_id bigint, other_id bigint, coefficient double, deviation double, row_count double"
 
 
-def province_price_levels(
-    current: DataFrame, provinces: DataFrame, max_direct_provinces: int = MAX_DIRECT_PROVINCES
-) -> DataFrame:
+def province_price_levels(current: DataFrame, provinces: DataFrame) -> DataFrame:
     """The least-squares price level of every province that has prices.
 
     Levels multiply to 1 over provinces that share commodity days, directly or through others.
     """
-    prices = province_prices(current, provinces)
-    listed = [row.area_id for row in provinces.select("area_id").take(max_direct_provinces + 1)]
-    if len(listed) > max_direct_provinces:
-        return _solve_iteratively(prices)
-    return _solve_directly(prices, np.array(sorted(listed), dtype=np.int64))
-
-
-def _solve_directly(prices: DataFrame, areas: np.ndarray) -> DataFrame:
-    days = prices.repartition(*COMMODITY_DAY).groupBy(*COMMODITY_DAY)
+    days = province_prices(current, provinces).repartition(*COMMODITY_DAY).groupBy(*COMMODITY_DAY)
     reports = days.agg(F.collect_list(F.struct("area_id", "avg_price")).alias("reports"))
-    terms = reports.select("reports").mapInArrow(
-        partial(_equation_terms, areas), "equation bigint, term bigint, value double"
-    )
-    totals = terms.groupBy("equation", "term").agg(F.sum("value").alias("value")).toArrow()
-    return prices.sparkSession.createDataFrame(_levels_from(areas, totals))
+    terms = reports.select("reports").mapInArrow(_equation_terms, TERMS)
+    sums = [F.sum(name).alias(name) for name in terms.columns[2:]]
+    totals = terms.groupBy("area_id", "other_id").agg(*sums).toArrow()
+    return current.sparkSession.createDataFrame(_levels_from(totals))
 
 
-def _equation_terms(
-    areas: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A task's share of each province's coefficients, right-hand side and row count."""
-    system = np.zeros((len(areas), len(areas) + 2))
+def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's share of the equations. A province's own term carries its right-hand side."""
     for batch in batches:
         day = batch["reports"].value_parent_indices().to_numpy()
         area_ids, prices = (field.to_numpy() for field in batch["reports"].flatten().flatten())
-        cells = day, np.searchsorted(areas, area_ids)
+        areas, area = np.unique(area_ids, return_inverse=True)
         present, logs = np.zeros((2, len(batch), len(areas)))
-        present[cells], logs[cells] = 1, np.log(prices)
+        present[day, area], logs[day, area] = 1, np.log(prices)
         shares = present / present.sum(axis=1, keepdims=True)
         row_counts = present.sum(axis=0)
         coefficients = np.diag(row_counts) - shares.T @ present
         deviations = logs.sum(axis=0) - shares.T @ logs.sum(axis=1)
-        system += np.column_stack([coefficients, deviations, row_counts])
-    equation, term = np.nonzero(system)
-    yield pa.record_batch({"equation": equation, "term": term, "value": system[equation, term]})
+        own, other = np.nonzero(present.T @ present)
+        yield pa.record_batch(
+            {
+                "area_id": areas[own],
+                "other_id": areas[other],
+                "coefficient": coefficients[own, other],
+                "deviation": deviations[own] * (own == other),
+                "row_count": row_counts[own] * (own == other),
+            }
+        )
 
 
-def _levels_from(areas: np.ndarray, totals: pa.Table) -> pa.Table:
-    system = np.zeros((len(areas), len(areas) + 2))
-    system[totals["equation"].to_numpy(), totals["term"].to_numpy()] = totals["value"].to_numpy()
-    coefficients, deviations, row_counts = system[:, :-2], system[:, -2], system[:, -1]
+def _levels_from(totals: pa.Table) -> pa.Table:
+    area_ids, other_ids, values, *sums = (column.to_numpy() for column in totals.columns)
+    areas, own = np.unique(area_ids, return_inverse=True)
+    coefficients = np.zeros((len(areas), len(areas)))
+    coefficients[own, np.searchsorted(areas, other_ids)] = values
+    deviations, row_counts = (np.bincount(own, terms) for terms in sums)
     # The equations fix effects only up to a constant for each connected set. Adding that set's sum
     # of effects to each of its equations makes the sum zero and changes nothing else.
     scale = np.maximum(row_counts, 1)
@@ -87,36 +76,3 @@ def _connected(linked: np.ndarray) -> np.ndarray:
     while not np.array_equal(wider := np.sign(reach @ reach), reach):
         reach = wider
     return reach
-
-
-def _solve_iteratively(prices: DataFrame) -> DataFrame:
-    """Conjugate gradients from zero, which never move a connected set's sum of effects off zero."""
-    rows = materialize(prices.select(*PRICE_KEY, F.ln("avg_price").alias("value")), "log-prices")
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
-    deviation = F.col("deviation")
-    state = materialize(_deviations_from_day_means(rows), "price-levels").withColumns(
-        {"effect": F.lit(0.0), "residual": deviation, "direction": deviation}
-    )
-    error, negligible = _sum(state, residual**2), _sum(state, (TOLERANCE * F.col("row_count")) ** 2)
-    while error > negligible:
-        trial = rows.join(state, "area_id").withColumn("value", direction)
-        response = _deviations_from_day_means(trial).drop("row_count")
-        state = materialize(state.drop("deviation").join(response, "area_id"), "price-levels")
-        step = error / _sum(state, direction * deviation)
-        state = state.withColumns(
-            {"effect": effect + step * direction, "residual": residual - step * deviation}
-        )
-        previous_error, error = error, _sum(state, residual**2)
-        state = state.withColumn("direction", residual + error / previous_error * direction)
-    return state.select("area_id", "row_count", F.exp(effect).alias("price_level"))
-
-
-def _deviations_from_day_means(rows: DataFrame) -> DataFrame:
-    means = rows.groupBy(*COMMODITY_DAY).agg(F.avg("value").alias("mean"))
-    provinces = rows.join(means, COMMODITY_DAY).groupBy("area_id")
-    deviation = F.sum(F.col("value") - F.col("mean"))
-    return provinces.agg(F.count("*").alias("row_count"), deviation.alias("deviation"))
-
-
-def _sum(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.sum(value)).first()[0] or 0.0

@@ -1,13 +1,11 @@
 """Weekly market prices with entry errors removed by repeated sigma clipping.
 
-Quotes are first reduced to a count per distinct price. Nearly every week then fits into one task,
-which clips it to the end. Weeks with too many distinct prices for that are clipped across tasks
-instead, with one aggregation per pass. Both ways use exact integers and give the same result:
+Quotes are first reduced to a count per distinct price. Each pass is then one aggregation over the
+weeks that haven't settled, so no task holds a whole week. The arithmetic is in exact integers:
 nine equal quotes put a tenth at precisely three deviations, where floating point is a coin toss.
 """
 
 import math
-from collections import deque
 from functools import reduce
 
 import pandas as pd
@@ -19,15 +17,11 @@ from pricemart.operators.quotes import priced_quotes
 from pricemart.workspace import materialize
 
 WEEK = ["commodity_id", "week_start"]
-RESULT = "quote_count bigint, kept_count bigint, round_count int, mean_price double"
 RESULT_COLUMNS = ["quote_count", "kept_count", "round_count", "mean_price"]
 DEVIATIONS = 3
-MAX_PRICES_PER_TASK = 100_000
 
 
-def clipped_quote_means(
-    quotes: DataFrame, max_prices_per_task: int = MAX_PRICES_PER_TASK
-) -> DataFrame:
+def clipped_quote_means(quotes: DataFrame) -> DataFrame:
     """Each commodity's weekly mean price once no quote lies beyond three standard deviations."""
     histogram = materialize(
         priced_quotes(quotes, "commodity_id", "price_date")
@@ -35,10 +29,7 @@ def clipped_quote_means(
         .agg(F.count("*").alias("quotes")),
         "price-histogram",
     )
-    sizes = histogram.groupBy(*WEEK).agg(F.count("*").alias("prices"), F.sum("quotes").alias("n"))
-    large_weeks = materialize(sizes.where(F.col("prices") > max_prices_per_task), "large-weeks")
-    small = _clip_within_tasks(histogram.join(large_weeks, WEEK, "left_anti"))
-    return reduce(DataFrame.unionByName, _clip_across_tasks(histogram, large_weeks), small)
+    return reduce(DataFrame.unionByName, _settled_by_pass(histogram))
 
 
 def kept_range(count: int, total: int, squares: int) -> tuple[int, int]:
@@ -47,41 +38,8 @@ def kept_range(count: int, total: int, squares: int) -> tuple[int, int]:
     return -((reach - total) // count), (total + reach) // count
 
 
-def _clip(prices: list[int], counts: list[int]) -> tuple[int, int, int, float]:
-    remaining = deque(zip(prices, counts))
-    count = quote_count = sum(counts)
-    total = sum(price * quotes for price, quotes in remaining)
-    squares = sum(price * price * quotes for price, quotes in remaining)
-    passes = 0
-    while True:
-        low, high = kept_range(count, total, squares)
-        outliers = []
-        while remaining[0][0] < low:
-            outliers.append(remaining.popleft())
-        while remaining[-1][0] > high:
-            outliers.append(remaining.pop())
-        if not outliers:
-            return quote_count, count, passes, total / count
-        passes += 1
-        for price, quotes in outliers:
-            count -= quotes
-            total -= price * quotes
-            squares -= price * price * quotes
-
-
-def _clip_within_tasks(histogram: DataFrame) -> DataFrame:
-    @F.pandas_udf(RESULT)
-    def clip(prices: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        results = [_clip(p.tolist(), c.tolist()) for p, c in zip(prices, counts)]
-        return pd.DataFrame(results, columns=RESULT_COLUMNS)
-
-    bars = F.sort_array(F.collect_list(F.struct("price", "quotes")))
-    weeks = histogram.groupBy(*WEEK).agg(bars.alias("bars"))
-    return weeks.withColumn("result", clip("bars.price", "bars.quotes")).select(*WEEK, "result.*")
-
-
-def _clip_across_tasks(histogram: DataFrame, weeks: DataFrame) -> list[DataFrame]:
-    """The results of ``weeks``, in one DataFrame for those that settle in each pass."""
+def _settled_by_pass(histogram: DataFrame) -> list[DataFrame]:
+    """The results, in one DataFrame for the weeks that settle in each pass."""
 
     @F.pandas_udf("low bigint, high bigint")
     def range_of(count: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
@@ -91,11 +49,10 @@ def _clip_across_tasks(histogram: DataFrame, weeks: DataFrame) -> list[DataFrame
     price, low, high = F.col("price"), F.col("kept.low"), F.col("kept.high")
     weighted = F.col("quotes").cast("decimal(16, 0)") * price
     is_settled = (low <= F.col("lowest")) & (F.col("highest") <= high)
-    unsettled = weeks.select(*WEEK, "n", F.lit(0).alias("low"), F.lit(2**31).alias("high"))
-    settled = []
-    while not unsettled.isEmpty():
-        remaining = histogram.join(unsettled, WEEK).where("price BETWEEN low AND high")
-        sums = remaining.groupBy(*WEEK, F.col("n").alias("quote_count")).agg(
+    remaining, settled = histogram.withColumn("n", F.lit(None).cast("bigint")), []
+    while True:
+        sums = remaining.groupBy(*WEEK).agg(
+            F.coalesce(F.max("n"), F.sum("quotes")).alias("quote_count"),
             F.sum("quotes").alias("kept_count"),
             F.sum(weighted).alias("total"),
             F.sum(weighted * price).alias("squares"),
@@ -115,4 +72,6 @@ def _clip_across_tasks(histogram: DataFrame, weeks: DataFrame) -> list[DataFrame
             F.greatest(low, "lowest").alias("low"),
             F.least(high, "highest").alias("high"),
         )
-    return settled
+        if unsettled.isEmpty():
+            return settled
+        remaining = histogram.join(unsettled, WEEK).where("price BETWEEN low AND high")

@@ -24,10 +24,6 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in all files below; none if the folder is absent."""
-        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
-
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder is absent."""
         if not self.exists():

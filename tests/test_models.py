@@ -6,11 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricemart.models import clustering
+from pricemart.models import clustering, forecast
 from pricemart.models.forecast import PriceForecaster
 from pricemart.models.imputation import impute_prices
 from pricemart.models.intervention import InterventionModel
-from pricemart.models.price_levels import province_price_levels
 from pricemart.operators.current import with_positive_price
 from pricemart.operators.series import smooth_prices
 from pricemart.plans.outlooks import publish_intervention_outlook, publish_price_outlook
@@ -102,13 +101,7 @@ def test_pass_through_without_enough_variation(spark, tables_of, producer, consu
     assert rows_of(found) == {(7, 18, *fit): 1}
 
 
-def iterated_price_levels(spark, folder):
-    provinces = table(spark, folder, "provinces")
-    return province_price_levels(current(spark, folder), provinces, max_direct_provinces=2)
-
-
-@pytest.mark.parametrize("solve", [modelling.province_price_levels, iterated_price_levels])
-def test_price_levels_solve_the_full_regression(spark, tables_of, rng, solve):
+def test_price_levels_solve_the_full_regression(spark, tables_of, rng):
     connected_sets = {(1, 2, 3, 4): range(30), (5, 6): range(30, 40), (7,): range(40, 43)}
     series = {
         area: [
@@ -122,7 +115,7 @@ def test_price_levels_solve_the_full_regression(spark, tables_of, rng, solve):
     design = np.hstack([np.eye(8)[areas], np.eye(43)[days]])
     effects = np.linalg.lstsq(design, np.log(prices))[0]
     centred = [effects[a] - effects[list(group)].mean() for group in connected_sets for a in group]
-    found = solve(spark, tables_of(series))
+    found = modelling.province_price_levels(spark, tables_of(series))
     assert values_of(found, "price_level", "area_id") == pytest.approx(np.exp(centred), rel=1e-9)
     assert values_of(found, "row_count", "area_id") == np.bincount(areas)[1:].tolist()
 
@@ -170,6 +163,18 @@ def test_forecasts_ignore_everything_after_their_origin(spark, tables_of, rng):
     assert len(blind) == 35 and forecasts(with_future) == pytest.approx(blind, rel=1e-12)
 
 
+def test_forecasts_learn_from_every_pair_of_days_within_a_week(spark, tables_of, monkeypatch):
+    pairs, fit = Counter(), forecast._fit_pulls
+
+    def fit_and_note(examples):
+        pairs.update(rows_of(examples, "price_date", "target_date"))
+        return fit(examples)
+
+    monkeypatch.setattr(forecast, "_fit_pulls", fit_and_note)
+    PriceForecaster(current(spark, tables_of({1: range(500, 520)}))).forecast(day(15))
+    assert pairs == Counter((day(a), day(b)) for b in range(16) for a in range(max(b - 7, 0), b))
+
+
 EXAMPLES = f"""{CURRENT},
 rated AS (FROM latest SEMI JOIN provinces USING (area_id) WHERE status_id > 0),
 examples AS (
@@ -248,14 +253,12 @@ def best_k_means_cost(points, rng, clusters=5):
     return min(costs)
 
 
-@pytest.mark.parametrize("seed_points", [10_000, 100], ids=["all points", "a draw"])
-def test_clusters_are_converged_and_tight(spark, folder, rng, monkeypatch, seed_points):
-    monkeypatch.setattr(clustering, "SEED_POINTS", seed_points)
+def test_clusters_are_converged_and_tight(spark, folder, rng):
     found = modelling.cluster_price_series(spark, folder).toPandas()
     points, labels = found[clustering.SHARES].to_numpy(), found.cluster_no.to_numpy() - 1
     assert set(labels) == set(range(5))
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
-    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.98
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
     assert ((points - means[labels]) ** 2).sum() <= 1.3 * best_k_means_cost(points, rng)
 
 

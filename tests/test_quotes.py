@@ -127,23 +127,17 @@ def clip_by_definition(prices):
         kept, passes = remaining, passes + 1
 
 
-def clipped_across_tasks(spark, folder):
-    return clipped_quote_means(table(spark, folder, "market_quotes"), max_prices_per_task=500)
-
-
-@pytest.mark.parametrize("clip", [market_reports.clipped_quote_means, clipped_across_tasks])
-def test_clipping_follows_its_definition(spark, folder, distinct, clip):
+def test_clipping_follows_its_definition(spark, folder, distinct):
     weeks = prices_by(distinct, lambda on: on - timedelta(on.weekday()))
-    found = clip(spark, folder).collect()
+    found = market_reports.clipped_quote_means(spark, folder).collect()
     assert len(found) == len(weeks) and max(row.round_count for row in found) > 2
     assert {row[:2]: row[2:] for row in found} == {
         week: clip_by_definition(prices) for week, prices in weeks.items()
     }
 
 
-@pytest.mark.parametrize("max_prices_per_task", [100, 0], ids=["in tasks", "across tasks"])
-def test_a_quote_at_exactly_three_deviations_stays(spark, max_prices_per_task):
+def test_a_quote_at_exactly_three_deviations_stays(spark):
     prices = [(1, 2**31 - 1)] + [(1, 7)] * 9 + [(2, 2**31 - 1)] + [(2, 7)] * 10 + [(3, 5)]
     rows = [(n, day(0), 1, group, 1, price, NOON) for n, (group, price) in enumerate(prices)]
-    found = clipped_quote_means(frame(spark, "market_quotes", rows), max_prices_per_task)
+    found = clipped_quote_means(frame(spark, "market_quotes", rows))
     assert rows_of(found, "quote_count", "kept_count") == Counter([(10, 10), (11, 10), (1, 1)])
