@@ -33,21 +33,13 @@ def with_ceiling_and_status(prices: DataFrame) -> DataFrame:
     ).drop("ceiling_text", "color")
 
 
-def run_precedence(rows: DataFrame, latest: bool = True) -> Column:
+def run_precedence(latest: bool = True) -> Column:
     """A rank that is greatest for the latest run, or the earliest, and in it for the first line.
 
-    The ranges of both numbers are measured first. Where they fit into one integer, as they
-    normally do, the rows can be reduced without sorting them.
+    Both numbers fit into one decimal, so rows can be reduced by hashing instead of sorting.
     """
     run = F.col("run_id") if latest else F.bitwise_not("run_id")
-    line = F.col("line_no").cast("bigint")
-    ranges = rows.agg(F.min(run), F.max(run), F.min(line), F.max(line))
-    first_run, last_run, first_line, last_line = ranges.first()
-    if first_run is not None:
-        lines = last_line - first_line + 1
-        if (last_run - first_run + 1) * lines < 2**63:
-            return (run - first_run) * lines + (last_line - line)
-    return F.struct(run, -line)
+    return run.cast("decimal(19, 0)") * 2**32 - F.col("line_no")
 
 
 def current_prices(staged: DataFrame) -> DataFrame:
@@ -56,7 +48,7 @@ def current_prices(staged: DataFrame) -> DataFrame:
     That row wins whole, even where its values are null. Rows without a full key are left out.
     """
     keyed = with_ceiling_and_status(staged.where(has_key()))
-    return keep_greatest(keyed, PRICE_KEY, run_precedence(staged))
+    return keep_greatest(keyed, PRICE_KEY, run_precedence())
 
 
 def with_positive_price(prices: DataFrame) -> DataFrame:

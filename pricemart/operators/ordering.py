@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pricemart.workspace import materialize
 
-RUN_BLOCKS = 1024
+RUN_BLOCK_BITS = 10
+RUN_BLOCKS = 2**RUN_BLOCK_BITS
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
@@ -61,12 +62,19 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def in_run_blocks(rows: DataFrame, keys: Sequence[str], runs: DataFrame) -> DataFrame:
-    """Add ``block``, one of ``RUN_BLOCKS`` successive ranges of the run ids in ``runs``.
+    """Add ``block``, one of ``RUN_BLOCKS`` successive ranges of run ids with equal shares of ``runs``.
 
     One price can be reported by any number of runs. Walking through them a block at a time, and
     then through the blocks' results, keeps such a key out of a single task. The shuffle is spelt
     out because Spark would otherwise be content with an earlier one by the key alone.
     """
-    first, last = runs.agg(F.min("run_id")).scalar(), runs.agg(F.max("run_id")).scalar()
-    block = F.width_bucket(F.col("run_id"), first, last, RUN_BLOCKS)
+    # The cuts are fixed here, as a sketch that is evaluated again can give slightly other ones.
+    shares = ", ".join(f"{block / RUN_BLOCKS}D" for block in range(RUN_BLOCKS))
+    found = runs.agg(F.expr(f"percentile_approx(run_id, array({shares}), {4 * RUN_BLOCKS})")).first()
+    cuts = F.from_json(F.lit(str(found[0] or [])), "array<bigint>")
+    block = F.aggregate(
+        F.lit([2**bit for bit in reversed(range(RUN_BLOCK_BITS))]),
+        F.lit(0),
+        lambda low, step: F.when(F.get(cuts, low + step) < F.col("run_id"), low + step).otherwise(low),
+    )
     return rows.withColumn("block", block).repartition(*keys, "block")

@@ -1,6 +1,6 @@
 """What changes from one extract to the next: late and revised prices, and changed ratings."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions.status import SAFE, UNKNOWN, status_from_color, status_label
@@ -100,36 +100,42 @@ def arrival_delays(staged: DataFrame) -> DataFrame:
 
 
 def follow_ratings(staged: DataFrame, remembered: DataFrame) -> DataFrame:
-    """Walk each series' ratings in run order; returns those that change or close its status.
+    """Walk each series' new ratings in run order; returns those that change or close its status.
 
-    ``remembered`` has the closing rating of every series that earlier runs have rated, and the
-    ``last_run_id`` seen for it. Any other series starts as safe. A rating dated before an earlier
-    one is late and ignored. In the result, ``is_alert`` marks a change from ``old_status_id`` and
-    ``is_closing`` the row to remember next.
+    ``remembered`` has the closing rating of series that earlier runs have rated, and the
+    ``last_run_id`` seen for each. Any other series starts as safe. A rating dated before an earlier
+    one is late and ignored. In the result, ``is_alert`` marks a change from ``old_status_id``. The
+    other rows are what to remember next, one for each series that has new runs.
 
-    Ratings that are late or mere repeats within their block of runs are weeded out there first.
+    The rating in force is the greatest so far by date and run. So each block of runs needs just
+    one value from those before it, and no task sees more of a series than a block.
     """
+    rating = F.struct("price_date", "run_id", "status_id")
     unseen = (
         _run_ratings(staged)
-        .join(remembered.select(*SERIES, "last_run_id"), SERIES, "left")
+        .join(remembered.select(*SERIES, "last_run_id", rating.alias("kept")), SERIES, "left")
         .where(F.col("last_run_id").isNull() | (F.col("run_id") > F.col("last_run_id")))
-        .withColumn("last_run_id", F.col("run_id"))
         .transform(in_run_blocks, SERIES, staged)
     )
-    block = Window.partitionBy("commodity_id", "area_id", "block").orderBy("run_id")
-    same_day, same_status = (
-        F.equal_null(name, F.lag(name).over(block)) for name in ("price_date", "status_id")
+    blocks = unseen.groupBy(*SERIES, "block").agg(
+        F.max(F.greatest(rating, "kept")).alias("closing"), F.max("run_id").alias("last_run_id")
     )
-    news = _without_late(unseen, block).withColumn("is_new", ~(same_day & same_status))
-    series = Window.partitionBy("commodity_id", "area_id").orderBy("run_id")
-    old_status_id = F.lag("status_id", default=SAFE).over(series)
-    marks = {
-        "old_status_id": old_status_id,
-        "is_alert": F.col("is_new") & (old_status_id != F.col("status_id")),
-        "is_closing": F.lead("run_id").over(series).isNull(),
-    }
-    ratings = news.where("is_new").unionByName(remembered, allowMissingColumns=True)
-    return _without_late(ratings, series).withColumns(marks).where("is_alert OR is_closing")
+    carried = _greatest_before(F.col("closing"), SERIES, "block").alias("carried")
+    in_force = F.greatest(_greatest_before(rating, [*SERIES, "block"], "run_id"), "carried", "kept")
+    alerts = (
+        unseen.join(blocks.select(*SERIES, "block", carried), [*SERIES, "block"])
+        .withColumn("before", in_force)
+        .withColumn("old_status_id", F.coalesce("before.status_id", F.lit(SAFE)))
+        .where("status_id != old_status_id AND (before IS NULL OR price_date >= before.price_date)")
+        .select(*SERIES, "run_id", "price_date", "avg_price", "status_id", "old_status_id")
+    )
+    closing = (
+        blocks.groupBy(*SERIES)
+        .agg(F.max("closing").alias("closing"), F.max("last_run_id").alias("last_run_id"))
+        .select(*SERIES, "closing.*", "last_run_id")
+    )
+    both = alerts.unionByName(closing, allowMissingColumns=True)
+    return both.withColumn("is_alert", F.col("old_status_id").isNotNull())
 
 
 def _run_ratings(staged: DataFrame) -> DataFrame:
@@ -139,15 +145,9 @@ def _run_ratings(staged: DataFrame) -> DataFrame:
     return ratings.select(*SERIES, "run_id", "price_date", "avg_price", "status_id")
 
 
-def _without_late(ratings: DataFrame, in_run_order: WindowSpec) -> DataFrame:
-    """Drop late ratings, but let the others know how far the runs have got."""
-    so_far = in_run_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overall = in_run_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marks = {
-        "is_timely": F.col("price_date") == F.max("price_date").over(so_far),
-        "last_run_id": F.max("last_run_id").over(overall),
-    }
-    return ratings.withColumns(marks).where("is_timely")
+def _greatest_before(value: Column, keys: list[str], order: str) -> Column:
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    return F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def status_alerts(followed: DataFrame) -> DataFrame:

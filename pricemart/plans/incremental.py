@@ -2,55 +2,72 @@
 
 Stored rows remember their run and line, and compete with new ones on equal terms. So the outcome
 doesn't depend on how batches are cut, ordered or repeated. Only the periods that a batch mentions
-are read and rewritten.
+are read, and only those in which one of its rows wins are rewritten.
 """
 
-from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from pricemart.functions.dates import date_from_key
 from pricemart.operators.current import has_key, run_precedence
 from pricemart.operators.ordering import keep_greatest
 from pricemart.operators.star import FACT_KEY, dim_date, fact_daily_price
 from pricemart.plans.quarantine import Quarantine
 from pricemart.schemas import RUN_LINEAGE
+from pricemart.sources.tables import PartitionedTable
 from pricemart.sources.warehouse import ParquetWarehouse
-from pricemart.workspace import run_together
+from pricemart.workspace import materialize, run_together
+
+FACT_DAY = ["date_id", "commodity_id"]
 
 
 def merge_prices(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Insert new keys and replace rows from older runs. Keys that the batch lacks stay."""
-    _apply(staged, warehouse, _latest_rows)
+    _apply(staged, warehouse, _latest_rows(staged), FACT_KEY, whole_runs=False)
 
 
 def restate_days(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Let each commodity day's newest run replace the whole day. Batches must hold whole runs."""
-    _apply(staged, warehouse, _latest_runs)
+    is_newest = F.col("run_id") == F.max("run_id").over(Window.partitionBy(*FACT_DAY))
+    days = _latest_rows(staged).withColumn("newest", is_newest).where("newest")
+    _apply(staged, warehouse, days, FACT_DAY, whole_runs=True)
 
 
 def _apply(
-    staged: DataFrame, warehouse: ParquetWarehouse, resolve: Callable[[DataFrame], DataFrame]
+    staged: DataFrame, warehouse: ParquetWarehouse, rows: DataFrame, keys: list[str], whole_runs: bool
 ) -> None:
-    keyed, unkeyed = staged.where(has_key()), staged.where(~has_key()).distinct()
-    fact, rows = warehouse.fact(RUN_LINEAGE), fact_daily_price(keyed, RUN_LINEAGE)
-    periods, _, _ = run_together(
-        warehouse.spark,
-        lambda: fact.partitions_of(rows),
-        lambda: warehouse.add_members("dim_date", dim_date(keyed)),
-        lambda: Quarantine(warehouse.spark, warehouse.location).add("unkeyed_prices", unkeyed),
-    )
-    fact.merge(rows, resolve, periods)
-
-
-def _latest_rows(fact: DataFrame) -> DataFrame:
-    return keep_greatest(fact, FACT_KEY, run_precedence(fact))
-
-
-def _latest_runs(fact: DataFrame) -> DataFrame:
-    newest_run = F.max("run_id").over(Window.partitionBy("commodity_id", "date_id"))
-    return _latest_rows(fact).withColumn("newest", F.col("run_id") == newest_run).where("newest")
+    """Let those of the batch's reduced ``rows`` that beat what is stored replace their keys."""
+    fact, unkeyed = warehouse.fact(RUN_LINEAGE), staged.where(~has_key()).distinct()
+
+    def update() -> None:
+        stored, won = _mentioned(fact, staged), Observation()
+        beaten = F.expr("stored.run_id >= new.run_id")
+        if not whole_runs:
+            beaten &= F.expr("stored.run_id > new.run_id OR stored.line_no <= new.line_no")
+        same_key = [F.expr(f"stored.{key} = new.{key}") for key in keys]
+        unbeaten = rows.alias("new").join(stored.alias("stored"), [*same_key, beaten], "left_anti")
+        periods = F.collect_set(fact.partitioning.value).alias("periods")
+        winners = materialize(unbeaten.observe(won, periods), "winning-prices")
+        if changed := set(won.get.get("periods", ())):
+            days = winners.select(date_from_key(F.col("date_id")).alias("price_date"))
+            warehouse.add_members("dim_date", dim_date(days))
+            fact.upsert(winners, keys, changed)
+
+    quarantine = Quarantine(warehouse.spark, warehouse.location)
+    run_together(warehouse.spark, update, lambda: quarantine.add("unkeyed_prices", unkeyed))
+
+
+def _mentioned(fact: PartitionedTable, staged: DataFrame) -> DataFrame:
+    """The stored rows of the periods that a batch mentions."""
+    fact.recover()
+    return fact.read(fact.partitions() and fact.partitions_of(fact_daily_price(staged)))
+
+
+def _latest_rows(staged: DataFrame) -> DataFrame:
+    rows = fact_daily_price(staged.where(has_key()), RUN_LINEAGE)
+    return keep_greatest(rows, FACT_KEY, run_precedence())
 
 
 def split_by_run(staged: DataFrame, batches: int) -> list[DataFrame]:

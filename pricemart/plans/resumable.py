@@ -39,6 +39,7 @@ def load_by_quarter(
     )
     unfinished = sorted(without_keys(batches, ledger.read(), batches.columns).collect())
     fact = warehouse.fact(RUN_LINEAGE)
+    fact.recover()
     for done, batch in enumerate(unfinished, 1):
         quarter = batch.quarter_start
         prices = _staged_in(extracts.prices, quarter)

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -17,9 +17,16 @@ Transform = Callable[[DataFrame], DataFrame]
 PENDING = "_pending"
 APPLIED = "_applied"
 EMPTIED = "_emptied"
+REPLACED = "_replaced"
 READY = "_READY"
 PUBLISHED = "_PUBLISHED"
 
+FILES_BEFORE_FOLDING = 32
+
+
+class UnfinishedRewrite(RuntimeError):
+    """A rewrite is replacing a table's partitions, or was stopped while it did."""
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -67,10 +74,17 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't stored yet, so that a repeat changes nothing."""
-        missing = without_keys(rows, self.read(), keys)
-        # Writing no rows would still leave a file behind, with every batch of a stream.
-        if not (self.folder.exists() and missing.isEmpty()):
-            self.append(missing)
+        if not self.folder.exists():
+            return self.append(rows)
+        # Appending no rows would still leave a file behind, with every batch of a stream.
+        pending, written = self.folder.child(f"{PENDING}/{uuid.uuid4().hex}"), Observation()
+        missing = self._conform(without_keys(rows, self.read(), keys))
+        missing.observe(written, F.count("*").alias("rows")).write.parquet(pending.path)
+        if written.get.get("rows"):
+            for name in pending.names():
+                if name.endswith(".parquet"):
+                    pending.move_entry(name, self.folder)
+        pending.discard()
 
     def _scan(self, schema: StructType) -> DataFrame:
         if not self.folder.exists():
@@ -99,9 +113,10 @@ class BatchTable(Table):
 class PartitionedTable(Table):
     """A table whose partitions can be rewritten, all of them or none, even if the job is killed.
 
-    A rewrite is first written in full beside the table. Only then does it replace what is
-    stored, and if that is cut short, the next writer completes it before doing anything else.
-    Like Spark's own file commits, this needs a file system whose renames are atomic.
+    A rewrite is written once, beside the table, and then renamed into place. If that is cut short,
+    readers get an error until the next writer has completed it. Like Spark's own file commits,
+    this needs a file system whose renames are atomic. Stored rows are never deleted: superseded
+    partitions are kept under ``_replaced``, for the storage's own retention rules to expire.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
@@ -112,6 +127,8 @@ class PartitionedTable(Table):
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of the given partitions, in which case no others are even listed."""
+        if self._unfinished():
+            raise UnfinishedRewrite(f"{self.path} is incomplete until its job has run again")
         if partitions is None:
             return super().read()
         paths = [self._path_of(partition) for partition in self.partitions() & set(partitions)]
@@ -123,6 +140,10 @@ class PartitionedTable(Table):
         """The partitions that are stored."""
         return self._partitions_in(self.folder)
 
+    def file_count(self, partition: int) -> int:
+        """The number of data files in one partition."""
+        return len(self.folder.child(self._name_of(partition)).names())
+
     def file_sizes(self) -> DataFrame:
         """The number of data ``files`` in each ``partition``, and their ``bytes``."""
         if not self.partitions():
@@ -136,12 +157,6 @@ class PartitionedTable(Table):
         """The partitions that the rows belong to: at most one per calendar day or bucket."""
         return {row[0] for row in rows.select(self.partitioning.value).distinct().collect()}
 
-    def partitions_holding(self, rows: DataFrame, key: str) -> set[int]:
-        """The partitions in which any of the rows' keys is stored. Only that column is read."""
-        self.recover()
-        found = self._scan(self._stored_schema).join(rows, key, "left_semi")
-        return {row[0] for row in found.select(self._column).distinct().collect()}
-
     def insert_missing(
         self, rows: DataFrame, keys: Sequence[str], partitions: Iterable[int] | None = None
     ) -> None:
@@ -151,10 +166,12 @@ class PartitionedTable(Table):
             partitions = self.partitions_of(rows)
         self.append(without_keys(rows, self.read(partitions), keys))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store the rows in place of those with their keys. Equal keys must share a partition."""
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], partitions: set[int] | None = None
+    ) -> None:
+        """Store the rows in place of all with their keys, which must be in the same ``partitions``."""
         self.rewrite(
-            self.partitions_of(rows),
+            self.partitions_of(rows) if partitions is None else partitions,
             lambda stored: without_keys(stored, rows, keys).unionByName(self._conform(rows)),
         )
 
@@ -202,16 +219,18 @@ class PartitionedTable(Table):
             pending.discard()
             raise
         pending.add_marker(READY)
-        self._publish(pending, name, arrange)
+        self._publish(pending)
         pending.discard()
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped while it was replacing the stored rows."""
+        for pending in self._unfinished():
+            self._publish(pending)
+
+    def _unfinished(self) -> list[Folder]:
         attempts = self.folder.child(PENDING)
-        for attempt in attempts.names():
-            pending = attempts.child(attempt)
-            if pending.has(READY) and not pending.has(PUBLISHED):
-                self._publish(pending, attempt.partition(".")[0])
+        written = (pending for pending in map(attempts.child, attempts.names()) if pending.has(READY))
+        return [pending for pending in written if not pending.has(PUBLISHED)]
 
     def _note_emptied(self, pending: Folder, partitions: set[int]) -> None:
         written = self._partitions_in(pending)
@@ -220,16 +239,17 @@ class PartitionedTable(Table):
         for partition in (partitions & self.partitions()) - written:
             pending.child(f"{EMPTIED}/{self._name_of(partition)}").create()
 
-    def _publish(self, pending: Folder, name: str, arrange: Transform | None = None) -> None:
-        written, stored = self._partitions_in(pending), self.partitions()
-        for partition in written - stored:
+    def _publish(self, pending: Folder) -> None:
+        """Each step can be repeated: a partition that is in place is no longer in ``pending``."""
+        attempt = pending.path.rpartition("/")[2]
+        written, replaced = self._partitions_in(pending), self.folder.child(f"{REPLACED}/{attempt}")
+        if superseded := (written | self._partitions_in(pending.child(EMPTIED))) & self.partitions():
+            replaced.create()
+        for partition in superseded:
+            self.folder.move_entry(self._name_of(partition), replaced)
+        for partition in written:
             pending.move_entry(self._name_of(partition), self.folder)
-        if written & stored:
-            rows = self._read_pending(pending)
-            writer = (arrange(rows) if arrange else rows).write.partitionBy(self._column)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        for emptied in pending.child(EMPTIED).names():
-            no_rows(self.spark, self.schema).write.parquet(f"{self.path}/{emptied}", "overwrite")
+        name = attempt.partition(".")[0]
         if name.startswith("batch-"):
             self.folder.add_marker(f"{APPLIED}/{name}")
         pending.add_marker(PUBLISHED)
@@ -268,6 +288,45 @@ class PartitionedTable(Table):
         return {int(value) for _, value in parts}
 
 
+class KeyedTable:
+    """A stream's running values per key, for keys that have no time axis.
+
+    A batch only appends a row for each key that it changes. Reading lets ``combine`` reduce a key's
+    rows to one. So that this stays cheap, a bucket with many files is folded the same way.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Transform,
+        buckets: int,
+    ):
+        self.keys, self.combine = keys, combine
+        by_key = Partitioning.by_hash(keys[-1], buckets)
+        self.changes = PartitionedTable(spark, path, f"{schema}, batch_id bigint", by_key)
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """One row per key, of all buckets or of the given ones."""
+        return self.combine(self.changes.read(buckets).drop("batch_id"))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append one row per changed key. Repeating the latest batch adds only what is missing."""
+        buckets = self.changes.partitions_of(rows)
+        is_latest = F.col("batch_id").eqNullSafe(batch_id)
+
+        def fold(stored: DataFrame) -> DataFrame:
+            earlier = self.combine(stored.where(~is_latest).drop("batch_id"))
+            return earlier.unionByName(stored.where(is_latest), allowMissingColumns=True)
+
+        crowded = {own for own in buckets if self.changes.file_count(own) >= FILES_BEFORE_FOLDING}
+        self.changes.rewrite(crowded, fold)
+        missing = without_keys(rows, self.changes.read(buckets).where(is_latest), self.keys)
+        self.changes.append(missing.withColumn("batch_id", F.lit(batch_id)))
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``others``. Null equals null."""
     taken = others.selectExpr(*[f"{key} AS taken_{key}" for key in keys])

@@ -58,13 +58,13 @@ def read_star(warehouse: Warehouse) -> Star:
 class ParquetWarehouse:
     """One folder per table under ``location``.
 
-    The fact is divided by ``period``, which is also the unit that updates rewrite. Choose days
-    once a month holds more than a load should touch.
+    The fact is divided by ``period``, which is also the unit that updates rewrite. Months suit a
+    warehouse whose days are too small for files of their own, or that is only loaded in bulk.
     """
 
     spark: SparkSession
     location: str
-    period: Literal["month", "day"] = "month"
+    period: Literal["month", "day"] = "day"
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of one of the five tables."""
@@ -93,8 +93,10 @@ class ParquetWarehouse:
 
     def stored_lineage(self) -> dict[str, str]:
         """The lineage columns that any of the fact's files has, for a job that must keep them."""
-        stored = self.spark.read.option("mergeSchema", True).parquet(self.path(FACT_TABLE))
         fact = self.fact()
+        if not fact.partitions():
+            return {}
+        stored = self.spark.read.option("mergeSchema", True).parquet(fact.path)
         return dict(stored.drop(*fact.schema.names, fact.partitioning.column).dtypes)
 
     def fact_of_months(self, months: set[int]) -> DataFrame:

@@ -8,22 +8,16 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Used for a job unless the session sets them. State lives on disk instead of the heap, and as
-# results never wait for a watermark, no batch has to run just to advance it.
+# Used for a job unless the session sets them: state lives on disk instead of the heap.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _STARTING = Lock()
 
 
-class RecordsTooLate(RuntimeError):
-    """Records arrived further out of order than the job allows for, so its result is incomplete."""
-
-
 class StreamJob(ABC):
     """A job that turns one or more streams into stored tables under ``location``."""
 
@@ -50,15 +44,10 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
-        """Like :meth:`start`, but wait for the end and return the result.
-
-        Spark discards records behind a watermark without a word; this raises if it has.
-        """
+        """Like :meth:`start`, but wait for the end and return the result."""
         query = self.start(*streams, every=every)
         try:
-            while not query.awaitTermination(timeout=10):
-                _require_nothing_dropped(query)
-            _require_nothing_dropped(query)
+            query.awaitTermination()
         finally:
             query.stop()
         return self.result()
@@ -67,12 +56,6 @@ class StreamJob(ABC):
         return f"{self.location}/{name}"
 
 
-def _require_nothing_dropped(query: StreamingQuery) -> None:
-    operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        raise RecordsTooLate("run the job anew in another location, with a greater max_lag")
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that are unset, just long enough for a query to take its own copy."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pricemart.functions.ceilings import ceiling_price
 from pricemart.functions.dates import date_key
 from pricemart.functions.status import rate_price, status_label
-from pricemart.operators.current import PRICE_KEY, STAGED_LINE, has_key, run_precedence
+from pricemart.operators.current import PRICE_KEY, SERIES, STAGED_LINE, has_key, run_precedence
 from pricemart.operators.ordering import keep_first, keep_greatest
 from pricemart.operators.payloads import (
     RETAIL_LEVEL,
@@ -20,7 +20,7 @@ from pricemart.operators.payloads import (
 from pricemart.operators.revisions import follow_ratings, status_alerts
 from pricemart.operators.star import FACT_KEY, dim_date, fact_daily_price
 from pricemart.schemas import PAYLOAD_LINEAGE, PRICE_EXTRACT, PRICE_PAYLOADS
-from pricemart.sources.tables import BatchTable, PartitionedTable, Partitioning
+from pricemart.sources.tables import BatchTable, KeyedTable, PartitionedTable, Partitioning
 from pricemart.sources.warehouse import ParquetWarehouse
 from pricemart.streaming.job import StreamJob
 from pricemart.workspace import cached, run_together
@@ -74,10 +74,11 @@ class StatusAlerts(StreamJob):
     """Records an alert whenever a staged run changes the rating of an area and commodity.
 
     Runs must arrive in order. For each series, a run that isn't newer than the last one seen is
-    taken for a repeat, which also covers a run that is cut between two batches.
+    taken for a repeat, which also covers a run that is cut between two batches. A batch reads only
+    the buckets of its commodities, and writes one row for each of its own series.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 16):
         super().__init__(spark, location)
         rating = "area_id bigint, commodity_id bigint, run_id bigint, price_date date"
         self.alerts = BatchTable(
@@ -85,11 +86,13 @@ class StatusAlerts(StreamJob):
             self._path("alerts"),
             f"{rating}, avg_price int, old_status string, new_status string",
         )
-        self.remembered = PartitionedTable(
+        self.remembered = KeyedTable(
             spark,
             self._path("remembered_ratings"),
             f"{rating}, status_id int, last_run_id bigint",
-            Partitioning.by_hash("commodity_id", buckets),
+            SERIES,
+            lambda ratings: keep_greatest(ratings, SERIES, F.col("last_run_id")),
+            buckets,
         )
 
     def result(self) -> DataFrame:
@@ -101,12 +104,12 @@ class StatusAlerts(StreamJob):
         return needed.writeStream.foreachBatch(self._process)
 
     def _process(self, staged: DataFrame, batch_id: int) -> None:
-        self.remembered.recover()
-        with cached(follow_ratings(staged, self.remembered.read())) as followed:
+        self.remembered.changes.recover()
+        remembered = self.remembered.read(self.remembered.changes.partitions_of(staged))
+        with cached(follow_ratings(staged, remembered)) as followed:
             # Alerts go first: once the memory has moved on, a repeated batch can't derive them.
             self.alerts.append_once(status_alerts(followed).hint("rebalance"), batch_id)
-            closing = followed.where("is_closing")
-            self.remembered.rewrite(self.remembered.partitions_of(closing), lambda _: closing)
+            self.remembered.add(followed.where("NOT is_alert"), batch_id)
 
 
 class QuoteBreaches(StreamJob):
@@ -143,8 +146,7 @@ class QuoteBreaches(StreamJob):
             is_quote | (F.col("ceiling_price") > 0)
         )
         # Staged lines have no quote id, so this keeps each quote once and each day's first ceiling.
-        rank = run_precedence(ranked, latest=False)
-        firsts = keep_greatest(usable, [*PRICE_KEY, "quote_id"], rank)
+        firsts = keep_greatest(usable, [*PRICE_KEY, "quote_id"], run_precedence(latest=False))
         with cached(firsts.select(*self.waiting.schema.names, "ceiling_price")) as rows:
             months = self.ceilings.partitions_of(rows)
             self.ceilings.insert_missing(rows.where(~is_quote), PRICE_KEY, months)

@@ -164,6 +164,12 @@ def values_of(result, column, order_by):
     return [row[column] for row in result.orderBy(order_by).collect()]
 
 
+def data_files(folder):
+    """The Parquet files below a folder that readers see."""
+    files = Path(folder).rglob("part-*.parquet")
+    return {file for file in files if "/_" not in f"/{file.relative_to(folder)}"}
+
+
 def run_sql(sql, folder):
     """Run DuckDB SQL over the input tables in a folder."""
     connection = duckdb.connect()

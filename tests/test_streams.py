@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +13,7 @@ from pricemart.queries import order_events, price_streams
 from pricemart.sources.inputs import Inputs
 from pricemart.sources.topics import FolderTopic, from_kafka
 from pricemart.sources.warehouse import ParquetWarehouse
-from pricemart.streaming.job import STREAM_DEFAULTS, RecordsTooLate
+from pricemart.streaming.job import STREAM_DEFAULTS
 from pricemart.streaming.order_windows import (
     CustomerSessions,
     HourlyRevenue,
@@ -22,9 +22,24 @@ from pricemart.streaming.order_windows import (
 )
 from pricemart.streaming.orders import CustomerTotals, OrderConsumer, OrderPublisher, UniqueOrders
 from pricemart.streaming.prices import FeedLoader, QuoteBreaches, StatusAlerts
-from tests.support import add_file, assert_matches_sql, day, line, order, record, rows_of
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    data_files,
+    day,
+    line,
+    order,
+    record,
+    rows_of,
+)
 
 MIDNIGHT = 1_710_028_800
+WINDOWED_JOBS = {
+    HourlyRevenue: order_events.STREAM_HOURLY_REVENUE_SQL,
+    TrendingProducts: order_events.STREAM_TRENDING_PRODUCTS_SQL,
+    CustomerSessions: order_events.STREAM_CUSTOMER_SESSIONS_SQL,
+    TopicHealth: order_events.STREAM_TOPIC_HEALTH_SQL,
+}
 
 
 @pytest.fixture
@@ -71,10 +86,7 @@ def run_with_a_stop(make_job, inbox, parts):
             OrderConsumer: order_events.CONSUME_ORDER_EVENTS_SQL,
             UniqueOrders: order_events.STREAM_DEDUP_ORDERS_SQL,
             CustomerTotals: order_events.STREAM_CUSTOMER_TOTALS_SQL,
-            HourlyRevenue: order_events.STREAM_HOURLY_REVENUE_SQL,
-            TrendingProducts: order_events.STREAM_TRENDING_PRODUCTS_SQL,
-            CustomerSessions: order_events.STREAM_CUSTOMER_SESSIONS_SQL,
-            TopicHealth: order_events.STREAM_TOPIC_HEALTH_SQL,
+            **WINDOWED_JOBS,
         }.items()
     ],
 )
@@ -84,7 +96,7 @@ def test_order_jobs_resume(spark, inbox, odd_tables, location, job, sql):
 
 
 def test_the_feed_loader_resumes(spark, inbox, odd_tables, location):
-    job = FeedLoader(ParquetWarehouse(spark, location))
+    job = FeedLoader(ParquetWarehouse(spark, location, period="month"))
     parts = {"price_payloads": thirds(odd_tables, "price_payloads")}
     result = run_with_a_stop(lambda: job, inbox, parts)
     assert_matches_sql(result, price_streams.STREAM_FEED_TO_WAREHOUSE_SQL, odd_tables)
@@ -164,12 +176,56 @@ def test_rejected_records_keep_their_bytes_and_reason(spark, inbox, location):
     assert not any(spark.conf.get(name, None) for name in STREAM_DEFAULTS)
 
 
-def test_records_behind_the_watermark_are_not_lost_silently(spark, inbox, location):
-    for offset, ts in enumerate([MIDNIGHT, MIDNIGHT + 1, MIDNIGHT - 86_400]):
-        add_file(inbox.folder, "order_messages", [record(offset, order(ts=ts))])
-    job = HourlyRevenue(spark, location, max_lag=timedelta(minutes=5))
-    with pytest.raises(RecordsTooLate):
-        job.run(inbox.stream("order_messages", files_per_batch=1))
+@pytest.mark.parametrize("job", WINDOWED_JOBS)
+def test_no_record_is_lost_when_two_weeks_arrive_newest_first(spark, inbox, location, job):
+    def week(weeks_ago):
+        ts = MIDNIGHT - weeks_ago * 7 * 86_400
+        orders = [order("a", ts), order("b", ts - 5), order("sent in every file", MIDNIGHT)]
+        return [record(2 * n, own, partition=weeks_ago) for n, own in enumerate(orders)]
+
+    parts = {"order_messages": [week(0), week(1), week(2)]}
+    result = run_with_a_stop(lambda: job(spark, location), inbox, parts)
+    assert_matches_sql(result, WINDOWED_JOBS[job], inbox.folder)
+
+
+def spoil_rows(file):
+    """Deliberately corrupt all of a Parquet file but its footer, so that a scan of it fails."""
+    data, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+    file.write_bytes(data[:4].ljust(len(data) - footer, b"\xff") + data[-footer:])
+    file.with_name(f".{file.name}.crc").unlink()
+
+
+def many_orders(count):
+    orders = [order(f"o{n}", MIDNIGHT + n % 4 * 86_400, customer_id=n, price=count) for n in range(count)]
+    return [record(100 * count + n, own) for n, own in enumerate(orders)]
+
+
+def many_series(count):
+    return [line(100 - count, n, commodity_id=n) for n in range(count)]
+
+
+@pytest.mark.parametrize(
+    "job, source, rows, state, most",
+    [
+        (UniqueOrders, "order_messages", many_orders, "orders", 10),
+        (CustomerTotals, "order_messages", many_orders, "customer_totals", 1),
+        (StatusAlerts, "staged_prices", many_series, "remembered_ratings", 1),
+    ],
+)
+def test_one_row_neither_scans_nor_rewrites_all_state(
+    spark, inbox, location, job, source, rows, state, most
+):
+    add_file(inbox.folder, source, rows(40))
+    job(spark, location).run(inbox.stream(source))
+    before = data_files(f"{location}/{state}")
+    key = "commodity_id" if job is StatusAlerts else "customer_id"
+    unrelated = [file for file in before if 0 not in pq.read_table(file)[key].to_pylist()]
+    for file in unrelated:
+        spoil_rows(file)
+    add_file(inbox.folder, source, rows(1))
+    job(spark, location).run(inbox.stream(source))
+    (written,) = data_files(f"{location}/{state}") - before
+    assert len(unrelated) >= 3 and pq.read_metadata(written).num_rows == most
 
 
 def test_kafka_rows_become_topic_records(spark):

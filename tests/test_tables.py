@@ -1,14 +1,20 @@
 """Stored tables: what a rewrite touches, and what is left when one is killed."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricemart.sources.files import Folder
-from pricemart.sources.tables import BatchTable, PartitionedTable, Partitioning, Table
-from tests.support import Killed, frame, rows_of
+from pricemart.sources.tables import (
+    BatchTable,
+    KeyedTable,
+    PartitionedTable,
+    Partitioning,
+    Table,
+    UnfinishedRewrite,
+)
+from tests.support import Killed, data_files, frame, rows_of
 
 SCHEMA = "date_id int, amount bigint"
 START = [(20240101, 1), (20240201, 2), (None, 3)]
@@ -25,10 +31,6 @@ def add_up(rows):
     return rows.groupBy("date_id").agg(F.sum("amount").alias("amount"))
 
 
-def data_files(folder):
-    return set(Path(folder).rglob("*.parquet"))
-
-
 def test_an_absent_table_reads_as_empty(spark, location):
     rows = Table(spark, location, SCHEMA).read()
     assert rows.dtypes == [("date_id", "int"), ("amount", "bigint")]
@@ -41,6 +43,8 @@ def test_inserting_stored_keys_leaves_no_trace(spark, location):
     files = data_files(location)
     table.insert_missing(frame(spark, SCHEMA, START), ["date_id"])
     assert data_files(location) == files
+    table.insert_missing(frame(spark, SCHEMA, [*START, (5, 5)]), ["date_id"])
+    assert rows_of(table.read()) == Counter([*START, (5, 5)])
 
 
 def test_an_upsert_rewrites_only_the_partitions_of_its_rows(spark, table):
@@ -99,6 +103,35 @@ def test_rows_come_back_after_a_kill_between_removing_and_replacing_files(table,
     assert rows_of(table.read()) == Counter(START)
 
 
+@pytest.mark.parametrize("moves", [1, 3])
+def test_a_reader_gets_an_error_instead_of_half_a_rewrite(table, monkeypatch, moves):
+    allowed, move_entry = iter(range(moves)), Folder.move_entry
+
+    def move_or_die(*arguments):
+        if next(allowed, None) is None:
+            raise Killed
+        move_entry(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Folder, "move_entry", move_or_die)
+        table.rewrite({202401, 202402}, lambda rows: rows.withColumn("amount", F.lit(0)))
+    with pytest.raises(UnfinishedRewrite):
+        table.read()
+    waiting = {file.stat().st_ino for file in data_files(f"{table.path}/_pending")}
+    table.recover()
+    assert rows_of(table.read()) == Counter([(20240101, 0), (20240201, 0), (None, 3)])
+    assert waiting and waiting <= {file.stat().st_ino for file in data_files(table.path)}
+
+
+def test_a_keyed_table_counts_repeated_batches_once_and_folds_files(spark, location, monkeypatch):
+    monkeypatch.setattr("pricemart.sources.tables.FILES_BEFORE_FOLDING", 2)
+    totals = KeyedTable(spark, location, SCHEMA, ["date_id"], add_up, buckets=1)
+    for batch_id in [0, 1, 1, 2, 2]:
+        totals.add(frame(spark, SCHEMA, START), batch_id)
+    assert rows_of(totals.read()) == Counter((key, 3 * amount) for key, amount in START)
+    assert len(data_files(location)) == 1
+
+
 def test_a_table_refuses_a_writer_with_another_layout(spark, table):
     by_day = PartitionedTable(spark, table.path, SCHEMA, Partitioning.by_day(F.col("date_id")))
     with pytest.raises(ValueError, match="divided by month_id"):

@@ -18,12 +18,12 @@ from pricemart.queries.feed import UPSERT_DIMENSIONS_SQL
 from pricemart.queries.warehouse import REFRESH_MONTHLY_SUMMARY_SQL, RESTATE_PRICE_DAYS_SQL
 from pricemart.schemas import DIMENSION_KEYS, FACT_TABLE, RUN_LINEAGE
 from pricemart.sources.warehouse import ParquetWarehouse
-from tests.support import Killed, assert_matches_sql, line, rows_of, staged
+from tests.support import Killed, assert_matches_sql, data_files, day, line, rows_of, staged
 
 
 @pytest.fixture
 def warehouse(spark, location):
-    return ParquetWarehouse(spark, location)
+    return ParquetWarehouse(spark, location, period="month")
 
 
 @pytest.fixture
@@ -48,6 +48,18 @@ def test_merging_survives_cut_runs_and_replays(spark, history, warehouse, odd_ta
     assert rows_of(unkeyed) == rows_of(history.where(~has_key()).distinct())
 
 
+@pytest.mark.parametrize("apply", [merge_prices, restate_days])
+def test_only_the_days_in_which_a_row_wins_are_rewritten(spark, location, apply):
+    warehouse, lines = ParquetWarehouse(spark, location), [line(5, n, price_date=day(n)) for n in (0, 1)]
+    apply(staged(spark, lines), warehouse)
+    files = data_files(location)
+    apply(staged(spark, lines), warehouse)
+    assert data_files(location) == files
+    apply(staged(spark, [line(4), line(6, price_date=day(1))]), warehouse)
+    assert {file.parent.name for file in data_files(location) ^ files} == {"day_id=20240102"}
+    assert rows_of(warehouse.fact(RUN_LINEAGE).read(), "run_id") == {(5,): 1, (6,): 1}
+
+
 def test_an_older_run_restates_nothing(history, warehouse, odd_tables):
     older, newer = split_by_run(history, 2)
     for batch in [newer, older, older]:
