@@ -7,6 +7,7 @@ from pricemart.functions.areas import AGGREGATE_AREAS, NATION_ID, ZONE_IDS, zone
 from pricemart.functions.dates import month_start, week_start
 from pricemart.functions.status import INTERVENE, SAFE
 from pricemart.operators.current import COMMODITY_DAY, SERIES, in_provinces, with_positive_price
+from pricemart.workspace import materialize
 
 
 def province_prices(current: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def latest_price_board(current: DataFrame) -> DataFrame:
     prices = with_positive_price(current)
     is_nation = F.col("area_id") == NATION_ID
     national_day = F.max(F.when(is_nation, F.col("price_date")))
-    board = (
+    board = materialize(
         prices.where(F.col("area_id").isin(*AGGREGATE_AREAS))
         .withColumn("national_day", national_day.over(Window.partitionBy("commodity_id")))
         .where(F.col("price_date") <= F.col("national_day"))
@@ -74,10 +75,11 @@ def latest_price_board(current: DataFrame) -> DataFrame:
                 latest("avg_price", zone_id).alias(f"zone{zone_no}_price")
                 for zone_no, zone_id in enumerate(ZONE_IDS, 1)
             ],
-        )
+        ),
+        "price-board",
     )
     # The newest day of any area can't precede the nation's, so older rows needn't be resolved.
-    newest_national_day = prices.where(is_nation).agg(F.max("price_date")).scalar()
+    newest_national_day = F.lit(board.agg(F.max("price_date")).first()[0])
     recent = prices.where(F.col("price_date") >= newest_national_day)
     newest_day = recent.agg(F.max("price_date")).scalar()
     return board.withColumn("age_days", F.datediff(newest_day, "price_date"))
@@ -204,40 +206,33 @@ def province_price_premium(current: DataFrame, provinces: DataFrame) -> DataFram
 def reporting_coverage(current: DataFrame, provinces: DataFrame) -> DataFrame:
     """For every province and commodity, how many of the commodity's days the province missed.
 
-    A commodity's expected days are those on which any province reported it. Every province gets
-    a closing mark one day past them, which ends its last gap and gives a row even to a province
-    that never reported.
+    A commodity's expected days are those on which any province reported it.
     """
     commodity = Window.partitionBy("commodity_id").orderBy("price_date")
-    reports = province_prices(current, provinces).select(
-        *SERIES,
-        "price_date",
-        F.dense_rank().over(commodity).cast("bigint").alias("day_no"),
-        F.lead("price_date").over(commodity).isNull().alias("is_last"),
+    series = Window.partitionBy("commodity_id", "area_id").orderBy("day_no")
+    reported = materialize(
+        province_prices(current, provinces)
+        .withColumn("day_no", F.dense_rank().over(commodity).cast("bigint"))
+        .withColumn("gap", F.col("day_no") - F.lag("day_no", default=0).over(series) - 1)
+        .groupBy(*SERIES)
+        .agg(
+            F.max("day_no").alias("last_day_no"),
+            F.count("*").alias("reported_days"),
+            F.max("gap").alias("gap"),
+            F.max("price_date").alias("last_reported"),
+        ),
+        "reported-series",
     )
-    all_provinces = provinces.agg(F.collect_list("area_id")).scalar()
-    own = F.array("area_id")
-    areas = F.when(F.col("is_last"), F.concat(own, all_provinces)).otherwise(own)
-    is_mark = F.col("index") > 0
-    marked = (
-        reports.select("commodity_id", "price_date", "day_no", areas.alias("areas"))
-        .select("*", F.posexplode("areas").alias("index", "area_id"))
+    expected = reported.groupBy("commodity_id").agg(F.max("last_day_no").alias("expected_days"))
+    every_series = expected.crossJoin(provinces.select("area_id"))
+    return (
+        every_series.join(reported, SERIES, "left")
+        .fillna(0, ["last_day_no", "reported_days"])
         .select(
             *SERIES,
-            (F.col("day_no") + is_mark.cast("int")).alias("day_no"),
-            F.when(~is_mark, F.col("price_date")).alias("reported_on"),
-        )
-    )
-    previous_day_no = F.lag("day_no", default=0).over(
-        Window.partitionBy("commodity_id", "area_id").orderBy("day_no")
-    )
-    return (
-        marked.withColumn("gap", F.col("day_no") - previous_day_no - 1)
-        .groupBy(*SERIES)
-        .agg(
-            (F.max("day_no") - 1).alias("expected_days"),
-            F.count("reported_on").alias("reported_days"),
-            F.max("gap").alias("longest_gap"),
-            F.max("reported_on").alias("last_reported"),
+            "expected_days",
+            "reported_days",
+            F.greatest("gap", F.col("expected_days") - F.col("last_day_no")).alias("longest_gap"),
+            "last_reported",
         )
     )

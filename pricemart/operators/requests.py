@@ -72,3 +72,28 @@ def backfill_requests(payloads: DataFrame, price_level: int = RETAIL_LEVEL) -> D
             F.when(was_tried, F.col("last_attempt_at")).alias("last_attempt_at"),
         )
     )
+
+
+def missing_days(
+    prices: DataFrame,
+    commodities: DataFrame | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """The days (``commodity_id``, ``price_date``) after a commodity's first that have no price.
+
+    They reach to ``last_day``, by default the last day of any commodity. ``first_day`` and a table
+    of ``commodities`` narrow them down. Each day with prices lists the gap that follows it.
+    """
+    days = prices.select("commodity_id", "price_date").dropna()
+    end = F.lit(last_day) if last_day else days.agg(F.max("price_date")).scalar()
+    if commodities is not None:
+        days = days.join(commodities, "commodity_id", "left_semi")
+    following = F.lead("price_date").over(Window.partitionBy("commodity_id").orderBy("price_date"))
+    gaps = days.distinct().select(
+        "commodity_id",
+        F.greatest(F.date_add("price_date", 1), F.lit(first_day)).alias("first"),
+        F.least(F.date_sub(following, 1), end).alias("last"),
+    )
+    gap_days = F.explode(F.sequence("first", "last")).alias("price_date")
+    return gaps.where("first <= last").select("commodity_id", gap_days)

@@ -17,8 +17,9 @@ from pricemart.functions.dates import date_key
 from pricemart.functions.status import COLORS, LABELS, UNKNOWN, status_from_color, status_label
 from pricemart.operators.current import PRICE_KEY, STAGED_LINE, with_ceiling_and_status
 from pricemart.operators.ordering import number_rows
-from pricemart.schemas import PROVINCES, Extracts, Star
+from pricemart.schemas import PROVINCES, TEXT_LENGTHS, Extracts, Star
 from pricemart.sources.literals import literal_rows
+from pricemart.workspace import materialize
 
 FACT_KEY = ["date_id", "area_id", "commodity_id"]
 FACT_COLUMNS = [
@@ -46,7 +47,7 @@ def build_star(extracts: Extracts, lineage: Collection[str] = ()) -> Star:
 
 def build_legacy_star(extracts: Extracts) -> Star:
     """The star by the legacy rules. Nothing is checked and no repeat is removed."""
-    dates = legacy_dim_date(extracts.prices)
+    dates = materialize(legacy_dim_date(extracts.prices), "legacy-dates")
     return Star(
         dates,
         extracts.commodities,
@@ -214,14 +215,18 @@ def star_view(star: Star) -> DataFrame:
     )
 
 
-def control_totals(star: Star) -> DataFrame:
-    """Row counts and sums per day and status, to compare a stored star with what was loaded."""
-    by_keys = star.fact_daily_price.groupBy("date_id", "status_id").agg(
-        F.count("*").alias("fact_rows"),
-        F.sum("avg_price").alias("price_sum"),
-        F.sum("ceiling_price").alias("ceiling_sum"),
-    )
-    dates = star.dim_date.select("date_id", "price_date").distinct()
-    statuses = star.dim_status.select("status_id", "status").distinct()
-    labelled = by_keys.join(dates, "date_id", "left").join(statuses, "status_id", "left")
-    return labelled.select("price_date", "status", "fact_rows", "price_sum", "ceiling_sum")
+def too_long(members: DataFrame) -> Column:
+    """Why a member doesn't fit the warehouse's text lengths; null if it does."""
+    faults = [
+        F.when(F.length(name) > limit, f"{name} is longer than {limit}")
+        for name, limit in TEXT_LENGTHS.items()
+        if name in members.columns
+    ]
+    return F.coalesce(*faults, F.lit(None).cast("string"))
+
+
+def refusals(name: str, members: DataFrame) -> DataFrame:
+    """The members of dimension ``name`` that have a ``reason``, in the form of the quarantine."""
+    member = F.to_json(F.struct(*members.drop("reason").columns))
+    refused = members.where(F.col("reason").isNotNull())
+    return refused.select(F.lit(name).alias("table_name"), member.alias("member"), "reason")

@@ -23,7 +23,7 @@ def fetch_prices(
     connection: Connection,
     input_folder: str,
     max_concurrency: int = 8,
-    requests_per_commit: int = 500_000,
+    requests_per_commit: int = 20_000,
     repeat: bool = False,
 ) -> DataFrame:
     """Send each request once and add its answer to ``price_payloads``; returns that table.

@@ -1,10 +1,11 @@
 """Moving a warehouse that many legacy loads have filled to the standard rules.
 
 Every legacy load numbers its dates from 1, so a date key means something only within its load.
-The export must therefore give the rows of all five tables the ``run_id`` of the load that wrote
-them, and fact rows their ``line_no`` within it.
+The export must therefore add a column to the fact and the dates that names the load, and one to
+the fact that orders a load's rows. The other three dimensions are taken as they are.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from pricemart.functions.dates import date_key
 from pricemart.functions.status import UNKNOWN
 from pricemart.operators.current import STAGED_LINE
+from pricemart.operators.listings import ENDPOINT_COLUMNS
 from pricemart.operators.ordering import keep_first
 from pricemart.operators.repairs import repair_zone_ids
 from pricemart.operators.star import dim_area, dim_commodity, dim_date, dim_status
 from pricemart.plans.star_load import write_star
-from pricemart.schemas import Star
-from pricemart.sources.warehouse import ParquetWarehouse
+from pricemart.schemas import FACT_TABLE, Star
+from pricemart.sources.warehouse import LEGACY_COLUMNS, ParquetWarehouse
 from pricemart.workspace import materialize
 
 MIGRATED_LINEAGE = {
@@ -33,6 +35,24 @@ class AmbiguousDateKey(ValueError):
     """One load gives the same key to two dates, so its fact rows can't be dated."""
 
 
+def exported_star(
+    tables: Mapping[str, DataFrame], load_column: str = "load_id", order_column: str = "row_no"
+) -> Star:
+    """The five exported tables, which may have the legacy column names, as the migration needs them."""
+    added = {
+        "dim_date": {load_column: "run_id"},
+        FACT_TABLE: {load_column: "run_id", order_column: "line_no"},
+    }
+    for name, columns in added.items():
+        if missing := [column for column in columns if column not in tables[name].columns]:
+            raise ValueError(
+                f"the exported {name} has no column {missing[0]}; as date keys restart in every "
+                "load, the export must tell each row's load and each fact row's place in it"
+            )
+    ours = {legacy: name for name, legacy in LEGACY_COLUMNS.items()}
+    return Star(*[tables[name].withColumnsRenamed(ours | added.get(name, {})) for name in Star._fields])
+
+
 def migrate_warehouse(legacy: Star, target: ParquetWarehouse) -> DataFrame:
     """Add the converted star to ``target`` and return its fact, with the old keys beside the new.
 
@@ -47,8 +67,8 @@ def migrate_warehouse(legacy: Star, target: ParquetWarehouse) -> DataFrame:
 def convert_star(legacy: Star) -> Star:
     """Calendar date keys, true zone ids, a key for unknown ratings and matching descriptions.
 
-    Members that several loads appended are taken from the latest. Ceilings stay as they are: the
-    text that they were read from is not in the warehouse.
+    Nothing tells which version of a member is the latest, so the one appended most often is kept.
+    Ceilings stay as they are: the text that they were read from is not in the warehouse.
     """
     dates = _date_keys(legacy.dim_date)
     fact = (
@@ -58,12 +78,12 @@ def convert_star(legacy: Star) -> Star:
         .withColumn("date_id", date_key("price_date"))
         .fillna({"status_id": UNKNOWN})
     )
-    label = F.substring_index("status_description", ":", 1)
+    legend = legacy.dim_status.withColumn("label", F.substring_index("status_description", ":", 1))
     return Star(
         dim_date(dates),
-        dim_commodity(_from_latest_load(legacy.dim_commodity, "commodity_id")),
-        dim_area(_from_latest_load(legacy.dim_area, "area_id")),
-        dim_status(_from_latest_load(legacy.dim_status.withColumn("label", label), "label")),
+        dim_commodity(_most_common(legacy.dim_commodity, *ENDPOINT_COLUMNS["commodities"])),
+        dim_area(_most_common(legacy.dim_area, *ENDPOINT_COLUMNS["provinces"])),
+        dim_status(_most_common(legend, "label", "status_description")),
         fact,
     )
 
@@ -80,5 +100,6 @@ def _date_keys(legacy_dates: DataFrame) -> DataFrame:
     return keys.drop("other_date")
 
 
-def _from_latest_load(members: DataFrame, key: str) -> DataFrame:
-    return keep_first(members.dropna(subset=key), [key], [F.desc("run_id"), *members.columns])
+def _most_common(members: DataFrame, key: str, *values: str) -> DataFrame:
+    versions = members.dropna(subset=key).groupBy(key, *values).count()
+    return keep_first(versions, [key], [F.desc("count"), *map(F.asc_nulls_last, values)])

@@ -2,13 +2,13 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.areas import is_aggregate_area
-from pricemart.operators.star import build_star
+from pricemart.operators.star import build_star, refusals, too_long
 from pricemart.plans.quarantine import Quarantine
-from pricemart.schemas import DIMENSION_KEYS, TEXT_LENGTHS, WAREHOUSE_TABLES, Extracts
+from pricemart.schemas import DIMENSION_KEYS, WAREHOUSE_TABLES, Extracts
 from pricemart.sources.catalog import WarehouseCatalog
 from pricemart.workspace import run_together
 
@@ -25,7 +25,7 @@ def provision_warehouse(
     catalog.create_tables(recreate)
     candidates = _candidates(extracts)
     refused = reduce(
-        DataFrame.unionByName, [_refusals(name, members) for name, members in candidates.items()]
+        DataFrame.unionByName, [refusals(name, members) for name, members in candidates.items()]
     )
     quarantine = Quarantine(warehouse.spark, warehouse.location)
     run_together(
@@ -43,7 +43,7 @@ def _candidates(extracts: Extracts) -> dict[str, DataFrame]:
     """The members of each dimension, with a ``reason`` on those that must be refused."""
     star = build_star(extracts)._asdict()
     judged = {
-        name: star[name].withColumn("reason", _too_long(star[name])) for name in DIMENSION_KEYS
+        name: star[name].withColumn("reason", too_long(star[name])) for name in DIMENSION_KEYS
     }
     reserved = extracts.provinces.where(is_aggregate_area(F.col("area_id")))
     judged["dim_area"] = judged["dim_area"].unionByName(
@@ -52,21 +52,6 @@ def _candidates(extracts: Extracts) -> dict[str, DataFrame]:
     return judged
 
 
-def _too_long(members: DataFrame) -> Column:
-    faults = [
-        F.when(F.length(name) > limit, f"{name} is longer than {limit}")
-        for name, limit in TEXT_LENGTHS.items()
-        if name in members.columns
-    ]
-    return F.coalesce(*faults, F.lit(None).cast("string"))
-
-
-def _refusals(name: str, members: DataFrame) -> DataFrame:
-    member = F.to_json(F.struct(*members.drop("reason").columns))
-    refused = members.where(F.col("reason").isNotNull())
-    return refused.select(F.lit(name).alias("table_name"), member.alias("member"), "reason")
-
-
 def _inventory(catalog: WarehouseCatalog, refused: DataFrame) -> DataFrame:
     tables = [
         catalog.read(name).agg(
@@ -76,6 +61,6 @@ def _inventory(catalog: WarehouseCatalog, refused: DataFrame) -> DataFrame:
         )
         for name in WAREHOUSE_TABLES
     ]
-    refusals = refused.groupBy("table_name").agg(F.count("*").alias("refused_rows"))
-    inventory = reduce(DataFrame.unionByName, tables).join(refusals, "table_name", "left")
+    counts = refused.groupBy("table_name").agg(F.count("*").alias("refused_rows"))
+    inventory = reduce(DataFrame.unionByName, tables).join(counts, "table_name", "left")
     return inventory.fillna({"refused_rows": 0})

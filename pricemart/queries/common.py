@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricemart.operators.current import current_prices
 from pricemart.schemas import Extracts
 from pricemart.sources.inputs import Inputs
+from pricemart.sources.warehouse import ParquetWarehouse
+from pricemart.workspace import fresh_location
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +25,11 @@ def staged_extracts(spark: SparkSession, folder: str) -> Extracts:
     return Extracts(*[table(spark, folder, name) for name in names])
 
 
+def new_warehouse(spark: SparkSession) -> ParquetWarehouse:
+    """An empty warehouse in the shared folder, divided by month to take a whole history at once."""
+    return ParquetWarehouse(spark, fresh_location(spark, "warehouse"), period="month")
+
+
 CEILING = """CASE WHEN regexp_full_match(ceiling_text, '[0-9]+|[0-9]{1,3}([.][0-9]{3})+')
     THEN try_cast(replace(ceiling_text, '.', '') AS INT) END"""
 STATUS_ID = "CASE color WHEN 'green' THEN 1 WHEN 'yellow' THEN 2 WHEN 'red' THEN 3 ELSE 0 END"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemart.operators import drift, listings, payloads, requests
+from pricemart.operators import drift, listings, margins, payloads, requests
 from pricemart.plans import dimensions, responses, screening
 from pricemart.queries.common import (
     CURRENT,
@@ -21,7 +21,7 @@ def stage_feed_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four CSV extracts by the legacy rules, and read the price extract back."""
     staging = fresh_location(spark, "staging")
     responses.stage_extracts(spark, folder, staging, legacy=True)
-    return read_extracts(spark, staging, multiline_prices=True).prices
+    return read_extracts(spark, staging).prices
 
 
 STAGE_FEED_EXTRACTS_SQL = f"""
@@ -112,6 +112,35 @@ GROUP BY status_id, status, status_description
 """
 
 
+def trade_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price of another level than retail, and how many times dearer retail last was."""
+    return margins.trade_margins(margins.prices_by_level(table(spark, folder, "price_payloads")))
+
+
+TRADE_MARGINS_SQL = f"""
+WITH {RESPONSES},
+items AS (SELECT * EXCLUDE commodity_id, unnest(range(province_count)) AS i FROM responses),
+typed AS (
+    SELECT *, json_extract_string(
+        doc->'data'->i, ['date', 'province_id', 'commodity_id', 'rata_rata_geometrik']) AS f,
+        {PRICE_FIELDS}
+    FROM items),
+kept AS (
+    FROM typed
+    WHERE avg_price > 0
+      AND price_date IS NOT NULL AND area_id IS NOT NULL AND commodity_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY price_level_id, commodity_id, area_id, price_date
+        ORDER BY fetched_at DESC, payload_id DESC, i) = 1)
+SELECT o.price_level_id, o.commodity_id, o.area_id, o.price_date, o.avg_price AS level_price,
+       max(r.price_date) AS retail_date, arg_max(r.avg_price, r.price_date) AS retail_price,
+       retail_price / level_price AS margin_ratio
+FROM kept o LEFT JOIN kept r ON r.commodity_id = o.commodity_id AND r.area_id = o.area_id
+    AND r.price_level_id = 3 AND o.price_date - r.price_date BETWEEN 0 AND 7
+WHERE o.price_level_id <> 3 GROUP BY 1, 2, 3, 4, 5
+"""
+
+
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Every field and value type that the feed has sent."""
     return drift.schema_drift(table(spark, folder, "price_payloads"))

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricemart.queries.common import CEILING, CURRENT, OBSERVATIONS, STATUS_ID
+from pricemart.queries.common import CEILING, CURRENT, OBSERVATIONS, STATUS_ID, new_warehouse
 from pricemart.sources.inputs import Inputs
-from pricemart.sources.warehouse import ParquetWarehouse
 from pricemart.streaming.prices import FeedLoader, QuoteBreaches, StatusAlerts
 from pricemart.workspace import fresh_location
 
 
 def stream_feed_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the fact current from a stream of feed responses."""
-    job = FeedLoader(ParquetWarehouse(spark, fresh_location(spark, "warehouse")))
+    job = FeedLoader(new_warehouse(spark))
     return job.run(Inputs(spark, folder).stream("price_payloads"))
 
 

@@ -37,6 +37,14 @@ INPUT_TABLES = {
     ),
     "furniture_orders": ORDER,
     "order_messages": TOPIC_RECORDS,
+    "legacy_fact": (
+        "load_id bigint, row_no int, id_provinsi bigint, id_komoditas bigint, harga_rata_rata int, "
+        "het int, disparitas_het double, id_date bigint, id_status bigint"
+    ),
+    "legacy_dim_date": "load_id bigint, id_date bigint, date date",
+    "legacy_dim_commodity": "id_komoditas bigint, komoditas string, nama_sektor string",
+    "legacy_dim_area": "id_provinsi bigint, nama_provinsi string, is_produsen string",
+    "legacy_dim_status": "id_status bigint, deskripsi_status string, status string",
 }
 
 # The feed's own JSON keys, spelt as it sends them. It quotes numbers at times, so every leaf is

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from pricemart.functions.parsing import convert_text, once
 from pricemart.schemas import COMMODITIES, PRICE_EXTRACT, PROVINCES, STATUS_LEGEND, Extracts
+from pricemart.sources.files import Folder
 
 EXTRACT_SCHEMAS = {
     "prices": PRICE_EXTRACT,
@@ -24,13 +25,18 @@ EXTRACT_SCHEMAS = {
 
 # Quotes are doubled, as in RFC 4180, and spaces belong to their field.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Marks a folder whose quotes are known to be balanced, so that a field may span lines.
+WELL_QUOTED = "_WELL_QUOTED"
+# Such files can't be split, so they are kept to the size of one task's input.
+ROWS_PER_FILE = 2_000_000
 
 
 def write_extract(rows: DataFrame, staging: str, name: str) -> None:
     """Replace the extract ``name`` in the staging folder. Each of its files has a header."""
     columns = StructType.fromDDL(EXTRACT_SCHEMAS[name]).names
-    writer = rows.select(columns).write.options(header=True, **DIALECT)
-    writer.csv(f"{staging}/{name}", mode="overwrite")
+    writer = rows.select(columns).write.options(maxRecordsPerFile=ROWS_PER_FILE, **DIALECT)
+    writer.csv(f"{staging}/{name}", mode="overwrite", header=True)
+    Folder(rows.sparkSession, f"{staging}/{name}").add_marker(WELL_QUOTED)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
@@ -45,20 +51,18 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = Fals
 
 
 def read_extracts(
-    spark: SparkSession,
-    staging: str,
-    files: Mapping[str, str] | None = None,
-    multiline_prices: bool = False,
+    spark: SparkSession, staging: str, files: Mapping[str, str] | None = None
 ) -> Extracts:
     """The four extracts in the staging folder, each under its own name or its entry in ``files``.
 
-    Names may always span lines. Prices are one record per line unless ``multiline_prices`` is
-    set, so that a stray quote costs one line and not the rest of its file.
+    Fields may span lines, except in price files that another tool has written. Those are one
+    record per line, so that a stray quote costs one line and not the rest of its file.
     """
 
     def read(name: str) -> DataFrame:
         path = f"{staging}/{(files or {}).get(name, name)}"
-        return read_csv(spark, path, EXTRACT_SCHEMAS[name], multiline_prices or name != "prices")
+        multiline = name != "prices" or Folder(spark, path).has(WELL_QUOTED)
+        return read_csv(spark, path, EXTRACT_SCHEMAS[name], multiline)
 
     return Extracts(*map(read, Extracts._fields))
 

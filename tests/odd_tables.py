@@ -38,7 +38,7 @@ def write_odd_tables(folder):
         "furniture_orders": [_order(rng, f"order-{n}", True) for n in range(60)],
         "order_messages": _order_messages(rng),
     }
-    for name, rows in tables.items():
+    for name, rows in (tables | _legacy_export(tables)).items():
         rng.shuffle(rows)
         add_file(folder, name, rows[::2])
         add_file(folder, name, rows[1::2])
@@ -102,6 +102,30 @@ def _staged_prices(rng):
     return lines + [line(2**40, n, avg_price=None if n < 4 else 1) for n in range(2, 6)]
 
 
+def _legacy_export(tables):
+    """Each run as a legacy load. Every tenth load has lost its dates, and all others repeat them."""
+    lines = {(row["run_id"], row["line_no"]): row for row in tables["staged_prices"]}
+    fact = [
+        (
+            *key,
+            *(row[name] for name in ("area_id", "commodity_id", "avg_price")),
+            214,
+            row["disparity_pct"],
+            row["price_date"] and 2,
+            {"green": 1, "yellow": 2, "red": 3}.get(row["color"]),
+        )
+        for key, row in lines.items()
+    ]
+    days = dict.fromkeys((load, row["price_date"]) for (load, _), row in lines.items())
+    return {
+        "legacy_fact": fact,
+        "legacy_dim_date": [(load, 2 if on else 1, on) for load, on in days if load % 10_000] * 2,
+        "legacy_dim_commodity": tables["commodities"] * 2,
+        "legacy_dim_area": [*tables["provinces"], (1006, "Nasional", "None")] * 2,
+        "legacy_dim_status": [(1, None, "Aman"), (2, "Intervensi: i", "Waspada")],
+    }
+
+
 def _market_quotes(rng):
     quotes = []
     for quote_id in range(900):

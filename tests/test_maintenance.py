@@ -7,17 +7,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.cli import main
 from pricemart.functions.dates import date_key
 from pricemart.operators.repairs import repair_zone_ids
 from pricemart.operators.star import build_legacy_star
 from pricemart.plans import compaction
-from pricemart.plans.migration import AmbiguousDateKey, convert_star, migrate_warehouse
+from pricemart.plans.migration import AmbiguousDateKey, convert_star, exported_star
 from pricemart.plans.quarantine import Quarantine
 from pricemart.plans.screening import screen_price_lines, screen_runs
 from pricemart.queries.common import table
-from pricemart.schemas import STAGED_PRICES, Extracts, Star
+from pricemart.schemas import FACT_TABLE, STAGED_PRICES, Extracts, Star
 from pricemart.sources.tables import PartitionedTable, Partitioning
-from pricemart.sources.warehouse import ParquetWarehouse, read_star
+from pricemart.sources.warehouse import LEGACY_COLUMNS, LEGACY_TABLES, ParquetWarehouse, read_star
 from tests.support import day, frame, line, rows_of, staged, values_of
 
 
@@ -83,7 +84,7 @@ def test_compaction_replaces_nothing_if_rows_go_missing(fragmented, monkeypatch)
 
 @pytest.fixture
 def legacy_export(spark):
-    """Two legacy loads of one day each. A line's price doubles as its line number."""
+    """Three legacy loads of one day each, under the old names. A price is also its row number."""
 
     def load(run_id, commodity_name):
         lines = [
@@ -98,24 +99,30 @@ def legacy_export(spark):
             frame(spark, "commodities", [(7, commodity_name, "Staples")]),
             frame(spark, "status_legend", [("Aman: a",), ("Waspada: w",), ("Intervensi: i",)]),
         )
-        return [rows.withColumn("run_id", F.lit(run_id)) for rows in build_legacy_star(extracts)]
+        star, added = build_legacy_star(extracts), {"load": F.lit(run_id), "row": F.col("avg_price")}
+        dates = star.dim_date.withColumn("load", added["load"])
+        return star._replace(dim_date=dates, fact_daily_price=star.fact_daily_price.withColumns(added))
 
-    star = Star(*[reduce(DataFrame.union, parts) for parts in zip(load(1, "Old"), load(2, "New"))])
-    fact = star.fact_daily_price.withColumn("line_no", F.col("avg_price"))
-    return star._replace(fact_daily_price=fact)
+    loads = zip(Star._fields, load(1, "Changed once"), load(2, "New"), load(3, "New"))
+    return {
+        name: reduce(DataFrame.union, parts).withColumnsRenamed(LEGACY_COLUMNS) for name, *parts in loads
+    }
 
 
-def test_migration_corrects_keys_and_can_be_rerun(spark, legacy_export, location):
-    warehouse = ParquetWarehouse(spark, location)
+def test_migration_corrects_keys_and_can_be_rerun(spark, legacy_export, tmp_path, location):
+    for name, rows in legacy_export.items():
+        rows.write.parquet(f"{tmp_path}/export/{LEGACY_TABLES[name]}")
+    columns = "--load-column load --order-column row"
     for _ in range(2):
-        migrate_warehouse(legacy_export, warehouse)
+        main(f"migrate --export {tmp_path}/export {columns} --warehouse {location}".split())
+    warehouse = ParquetWarehouse(spark, location)
     star = read_star(warehouse)
     assert rows_of(star.fact_daily_price, "date_id", "area_id", "status_id") == Counter(
         (date_id, *rating)
-        for date_id in (20240102, 20240103)
+        for date_id in (20240102, 20240103, 20240104)
         for rating in [(25, 0), (1007, 3), (1008, 3), (1009, 3), (1006, 2)]
     )
-    assert values_of(star.dim_date, "date_id", "date_id") == [20240102, 20240103]
+    assert values_of(star.dim_date, "date_id", "date_id") == [20240102, 20240103, 20240104]
     assert rows_of(star.dim_commodity) == {(7, "New", "Staples"): 1}
     assert values_of(star.dim_area, "is_producer", "area_id") == ["y", None, None, None, None]
     descriptions = values_of(star.dim_status, "status_description", "status_id")
@@ -123,6 +130,8 @@ def test_migration_corrects_keys_and_can_be_rerun(spark, legacy_export, location
 
 
 def test_migration_refuses_loads_that_cannot_be_told_apart(legacy_export):
-    dates = legacy_export.dim_date.withColumn("run_id", F.lit(1))
+    dates = legacy_export["dim_date"].withColumn("load", F.lit(1))
     with pytest.raises(AmbiguousDateKey):
-        convert_star(legacy_export._replace(dim_date=dates))
+        convert_star(exported_star(legacy_export | {"dim_date": dates}, "load", "row"))
+    with pytest.raises(ValueError, match="dim_date has no column load_id"):
+        exported_star(legacy_export)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from pricemart.cli import available_queries
 from pricemart.operators.current import current_prices
-from pricemart.operators.ordering import keep_first, number_rows
+from pricemart.operators.ordering import in_run_blocks, keep_first, number_rows
 from pricemart.operators.quotes import with_ceiling_in_force
 from pricemart.operators.revisions import follow_ratings, price_revisions
-from pricemart.operators.star import build_star, star_view
+from pricemart.operators.star import build_legacy_star, build_star, star_view
 from pricemart.queries.common import current, staged_extracts, table
 from pricemart.workspace import fresh_location, shared_folder
 from tests.support import line, rows_of, settings, staged, values_of
@@ -42,7 +42,7 @@ def test_current_prices_are_reduced_by_hashing_before_their_shuffle(spark, odd_t
     assert "EqualTo(commodity_id,7)" in plan and "ceiling_text" not in plan
 
 
-def test_run_ids_too_far_apart_to_pack_still_rank(spark):
+def test_run_ids_and_lines_at_the_ends_of_their_types_rank(spark):
     lines = [
         line(-(2**63), 1, avg_price=1),
         line(2**63 - 1, 2**31 - 1, avg_price=2),
@@ -59,7 +59,26 @@ def test_the_first_rows_of_a_key_are_picked_before_the_shuffle(spark, odd_tables
 
 def test_responses_are_parsed_once(spark, odd_tables, plan_of):
     plan = plan_of(available_queries()["flatten_price_levels"](spark, odd_tables))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(StructField(items,ArrayType(StructType") == 1
+    assert plan.count("from_json(StructField(items,") == 2 and "misfit) THEN from_json" in plan
+
+
+def test_a_legacy_star_scans_the_prices_only_for_its_fact(spark, odd_tables):
+    star = build_legacy_star(staged_extracts(spark, odd_tables))
+    assert not any("staged_prices" in file for file in star.dim_date.inputFiles())
+    assert set(star.dim_date.inputFiles()) <= set(star.fact_daily_price.inputFiles())
+
+
+def test_the_price_board_needs_one_further_scan_for_its_ages(spark, odd_tables, plan_of):
+    plan = plan_of(available_queries()["latest_price_board"](spark, odd_tables), "formatted")
+    assert plan.count("staged_prices") == 1 and "GreaterThanOrEqual(price_date" in plan
+
+
+def test_building_a_report_starts_no_job(spark, odd_tables):
+    spark.sparkContext.setJobGroup("building", "")
+    available_queries()["ceiling_breaches"](spark, odd_tables)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
 
 
 @pytest.mark.parametrize(
@@ -117,6 +136,18 @@ def test_revisions_of_one_price_are_counted_across_blocks_of_runs(spark):
     assert (revised.first_price, revised.last_price, revised.revised_run_id) == (0, 714, 4998)
 
 
+def test_a_far_off_run_leaves_a_hot_price_in_many_blocks(spark):
+    runs = staged(spark, [line(run_id) for run_id in [*range(5000), 2**62]])
+    assert max(rows_of(in_run_blocks(runs, ["commodity_id"], runs), "block").values()) < 20
+
+
+def test_a_status_that_flips_with_every_run_is_followed_across_blocks(spark):
+    runs = staged(spark, [line(n, color=("red", "green")[n % 2]) for n in range(5000)])
+    nothing = current_prices(runs).withColumn("last_run_id", F.col("run_id")).limit(0)
+    followed = rows_of(follow_ratings(runs, nothing), "old_status_id", "status_id", "last_run_id")
+    assert followed == {(1, 3, None): 2500, (3, 1, None): 2500, (None, 1, 4999): 1}
+
+
 def test_blocks_of_runs_stay_apart_after_a_shuffled_join(spark, odd_tables, plan_of):
     runs = table(spark, odd_tables, "staged_prices")
     remembered = current_prices(runs).withColumn("last_run_id", F.col("run_id"))
