@@ -1,7 +1,7 @@
 """A quality classifier over hashed words, structure statistics and metadata."""
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,8 +58,8 @@ def train_quality_model(
     """Learn ``labels`` (``doc_id``, ``quality`` of 0 or 1) from whole texts and ``metadata`` columns.
 
     Training sees a random sample of at most ``max_examples`` labelled documents, with at most
-    ``max_entries`` word features in all; only their features leave the executors. Numeric metadata
-    counts by order of magnitude and other metadata by value, null being a value.
+    ``max_entries`` word features in all. One task fits the model to those features. Numeric
+    metadata counts by order of magnitude and other metadata by value, null being a value.
 
     Labels with a null are ignored, and several labels of one id are averaged. Rows equal in id and
     text are one example. Without any example, the model scores every document 0.5.
@@ -93,8 +93,17 @@ def train_quality_model(
         .where(F.col("entries") <= max_entries)
         .select("key", F.row_number().over(Window.orderBy("key")).alias("number"))
     )
-    table = examples.join(F.broadcast(within_budget), "key").select("number", "example.*").toArrow()
-    return QualityModel(*_fit(table.sort_by("number"), rank, seed), tuple(metadata))
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := list(batches):
+            fitted = _fit(pa.Table.from_batches(sample).sort_by("number"), rank, seed)
+            yield pa.record_batch({"fitted": [[numbers.tobytes() for numbers in fitted]]})
+
+    chosen = examples.join(F.broadcast(within_budget), "key").select("number", "example.*")
+    parameters, centre, spread = np.zeros(FEATURES), np.zeros(STATISTICS), np.ones(STATISTICS)
+    for (fitted,) in chosen.repartition(1).mapInArrow(fit, "fitted array<binary>").collect():
+        parameters, centre, spread = map(np.frombuffer, fitted)
+    return QualityModel(parameters.reshape(-1, FEATURES), centre, spread, tuple(metadata))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -114,8 +123,6 @@ def keep_good_documents(
 
 
 def _fit(examples: pa.Table, rank: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    if not len(examples):
-        return np.zeros((1 + rank, FEATURES)), np.zeros(STATISTICS), np.ones(STATISTICS)
     described = examples["text"].combine_chunks()
     statistics = described.field("statistics").flatten().to_numpy().reshape(-1, STATISTICS)
     centre, spread = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), SMALLEST_SPREAD)
