@@ -27,6 +27,13 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def once_each(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join one of the rows for each ``key`` to a stored table, in a single shuffle of the rows."""
+    # Stored structs come back with nullable fields, and a cast for the join would shuffle again.
+    alike = rows.withColumn(key, F.col(key).cast(stored.schema[key].dataType))
+    return alike.dropDuplicates([key]).join(stored.dropDuplicates([key]), key)
+
+
 def with_fields(frame: DataFrame, results: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     name = spare_name()

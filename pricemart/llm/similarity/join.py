@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.llm.components import connected_components
-from pricemart.llm.frames import document_key, in_small_batches, spare_name
+from pricemart.llm.frames import document_key, in_small_batches, once_each, spare_name
 from pricemart.llm.similarity.families import derive_links, form_families
 from pricemart.llm.similarity.shingles import ShingledCorpus
 from pricemart.llm.similarity.skip_index import Bounds, candidate_families
@@ -42,8 +42,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     key = spare_name()
     kept = _linked(in_small_batches(documents), width, threshold).where("document = first")
     kept = materialize(kept.select(F.col("document").alias(key)), "kept")
-    rows = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return rows.join(kept, key, "left_semi").drop(key)
+    return once_each(documents.withColumn(key, document_key()), kept, key).drop(key)
 
 
 def _linked(documents: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.llm.arrays import mix, starts_group
-from pricemart.llm.frames import document_key, may_be_among
+from pricemart.llm.frames import document_key, may_be_among, once_each
 from pricemart.llm.words import NON_SPACE, ngram_hashes, words_in_slices
 from pricemart.workspace import materialize
 
@@ -66,8 +66,7 @@ class ShingledCorpus:
         named = sets.join(keys.distinct(), "key", "left_semi").select("document", "key")
         wanted = materialize(named, "wanted")
         likely = self.texts().where(may_be_among(F.col("document"), wanted.select("document")))
-        found = likely.dropDuplicates(["document"]).join(wanted, "document")
-        return materialize(found.select("key", "text"), "texts")
+        return materialize(once_each(likely, wanted, "document").select("key", "text"), "texts")
 
     def difference(self, text: str, other_text: str) -> Column:
         """The packed ``shingles`` that only one of two texts has, and their Jaccard ``distance``."""
