@@ -40,7 +40,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     that are equal in id and text, any one is kept.
     """
     key = spare_name()
-    kept = _linked(in_small_batches(documents), width, threshold).where("document = first")
+    kept = _linked(documents, width, threshold).where("document = first")
     kept = materialize(kept.select(F.col("document").alias(key)), "kept")
     return once_each(documents.withColumn(key, document_key()), kept, key).drop(key)
 
@@ -49,7 +49,7 @@ def _linked(documents: DataFrame, width: int, threshold: float) -> DataFrame:
     """Every row's ``document``, ``size``, ``n_links`` and the ``first`` document of its component."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    corpus = ShingledCorpus(documents, width)
+    corpus = ShingledCorpus(in_small_batches(documents), width)
     bounds = Bounds(Fraction(threshold).limit_denominator(10**6))
     earliest = F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
 
