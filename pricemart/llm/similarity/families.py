@@ -3,13 +3,16 @@
 Every distinct set belongs to one family, and is known by its *delta*: the shingles in which it
 differs from the family's anchor. Only anchors are compared in full. How far two members are apart
 then follows exactly from the difference between their anchors and from their two deltas.
+
+Jaccard distance is a metric, so often not even that is needed. Members are grouped into *rings* by
+their distance from the anchor, and two rings that are near or far enough are answered as a whole.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.llm.components import smallest_reachable
@@ -17,7 +20,7 @@ from pricemart.llm.similarity.shingles import SHINGLE_BYTES, ShingledCorpus
 from pricemart.llm.similarity.skip_index import Bounds
 from pricemart.workspace import materialize
 
-FAMILY_RADIUS = 0.4
+FAMILY_RADIUS, RINGS = 0.4, 32
 MEMBERS_PER_BLOCK = 256
 # A member counts once more towards its block for each so many shingles in its delta.
 SHINGLES_PER_MEMBER = 512
@@ -65,37 +68,79 @@ def _suggested_anchors(sets: DataFrame) -> DataFrame:
 
 
 def derive_links(
-    corpus: ShingledCorpus, members: DataFrame, candidates: DataFrame, bounds: Bounds
+    corpus: ShingledCorpus,
+    members: DataFrame,
+    candidates: DataFrame,
+    bounds: Bounds,
+    count_links: bool,
 ) -> DataFrame:
     """All links within families and between candidate families, without listing them.
 
-    Families are cut into blocks, and two blocks are compared in one tile. Each linked set of a
-    tile gives a row: its ``key``, the documents that it ``links`` to there, and the ``root`` of
-    its component within the tile.
+    A row says that the set ``key`` is in the component of ``root``, and has so many further
+    ``links`` to documents. Without ``count_links`` those numbers mean nothing, and rings that are
+    connected through their anchors are never compared.
     """
+    ringed, reach = members.withColumn("ring", _ring()), float(1 - bounds.threshold)
     weight = 1 + F.length("delta") / (SHINGLE_BYTES * SHINGLES_PER_MEMBER)
-    measured = members.groupBy("family").agg(
+    rings = ringed.groupBy("family", "ring").agg(
+        F.min("key").alias("head"),
         F.count("*").alias("sets"),
+        F.sum("copies").alias("copies"),
         F.max("distance").alias("radius"),
         F.ceil(F.sum(weight) / MEMBERS_PER_BLOCK).alias("blocks"),
     )
+    measured = rings.groupBy("family").agg(
+        F.max("radius").alias("radius"), F.collect_list(F.struct(*rings.columns[1:])).alias("rings")
+    )
     families = materialize(measured, "families")
-    within = families.where("sets > 1").select(
-        "family", "blocks", "family", "blocks", F.lit(b"").alias("bridge")
+    within = families.where("radius > 0").select("rings", "rings", F.lit(b""), F.lit(0.0))
+    legs = F.col("one.radius"), F.col("distance"), F.col("other.radius")
+    related = materialize(
+        _compare_anchors(corpus, members, families, candidates)
+        .union(within)
+        .withColumn("one", F.explode("one"))
+        .withColumn("other", F.explode("other"))
+        .where("distance > 0 OR one.ring < other.ring OR one.ring = other.ring AND one.sets > 1")
+        .where(legs[1] - legs[0] - legs[2] <= reach + ROUNDING)
+        .withColumn("is_near", (sum(legs) if count_links else F.greatest(*legs)) < reach - ROUNDING),
+        "related",
     )
-    between = _compare_anchors(corpus, members, families, candidates, bounds)
-    tiles = materialize(
-        between.union(within)
-        .withColumn("left_block", F.explode(F.sequence(F.lit(1), "left_blocks")))
-        .withColumn("right_block", F.explode(F.sequence(F.lit(1), "right_blocks")))
+    wholesale = _link_whole_rings(ringed, related.where("is_near"))
+    return wholesale.union(_link_by_deltas(ringed, related.where("NOT is_near"), bounds))
+
+
+def _ring() -> Column:
+    """Names a member's ring: its family's key, and one byte for its distance."""
+    number = F.ceil(F.col("distance") * RINGS / FAMILY_RADIUS)
+    return F.concat("family", F.char(number).cast("binary"))
+
+
+def _link_whole_rings(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Link every member of one ring to all of the other, with one row per member and per pair."""
+    both_ways = pairs.select("one", "other").union(
+        pairs.where("one.ring != other.ring").select("other", "one")
+    )
+    gains = both_ways.groupBy("one.ring", "one.head").agg(
+        F.sum("other.copies").alias("gain"), F.expr("any(one.ring = other.ring)").alias("with_own")
+    )
+    links = F.expr("gain - if(with_own, copies, 0)").alias("links")
+    linked = members.join(materialize(gains, "gains"), "ring")
+    by_member = linked.select("key", F.col("head").alias("root"), links)
+    return by_member.union(pairs.select("one.head", "other.head", F.lit(0)))
+
+
+def _link_by_deltas(members: DataFrame, pairs: DataFrame, bounds: Bounds) -> DataFrame:
+    """Cut undecided rings into blocks, and compare two blocks at a time in a tile."""
+    tiles = (
+        pairs.withColumn("left_block", F.explode(F.sequence(F.lit(1), "one.blocks")))
+        .withColumn("right_block", F.explode(F.sequence(F.lit(1), "other.blocks")))
+        .withColumns({"left": F.col("one.ring"), "right": F.col("other.ring")})
         .where("left != right OR left_block <= right_block")
-        .drop("left_blocks", "right_blocks"),
-        "tiles",
     )
-    involved = tiles.select(F.explode(F.array("left", "right")).alias("family")).distinct()
+    involved = pairs.select(F.inline(F.array("one", "other"))).select("ring", "blocks").distinct()
     blocks = materialize(
-        members.join(materialize(families.join(involved, "family"), "involved"), "family")
-        .groupBy("family", (F.pmod(F.xxhash64("key"), "blocks") + 1).alias("block"))
+        members.join(materialize(involved, "involved"), "ring")
+        .groupBy("ring", (F.pmod(F.xxhash64("key"), "blocks") + 1).alias("block"))
         .agg(F.collect_list(F.struct("key", "size", "copies", "delta")).alias("members")),
         "blocks",
     )
@@ -115,12 +160,9 @@ def derive_links(
 
 
 def _compare_anchors(
-    corpus: ShingledCorpus, sets: DataFrame, families: DataFrame, pairs: DataFrame, bounds: Bounds
+    corpus: ShingledCorpus, sets: DataFrame, families: DataFrame, pairs: DataFrame
 ) -> DataFrame:
-    """The ``bridge`` of differing shingles between the anchors of candidate families.
-
-    Jaccard distance is a metric, so one distant pair of anchors answers for all their members.
-    """
+    """For candidate families: their rings, and the ``bridge`` and ``distance`` between anchors."""
     for side in ("left", "right"):
         own = families.select(F.xxhash64("family").alias(side), F.struct("*").alias(f"{side}_side"))
         pairs = pairs.join(own, side).drop(side)
@@ -129,17 +171,11 @@ def _compare_anchors(
     texts = corpus.texts_of(sets, pairs.select(anchors.alias("key")))
     for side in ("left", "right"):
         pairs = pairs.join(texts.toDF(side, f"{side}_text"), F.col(side) == F.col(f"{side}_side.family"))
-    reach = F.col("left_side.radius") + F.col("right_side.radius") + float(1 - bounds.threshold)
-    return (
-        pairs.withColumn("apart", corpus.difference("left_text", "right_text"))
-        .where(F.col("apart.distance") <= reach + ROUNDING)
-        .select(
-            "left",
-            F.col("left_side.blocks").alias("left_blocks"),
-            "right",
-            F.col("right_side.blocks").alias("right_blocks"),
-            F.col("apart.shingles").alias("bridge"),
-        )
+    return pairs.withColumn("apart", corpus.difference("left_text", "right_text")).select(
+        F.col("left_side.rings").alias("one"),
+        F.col("right_side.rings").alias("other"),
+        F.col("apart.shingles").alias("bridge"),
+        "apart.distance",
     )
 
 

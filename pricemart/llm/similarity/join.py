@@ -25,7 +25,7 @@ def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.8) -
     documents, so a repeated row links to its copy. A null id links like any other, but names no
     component. A pair exactly at the threshold links. An empty table gives no rows.
     """
-    return _linked(documents, width, threshold).select(
+    return _linked(documents, width, threshold, count_links=True).select(
         F.col("document.doc_id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
@@ -40,12 +40,12 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     that are equal in id and text, any one is kept.
     """
     key = spare_name()
-    kept = _linked(documents, width, threshold).where("document = first")
+    kept = _linked(documents, width, threshold, count_links=False).where("document = first")
     kept = materialize(kept.select(F.col("document").alias(key)), "kept")
     return once_each(documents.withColumn(key, document_key()), kept, key).drop(key)
 
 
-def _linked(documents: DataFrame, width: int, threshold: float) -> DataFrame:
+def _linked(documents: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
     """Every row's ``document``, ``size``, ``n_links`` and the ``first`` document of its component."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -61,7 +61,7 @@ def _linked(documents: DataFrame, width: int, threshold: float) -> DataFrame:
     )
     members = form_families(corpus, materialize(distinct_sets, "sets"))
     candidates = materialize(candidate_families(corpus, members, bounds), "candidates")
-    links = materialize(derive_links(corpus, members, candidates, bounds), "links")
+    links = materialize(derive_links(corpus, members, candidates, bounds, count_links), "links")
 
     forest = links.where("key != root").select("key", "root").toDF("left", "right")
     labelled = materialize(

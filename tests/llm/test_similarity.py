@@ -65,11 +65,21 @@ def test_components_and_link_counts_are_exact(spark, corpus, monkeypatch, width,
     assert rows_of(found) == by_brute_force(corpus, width, threshold)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_a_crowd_of_close_copies_is_linked_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(families, "_tile_links", None)
+    text = prose(Random(1), 300)
+    crowd = documents(spark, [(n, f"{text} visitor {n}") for n in range(3000)])
+    assert rows_of(jaccard_join(crowd), "component_id", "n_links") == {(0, 2999): 3000}
+
+
+def test_one_row_of_each_group_stays(spark, corpus):
     text, other = prose(Random(1), 200), prose(Random(2), 200)
-    kept = [(3, text + " more"), (8, other), (9, None), (10, ""), (11, "")]
-    dropped = [(3, text + " more"), (5, text), (None, text), (7, text.upper())]
-    result = drop_near_duplicates(documents(spark, dropped + kept))
+    kept = [(2003, text + " more"), (2008, other), (2009, None), (2010, ""), (2011, "")]
+    dropped = [(2003, text + " more"), (2005, text), (None, text), (2007, text.upper())]
+    named = corpus[:-4]
+    firsts = {component_id for _, _, component_id, _ in by_brute_force(named, 5, 0.8)}
+    result = drop_near_duplicates(documents(spark, dropped + kept + named))
+    kept += [row for row in named if row[0] in firsts]
     assert rows_of(result, "doc_id", "text") == Counter(kept) and kept_extras(result)
 
 
