@@ -1,28 +1,33 @@
 """A uniform shuffle into shards of exact sizes, by a hypergeometric communication matrix.
 
 It follows Gustedt, "Efficient sampling of random permutations" (2008): draw how many rows each
-partition sends to each receiver, permute every partition, exchange, and permute again. A shard
-is cut into several receivers of consecutive slots, so none is larger than an average partition.
+sender gives to each receiver, permute every sender's rows, exchange, and permute again. A sender
+is a fixed range of rows in a file, so a retried task routes them alike however files are split. A
+shard is cut into receivers of consecutive slots, each about as large as an input partition.
 """
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.llm.arrays import offsets_of
-from pricemart.llm.frames import ROW_BITS, spare_name
+from pricemart.llm.frames import spare_name
 from pricemart.workspace import materialize
 
+ROWS_PER_SENDER = 2**17
+
 
 def shuffle_into_shards(
     documents: DataFrame, shards: int = 16, seed: int = 0, from_files: bool = False
 ) -> DataFrame:
     """Give every row a ``shard`` and, within it, a gapless ``slot`` from 0, uniformly at random.
 
-    Shard sizes are at most one row apart. The rows are counted by partition and then read again,
-    so they are stored first, unless ``from_files`` promises that they come straight from files.
-    The same partitions and seed give the same result, also when tasks are retried.
+    Shard sizes are at most one row apart. The rows are stored first, unless ``from_files`` promises
+    that they are all the rows of some Parquet files. The same files and seed give the same result.
 
     Null ids and null, empty or long texts are rows like any other, and each repeated row gets a
     slot of its own. With fewer rows than shards, the last shards stay empty; an empty table gives
@@ -31,41 +36,63 @@ def shuffle_into_shards(
     if shards < 1 or seed < 0:
         raise ValueError("shards must be positive, and seed must not be negative")
     rows = documents if from_files else materialize(documents, "unsharded")
-    counted = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    sent = np.array([counted.get(number, 0) for number in range(max(counted, default=0) + 1)])
-    per_shard = max(-(-len(counted) // shards), 1)
+    spark, origin = rows.sparkSession, rows.metadataColumn("_metadata")
+    first_senders, sent, size = _senders(rows, origin)
+    per_shard = size // (shards * spark._jconf.filesMaxPartitionBytes()) + 1
     received = _even_split(_even_split(sent.sum(), shards), per_shard)
-    first_slots = (np.cumsum(received, axis=1) - received).ravel()
-    plan = rows.sparkSession.sparkContext.broadcast((sent, received.ravel(), first_slots))
-
-    @F.arrow_udf("receiver int, first_slot long")
-    def route(places: pa.Array) -> pa.Array:
-        sent, received, first_slots = plan.value
-        senders, positions = np.divmod(places.to_numpy(), 2**ROW_BITS)
-        sender = int(senders[0])
-        if sender >= len(sent) or positions.max() >= sent[sender]:
-            raise RuntimeError("the partitions changed between two reads; leave from_files unset")
-        cuts = np.cumsum(matrix_row(sent, received, sender, seed))
-        receivers = np.searchsorted(cuts, positions, "right").astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [receivers, first_slots[receivers]], ["receiver", "first_slot"]
-        )
-
-    place, target, receiver = spare_name(), spare_name(), spare_name()
+    first_slots = np.cumsum(received, axis=1) - received
+    plan = spark.sparkContext.broadcast(
+        (first_senders, sent, received.ravel(), first_slots.ravel())
+    )
+
+    @F.arrow_udf("receiver int, first_slot long, number long")
+    def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        first_senders, sent, received, first_slots = plan.value
+
+        @lru_cache(maxsize=2)
+        def permuted_receivers(sender: int) -> np.ndarray:
+            in_order = np.repeat(np.arange(len(received)), matrix_row(sent, received, sender, seed))
+            return np.random.default_rng([seed, sender, sender + 1]).permutation(in_order)
+
+        for files, indexes in batches:
+            blocks, positions = np.divmod(indexes.to_numpy(), ROWS_PER_SENDER)
+            senders = blocks + [first_senders[file] for file in files.to_pylist()]
+            receivers = np.empty(len(senders), np.int32)
+            for sender in np.unique(senders).tolist():
+                own = senders == sender
+                receivers[own] = permuted_receivers(sender)[positions[own]]
+            fields = receivers, first_slots[receivers], senders * ROWS_PER_SENDER + positions
+            yield pa.StructArray.from_arrays(fields, ["receiver", "first_slot", "number"])
+
+    target, receiver = spare_name(), spare_name()
     exchanged = (
-        rows.sortWithinPartitions(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
-        .withColumn(place, F.monotonically_increasing_id())
-        .withColumn(target, route(place))
+        rows.withColumn(target, route(F.xxhash64(origin["file_path"]), origin["row_index"]))
         .withColumn(receiver, F.col(target)["receiver"])
         .repartitionById(received.size, receiver)
     )
-    permuted = Window.partitionBy(receiver).orderBy(F.xxhash64(place, F.lit(seed)), place)
+    number = F.col(target)["number"]
+    permuted = Window.partitionBy(receiver).orderBy(F.xxhash64(F.lit(seed), number), number)
     return exchanged.withColumns(
         {
             "shard": F.floor(F.col(receiver) / per_shard).cast("int"),
             "slot": F.col(target)["first_slot"] + F.row_number().over(permuted) - 1,
         }
-    ).drop(place, target, receiver)
+    ).drop(target, receiver)
+
+
+def _senders(rows: DataFrame, origin: Column) -> tuple[dict[int, int], np.ndarray, int]:
+    """Each file's first sender by the hash of its path, each sender's rows, and all bytes."""
+    path = origin["file_path"]
+    files = rows.groupBy(path, F.xxhash64(path), origin["file_size"])
+    counted = files.agg(F.count("*"), F.max(origin["row_index"])).collect()
+    first_senders, sent, total_size = {}, [], 0
+    for _, file, size, count, last_index in sorted(counted):
+        if count != last_index + 1:
+            raise ValueError("the rows aren't those of whole files; leave from_files unset")
+        first_senders[file] = len(sent)
+        sent += [min(left, ROWS_PER_SENDER) for left in range(count, 0, -ROWS_PER_SENDER)]
+        total_size += size
+    return first_senders, np.array(sent, int), total_size
 
 
 def matrix_row(sent: np.ndarray, received: np.ndarray, sender: int, seed: int) -> np.ndarray:

@@ -8,20 +8,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricemart.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards
+from pricemart.workspace import materialize
 from tests.llm.support import documents, kept_extras
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
-def test_rows_of_uneven_partitions_are_spread_uniformly_and_repeatably(spark):
-    rows = spark.range(0, 5000, numPartitions=1).union(spark.range(5000, 9001, numPartitions=9))
-    first, second = (shuffle_into_shards(rows, 3, from_files=True) for _ in range(2))
-    placed = rows_of(first)
-    assert placed == rows_of(second) != rows_of(shuffle_into_shards(rows, 3, 1, from_files=True))
+def test_rows_of_uneven_files_are_spread_uniformly_however_they_are_split(spark, monkeypatch):
+    monkeypatch.setattr("pricemart.llm.sharding.ROWS_PER_SENDER", 2000)
+    uneven = spark.range(0, 5000, numPartitions=1).union(spark.range(5000, 9001, numPartitions=9))
+    rows = materialize(uneven, "uneven")
+
+    def shuffled(seed, open_cost):
+        splits = {"maxPartitionBytes": "4k", "openCostInBytes": open_cost}
+        with settings(spark, {f"spark.sql.files.{name}": size for name, size in splits.items()}):
+            return rows_of(shuffle_into_shards(rows, 3, seed, from_files=True))
+
+    placed = shuffled(0, "1")
+    assert placed == shuffled(0, "1m") != shuffled(1, "1")
+    with pytest.raises(ValueError, match="whole files"):
+        shuffle_into_shards(rows.where("id > 5"), from_files=True)
     ids, shards, slots = np.array(sorted(placed)).T
     assert ids.tolist() == list(range(9001))
     for shard, size in enumerate([3001, 3000, 3000]):
         assert sorted(slots[shards == shard]) == list(range(size))
-    for one, other in [(ids, shards), (ids, slots), (slots[1:], slots[:-1]), (shards[1:], shards[:-1])]:
+    neighbours = [(slots[1:], slots[:-1]), (shards[1:], shards[:-1])]
+    for one, other in [(ids, shards), (ids, slots), *neighbours]:
         assert abs(np.corrcoef(one, other)[0, 1]) < 0.04
 
 
@@ -37,7 +48,8 @@ def test_an_empty_table_has_no_shards(spark):
 
 
 def test_senders_agree_on_a_matrix_with_the_right_sums():
-    sent, received = np.array([7, 0, 10**11, 12, 5 * 10**10]), np.array([10**11, 5 * 10**10 + 19, 0])
+    sent = np.array([7, 0, 10**11, 12, 5 * 10**10])
+    received = np.array([10**11, 5 * 10**10 + 19, 0])
     matrix = np.array([matrix_row(sent, received, sender, 3) for sender in range(len(sent))])
     assert matrix.min() == 0
     assert (matrix.sum(axis=1) == sent).all() and (matrix.sum(axis=0) == received).all()
