@@ -117,12 +117,15 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
                         )
 
     items = benchmark.select(F.col("item_id").cast("string"), "text")
-    return items.mapInArrow(slide, "item_id string, phrase binary, length long, hash long").distinct()
+    windows = items.mapInArrow(slide, "item_id string, phrase binary, length long, hash long")
+    return windows.distinct()
 
 
 def _scan(windows: DataFrame, text: Column, earlier: Column) -> Column:
     """The findings for a set of windows that fits a broadcast, merged with ``earlier`` ones."""
-    distinct = windows.groupBy("hash", "length", "phrase").agg(F.collect_set("item_id").alias("items"))
+    distinct = windows.groupBy("hash", "length", "phrase").agg(
+        F.collect_set("item_id").alias("items")
+    )
     table = distinct.toArrow().sort_by("hash").combine_chunks()
     lengths = table["length"].unique().to_pylist()
     sieve = np.zeros(2**SIEVE_BITS, bool)

@@ -17,7 +17,7 @@ INITIAL_SPREAD = 0.02
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``r`` has ``counts[r]`` consecutive entries of ``features`` and ``values``, at least one."""
+    """Row ``r`` has the next ``counts[r]`` entries of ``features`` and ``values``, never none."""
 
     counts: np.ndarray
     features: np.ndarray

@@ -56,7 +56,9 @@ def attach(frame: DataFrame, key: Column, results: DataFrame, name: str) -> Data
 
 def ranked(frame: DataFrame, order: list[str], name: str) -> DataFrame:
     """Store the rows with numbers that rise in the given order, with gaps between partitions."""
-    return materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), name)
+    return materialize(
+        frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), name
+    )
 
 
 def without_gaps(frame: DataFrame, rank: str, name: str) -> DataFrame:

@@ -45,12 +45,16 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: int
         longest_earlier_repeats(build_suffix_array(positions))
         .where(F.col("length") >= min_lines)
         .groupBy("sequence")
-        .agg(F.sort_array(F.collect_list(F.array("at", F.col("at") + F.col("length")))).alias("runs"))
+        .agg(
+            F.sort_array(F.collect_list(F.array("at", F.col("at") + F.col("length")))).alias("runs")
+        )
     )
 
     @F.arrow_udf(from_arrow_type(REWRITTEN))
     def rewrite(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        rows = (_without(text.as_py(), own.as_py() or [], min_chars) for text, own in zip(texts, runs))
+        rows = (
+            _without(text.as_py(), own.as_py() or [], min_chars) for text, own in zip(texts, runs)
+        )
         return pa.array(rows, REWRITTEN)
 
     found = spare_name()

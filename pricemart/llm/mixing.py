@@ -124,7 +124,9 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, DataFrame):
         given = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").alias("weight"))
         matched = sources.join(given, F.col("source").eqNullSafe(F.col("named")), "left")
-        return materialize(matched.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
+        return materialize(
+            matched.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources"
+        )
     if not weights or min(weights) < 0:
         raise ValueError("give at least one weight, and no negative one")
     in_order = ranked(sources.withColumn("last", F.isnull("source")), ["last", "source"], "order")

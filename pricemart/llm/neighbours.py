@@ -28,14 +28,14 @@ VECTORS_PER_TILE, QUERIES_PER_TILE = 2048, 1024
 CALIBRATION_QUERIES = 256
 
 NEIGHBOURS = pa.schema(
-    [("query_id", pa.int64()), ("rank", pa.int32()), ("vec_id", pa.int64()), ("score", pa.float64())]
+    {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
 )
 SHORTLISTS = "query_id long, ids array<long>, scores array<double>"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``vectors`` with their ``partition``, the ``router``, and each partition's size."""
+    """The stored ``vectors`` with their ``partition``, the ``router``, and partition sizes."""
 
     vectors: DataFrame
     router: np.ndarray
@@ -87,7 +87,9 @@ def build_index(vectors: DataFrame, sample_size: int = 8192, seed: int = 0) -> V
 
     stored = materialize(rows.distinct().withColumn("partition", home("embedding")), "index")
     counted = dict(stored.groupBy("partition").count().collect())
-    return VectorIndex(stored, router, np.array([counted.get(part, 0) for part in range(partitions)]))
+    return VectorIndex(
+        stored, router, np.array([counted.get(part, 0) for part in range(partitions)])
+    )
 
 
 def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> tuple[int, float]:
@@ -105,7 +107,9 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float) ->
             yield _shortlists(ids, sample, *_unpack(batch), k)
 
     truth = _best(index.vectors.mapInArrow(compare, SHORTLISTS), k)
-    homes = index.vectors.join(F.broadcast(truth), "vec_id").select("query_id", "vec_id", "partition")
+    homes = index.vectors.join(F.broadcast(truth), "vec_id").select(
+        "query_id", "vec_id", "partition"
+    )
     visit_order = np.argsort(-partition_scores(index.router, sample), axis=1, kind="stable")
     probes_until = dict(zip(ids.tolist(), np.argsort(visit_order, axis=1) + 1))
     needed = [probes_until[query][home] for query, _, home in homes.distinct().collect()] or [1]
@@ -126,7 +130,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataF
         order = np.argsort(-partition_scores(router, _matrix(embeddings)), axis=1, kind="stable")
         seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
         visited = ((np.arange(len(sizes)) < probes) | (seen_before <= k)) & (sizes[order] > 0)
-        return pa.ListArray.from_arrays(offsets_of(visited.sum(axis=1)), order[visited].astype("i4"))
+        return pa.ListArray.from_arrays(
+            offsets_of(visited.sum(axis=1)), order[visited].astype("i4")
+        )
 
     routes = materialize(index.accepts(queries).withColumn("route", route("embedding")), "routes")
     visits = routes.withColumn("partition", F.explode("route")).drop("route")
@@ -138,7 +144,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataF
     def tiled(rows: DataFrame, own_axis: str, other_axis: str):
         wanted = rows.where(counts[other_axis] > 0)
         placed = wanted.withColumn(own_axis, F.pmod(F.xxhash64("vec_id"), counts[own_axis]))
-        copies = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), counts[other_axis] - 1)))
+        copies = placed.withColumn(
+            other_axis, F.explode(F.sequence(F.lit(0), counts[other_axis] - 1))
+        )
         return copies.groupBy("partition", "row", "column")
 
     def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:

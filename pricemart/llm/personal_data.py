@@ -159,7 +159,9 @@ def bootstrap(mentions: DataFrame, min_confidence: float) -> DataFrame:
         scored = support.agg(confidence(F.sum("belief")).alias("belief"))
         trusted = materialize(scored.where(F.col("belief") >= min_confidence), "trusted")
         reached = edges.join(trusted, "pattern").select("value", "belief").union(beliefs)
-        beliefs = materialize(reached.groupBy("value").agg(F.max("belief").alias("belief")), "beliefs")
+        beliefs = materialize(
+            reached.groupBy("value").agg(F.max("belief").alias("belief")), "beliefs"
+        )
         known, before = beliefs.count(), known
         if known == before:
             return beliefs

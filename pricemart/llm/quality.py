@@ -55,7 +55,7 @@ def train_quality_model(
     max_entries: int = 8_000_000,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn ``labels`` (``doc_id``, ``quality`` of 0 or 1) from whole texts and ``metadata`` columns.
+    """Learn ``labels`` (``doc_id``, ``quality`` of 0 or 1) from texts and ``metadata`` columns.
 
     Training sees a random sample of at most ``max_examples`` labelled documents, with at most
     ``max_entries`` word features in all. One task fits the model to those features. Numeric
@@ -79,12 +79,16 @@ def train_quality_model(
     def describe(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(_descriptions(texts)))
 
-    rows = documents.select("doc_id", "text", _metadata_features(documents, metadata).alias("extra"))
+    rows = documents.select(
+        "doc_id", "text", _metadata_features(documents, metadata).alias("extra")
+    )
     described = rows.join(F.broadcast(sampled), "doc_id").select(
         F.struct(lottery.alias("lot"), document_key().alias("document")).alias("key"),
         F.struct("label", "extra", describe("text").alias("text")).alias("example"),
     )
-    examples = materialize(described.groupBy("key").agg(F.min("example").alias("example")), "examples")
+    examples = materialize(
+        described.groupBy("key").agg(F.min("example").alias("example")), "examples"
+    )
     sizes = examples.select("key", F.size("example.text.words").alias("entries"))
     within_budget = (
         sizes.orderBy("key")
@@ -179,14 +183,18 @@ def _descriptions(texts: pa.Array) -> Iterator[pa.StructArray]:
         )
 
 
-def _statistics(words: Words, rows: np.ndarray, shares: np.ndarray, stutters: np.ndarray) -> np.ndarray:
+def _statistics(
+    words: Words, rows: np.ndarray, shares: np.ndarray, stutters: np.ndarray
+) -> np.ndarray:
     """The structure of each text, in figures that level off as a text gets longer.
 
     ``rows`` and ``shares`` give the text of each distinct word and its share of that text's words;
     ``stutters`` gives the text of each word that repeats the one before it.
     """
     count, n_words = len(words.texts), np.maximum(words.counts, 1)
-    histograms = np.array([np.bincount(np.frombuffer(text, "u1"), minlength=256) for text in words.texts])
+    histograms = np.array(
+        [np.bincount(np.frombuffer(text, "u1"), minlength=256) for text in words.texts]
+    )
     n_bytes = np.maximum(histograms.sum(axis=1), 1)
     lines = [text.split(b"\n") for text in words.texts]
     return np.column_stack(

@@ -3,6 +3,8 @@
 Where SQL can state a result, a constant beside the function does so for DuckDB, for the tests.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from pricemart.workspace import fresh_location
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 16
 HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
-LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

@@ -36,7 +36,9 @@ def form_families(corpus: ShingledCorpus, sets: DataFrame) -> DataFrame:
     MinHash only suggests anchors. A set without a near one is its own anchor and loses no link.
     """
     suggested = materialize(_suggested_anchors(sets), "anchors")
-    texts = corpus.texts_of(sets, suggested.select(F.explode(F.array("key", "family")).alias("key")))
+    texts = corpus.texts_of(
+        sets, suggested.select(F.explode(F.array("key", "family")).alias("key"))
+    )
     near = (
         suggested.join(texts, "key")
         .join(texts.toDF("family", "anchor_text"), "family")
@@ -102,7 +104,9 @@ def derive_links(
         .withColumn("other", F.explode("other"))
         .where("distance > 0 OR one.ring < other.ring OR one.ring = other.ring AND one.sets > 1")
         .where(legs[1] - legs[0] - legs[2] <= reach + ROUNDING)
-        .withColumn("is_near", (sum(legs) if count_links else F.greatest(*legs)) < reach - ROUNDING),
+        .withColumn(
+            "is_near", (sum(legs) if count_links else F.greatest(*legs)) < reach - ROUNDING
+        ),
         "related",
     )
     wholesale = _link_whole_rings(ringed, related.where("is_near"))
@@ -170,7 +174,9 @@ def _compare_anchors(
     anchors = F.explode(F.array("left_side.family", "right_side.family"))
     texts = corpus.texts_of(sets, pairs.select(anchors.alias("key")))
     for side in ("left", "right"):
-        pairs = pairs.join(texts.toDF(side, f"{side}_text"), F.col(side) == F.col(f"{side}_side.family"))
+        pairs = pairs.join(
+            texts.toDF(side, f"{side}_text"), F.col(side) == F.col(f"{side}_side.family")
+        )
     return pairs.withColumn("apart", corpus.difference("left_text", "right_text")).select(
         F.col("left_side.rings").alias("one"),
         F.col("right_side.rings").alias("other"),
@@ -231,7 +237,9 @@ def _shingles_apart(these: list[dict], those: list[dict], bridge: bytes) -> np.n
     return apart
 
 
-def _incidence(owners: np.ndarray, held: np.ndarray, count: int, shingles: np.ndarray) -> np.ndarray:
+def _incidence(
+    owners: np.ndarray, held: np.ndarray, count: int, shingles: np.ndarray
+) -> np.ndarray:
     """A matrix that tells which of ``count`` members holds which of the sorted ``shingles``."""
     place = np.searchsorted(shingles, held) % len(shingles)
     found = shingles[place] == held

@@ -46,7 +46,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
 
 
 def _linked(documents: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
-    """Every row's ``document``, ``size``, ``n_links`` and the ``first`` document of its component."""
+    """Every row's ``document``, ``size``, ``n_links`` and its component's ``first`` document."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     corpus = ShingledCorpus(in_small_batches(documents), width)

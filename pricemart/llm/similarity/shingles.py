@@ -44,7 +44,7 @@ class ShingledCorpus:
         return self.documents.select(document_key().alias("document"), "text")
 
     def profiles(self) -> DataFrame:
-        """Each row's ``document`` with its set's 128-bit ``key``, ``size`` and MinHash ``bands``."""
+        """Each ``document`` with its set's 128-bit ``key``, ``size`` and MinHash ``bands``."""
         width = self.width
 
         @F.arrow_udf("key binary, size long, bands array<long>")
@@ -59,7 +59,8 @@ class ShingledCorpus:
             by_row = pa.ListArray.from_arrays(BANDS * np.arange(len(texts) + 1), bands)
             return pa.StructArray.from_arrays([keys, sizes, by_row], ["key", "size", "bands"])
 
-        return self.texts().select("document", profile("text").alias("set")).select("document", "set.*")
+        profiled = self.texts().select("document", profile("text").alias("set"))
+        return profiled.select("document", "set.*")
 
     def texts_of(self, sets: DataFrame, keys: DataFrame) -> DataFrame:
         """Store ``key`` and ``text`` for those of the distinct ``sets`` that ``keys`` names."""
@@ -69,7 +70,7 @@ class ShingledCorpus:
         return materialize(once_each(likely, wanted, "document").select("key", "text"), "texts")
 
     def difference(self, text: str, other_text: str) -> Column:
-        """The packed ``shingles`` that only one of two texts has, and their Jaccard ``distance``."""
+        """The packed ``shingles`` in just one of two texts, and their Jaccard ``distance``."""
         width = self.width
 
         @F.arrow_udf("shingles binary, distance double")

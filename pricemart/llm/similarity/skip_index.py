@@ -48,7 +48,7 @@ class Bounds:
         return -(-(size + other_size) * above // (above + below))
 
     def witnesses(self, size):
-        """The matches asked of a pair whose smaller set has ``size``; a single one is often chance."""
+        """The matches asked of a pair whose smaller set has ``size``; one is often chance."""
         return np.minimum(3 + size // 128, self.smallest_partner(size))
 
     def prefix(self, size):

@@ -129,7 +129,9 @@ def common_prefixes(array: SuffixArray) -> DataFrame:
         "other_sequence": F.col("other.sequence"),
         "shift": F.col("first.at") - F.col("other.at"),
     }
-    chain = F.col("first.at") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("first.at"))
+    chain = F.col("first.at") - F.row_number().over(
+        Window.partitionBy(*diagonal).orderBy("first.at")
+    )
     chains = (
         neighbours.withColumns(diagonal)
         .withColumn("chain", chain)
@@ -145,14 +147,18 @@ def common_prefixes(array: SuffixArray) -> DataFrame:
     unknown = F.least(2 * known, "last.own.remaining", "last.other.remaining") - known
     for side in ("own", "other"):
         chains = chains.join(sequences.toDF(f"{side}_sequence", side), f"{side}_sequence")
-        chains = chains.withColumn(side, F.slice(side, F.col(f"last.{side}.index") + known, unknown))
+        chains = chains.withColumn(
+            side, F.slice(side, F.col(f"last.{side}.index") + known, unknown)
+        )
     equal = F.array_append(F.zip_with("own", "other", lambda one, two: one == two), False)
     end = F.col("last.own.at") + known + F.array_position(equal, False) - 1
     members = chains.select(end.alias("end"), "members").select("end", F.inline("members"))
     return members.select("rank", (F.col("end") - F.col("at")).alias("lcp"))
 
 
-def longest_earlier_repeats(array: SuffixArray, ranks_per_block: int = RANKS_PER_BLOCK) -> DataFrame:
+def longest_earlier_repeats(
+    array: SuffixArray, ranks_per_block: int = RANKS_PER_BLOCK
+) -> DataFrame:
     """For each position that starts a repeat of something earlier, the longest one's ``length``.
 
     The suffixes of an LCP interval all start with one repeat, so all but its earliest are copies.

@@ -8,7 +8,7 @@ from pricemart.llm.warc.source import read_warc, write_warc
 from pricemart.workspace import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 UNKNOWN_URI = "about:blank"
 URI_ESCAPES = {" ": "%20", "\t": "%09", "\r": "%0D", "\n": "%0A"}
 

@@ -95,7 +95,8 @@ class _Gzipped:
         while self._inflater or self._open_member():
             compressed = self._input or self._file.read(READ_BYTES)
             data = self._inflater.decompress(compressed, limit)
-            self._input, self._member_left = self._inflater.unconsumed_tail, self._member_left - len(data)
+            self._input = self._inflater.unconsumed_tail
+            self._member_left -= len(data)
             if self._inflater.eof:
                 self._input, self._inflater = self._inflater.unused_data, None
             elif not (data or compressed):
@@ -117,7 +118,7 @@ class _Gzipped:
 
 
 class Record:
-    """A record whose ``headers``, by lower-case name, are parsed and whose block is still unread."""
+    """A record whose ``headers``, by lower-case name, are parsed and whose block is unread."""
 
     def __init__(self, stream: _Plain | _Gzipped):
         self._stream = stream
@@ -128,7 +129,8 @@ class Record:
 
     def read_http_head(self) -> tuple[int | None, dict[str, str] | None]:
         """The status and headers of an HTTP message; nothing if the block isn't one."""
-        if not (self._unread and self.headers.get("content-type", "").startswith("application/http")):
+        is_http = self.headers.get("content-type", "").startswith("application/http")
+        if not (is_http and self._unread):
             return None, None
         _, status, *_ = *self._line().split(), b"", b""
         is_status = len(status) == 3 and status.isdigit()

@@ -22,7 +22,8 @@ from pricemart.sources.files import Folder
 RECORD_SCHEMA = (
     "file string, record_type string, record_id string, target_uri string, date string,"
     " refers_to string, payload_digest string, content_type string, content_length long,"
-    " headers map<string, string>, http_status int, http_headers map<string, string>, payload binary"
+    " headers map<string, string>, http_status int, http_headers map<string, string>,"
+    " payload binary"
 )
 # Any other column is the header of its name, with hyphens for underscores.
 HEADER_OF = {
@@ -69,7 +70,9 @@ def read_warc(
     return reader.load(_uri(spark, path)).where(where).where(F.spark_partition_id() >= 0)
 
 
-def write_warc(records: DataFrame, path: str, gzip_level: int = 3, file_bytes: int = FILE_BYTES) -> None:
+def write_warc(
+    records: DataFrame, path: str, gzip_level: int = 3, file_bytes: int = FILE_BYTES
+) -> None:
     """Add rows of ``headers`` (a map) and ``block`` to a folder, as files of about ``file_bytes``.
 
     Level 0 writes plain files. Headers with null values are left out, and a null block is empty.
@@ -78,8 +81,8 @@ def write_warc(records: DataFrame, path: str, gzip_level: int = 3, file_bytes: i
     spark = records.sparkSession
     _register(spark)
     rows = in_small_batches(records).select("headers", F.col("block").cast("binary"))
-    writer = rows.write.format(WarcSource.name()).options(gzip_level=gzip_level, file_bytes=file_bytes)
-    writer.mode("append").save(_uri(spark, path))
+    writer = rows.write.format(WarcSource.name()).mode("append")
+    writer.save(_uri(spark, path), gzip_level=gzip_level, file_bytes=file_bytes)
 
 
 def _uri(spark: SparkSession, path: str) -> str:
@@ -151,9 +154,9 @@ class WarcReader(datasource.DataSourceReader):
         files, _ = fs.FileSystem.from_uri(self.uri)
         names = self.schema.names
         from_headers = [
-            (field.name, HEADER_OF.get(field.name, field.name.replace("_", "-").lower()), field.type)
-            for field in self.schema
-            if field.name not in BLOCK_COLUMNS
+            (name, HEADER_OF.get(name, name.replace("_", "-").lower()), kind)
+            for name, kind in zip(names, self.schema.types)
+            if name not in BLOCK_COLUMNS
         ]
         with io.BufferedReader(files.open_input_file(path), BUFFER_BYTES) as file:
             for record in read_records(file):
@@ -186,7 +189,9 @@ def _header_test(condition: datasource.Filter) -> Callable[[dict], bool | None]
     if isinstance(condition, datasource.EqualNullSafe):
         return lambda row: row[name] == condition.value
     compare = COMPARISONS.get(type(condition))
-    return compare and (lambda row: None if row[name] is None else compare(row[name], condition.value))
+    return compare and (
+        lambda row: None if row[name] is None else compare(row[name], condition.value)
+    )
 
 
 @dataclass

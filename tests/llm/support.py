@@ -24,7 +24,9 @@ def kept_extras(result):
 def words(rng: Random, count: int, vocabulary: int = 5000) -> list[str]:
     """Words of letters only, some far more common than others."""
     numbers = (int(vocabulary ** rng.random()) for _ in range(count))
-    return [f"{number:03}".translate(str.maketrans("0123456789", "aeioulmnrs")) for number in numbers]
+    return [
+        f"{number:03}".translate(str.maketrans("0123456789", "aeioulmnrs")) for number in numbers
+    ]
 
 
 def prose(rng: Random, count: int) -> str:
@@ -36,4 +38,6 @@ def prose(rng: Random, count: int) -> str:
 def junk(rng: Random, count: int) -> str:
     """Shouting, menus, symbols or stammering."""
     own = words(rng, count)
-    return rng.choice(["!! ".join(own).upper(), " | ".join(own), "### ".join(own), f"{own[0]} " * count])
+    return rng.choice(
+        ["!! ".join(own).upper(), " | ".join(own), "### ".join(own), f"{own[0]} " * count]
+    )

@@ -7,7 +7,11 @@ from random import Random
 import pytest
 
 from pricemart.llm import decontamination
-from pricemart.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
+from pricemart.llm.decontamination import (
+    cut_contaminated_spans,
+    drop_contaminated,
+    find_contamination,
+)
 from pricemart.llm.words import ngram_hashes
 from tests.llm.support import documents, kept_extras, prose
 from tests.support import frame, rows_of

@@ -35,7 +35,9 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes(array):
     in_order = sorted(suffixes.values())
     ranks = rows_of(array.positions, "sequence", "at", "rank")
     assert ranks == Counter((*key, in_order.index(own)) for key, own in suffixes.items())
-    shared = {rank: len(commonprefix(in_order[rank - 1 : rank + 1])) for _, _, rank in ranks if rank}
+    shared = {
+        rank: len(commonprefix(in_order[rank - 1 : rank + 1])) for _, _, rank in ranks if rank
+    }
     assert dict(common_prefixes(array).collect()) == {r: n for r, n in shared.items() if n}
 
 

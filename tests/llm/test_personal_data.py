@@ -20,7 +20,9 @@ FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = [*"@.+- ()_\né٣0", "a", "b.c", "a@b.c", "1.2.3", "255", "256", "4111111111111111", "+1 555"]
+PIECES = [
+    *"@.+- ()_\né٣0", "a", "b.c", "a@b.c", "1.2.3", "255", "256", "4111111111111111", "+1 555"
+]
 
 
 def plain_seeds(text):
@@ -84,7 +86,9 @@ def test_patterns_learned_from_seeds_find_further_identifiers_in_turn(corpus):
 
 def test_redaction_replaces_overlapping_spans_once(corpus):
     texts = dict(redact_personal_data(corpus, min_confidence=1)["doc_id", "text"].collect())
-    assert (texts[200], texts[103], texts[104], texts[105]) == ("Reach me at [email]", "[email]", None, "")
+    assert (texts[200], texts[103], texts[104], texts[105]) == (
+        "Reach me at [email]", "[email]", None, ""
+    )
     assert texts[212] == "Reach me at desk-0000"
 
 

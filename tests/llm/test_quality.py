@@ -62,7 +62,9 @@ def test_held_out_texts_are_told_apart_and_odd_ones_get_scores(corpus, labels):
 
 @pytest.mark.parametrize("bound", [{"max_examples": 20}, {"max_entries": 2000}], ids=str)
 def test_training_sees_a_bounded_sample(corpus, labels, monkeypatch, bound):
-    monkeypatch.setattr(factorization, "fit", lambda _, given, size, *__: np.full(size, len(given), float))
+    monkeypatch.setattr(
+        factorization, "fit", lambda _, given, size, *__: np.full(size, len(given), float)
+    )
     assert 10 < train_quality_model(corpus, labels, **bound).parameters.max() <= 25
 
 

@@ -64,7 +64,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     copies = {200: clean[0], 201: f"{clean[1]} Aaa.", None: clean[2]}
     leaks = {300: f"{prose(rng, 100)} {item}", 301: f"{prose(rng, 50_000)} {item}"}
     texts = [*(clean | bad | copies | leaks).items(), (3, clean[3])]
-    rows = [(n, text, ["a", "b", None][(n or 0) % 3], text and len(text) or None) for n, text in texts]
+    rows = [
+        (n, text, ["a", "b", None][(n or 0) % 3], text and len(text) or None) for n, text in texts
+    ]
     write_side_tables(tmp_path, [(n, int(n in clean)) for n in clean | bad], [(1, item)])
 
     docs, kept = documents(spark, rows, SCHEMA), {}
