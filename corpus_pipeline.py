@@ -5,6 +5,8 @@ the last return the columns of ``docs``. Null and empty texts are scored like an
 nothing and hit no benchmark item. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricemart.llm.decontamination import drop_contaminated
@@ -56,3 +58,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the shards of a folder of tables as Parquet, in a new folder for each shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder of documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", "false").getOrCreate()
+    in_order = run(spark, args.input).sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
