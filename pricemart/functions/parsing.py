@@ -105,6 +105,7 @@ def _level_by_level(value: str, shape: DataType, depth: int = 0) -> str:
             f"'{field.name}', {_level_by_level(f'{inner}.{field.name}', field.dataType, depth + 1)}"
             for field in shape
         )
-        built = f"transform(array(from_json({value}, '{texts}')), {inner} -> named_struct({members}))"
+        parsed = f"array(from_json({value}, '{texts}'))"
+        built = f"transform({parsed}, {inner} -> named_struct({members}))"
         return rf"if({value} RLIKE r'^\{{[^ ]', {built}[0], NULL)"
     return rf"regexp_replace({value}, r'([\[{{]) ', '$1')"

@@ -111,7 +111,9 @@ def _with_nearest(rows: DataFrame, features: Sequence[str], runs: Runs) -> DataF
     # As one constant, the centres can change without Spark generating new code for each step.
     constant = F.from_json(F.lit(listed), "array<struct<_run int, _centres array<array<double>>>>")
     distances = ", ".join(
-        " + ".join(f"pow({name} - _centres[{row}][{axis}], 2)" for axis, name in enumerate(features))
+        " + ".join(
+            f"pow({name} - _centres[{row}][{axis}], 2)" for axis, name in enumerate(features)
+        )
         for row in range(min(map(len, runs.values())))
     )
     return rows.select("*", F.inline(constant)).selectExpr(

@@ -62,7 +62,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def in_run_blocks(rows: DataFrame, keys: Sequence[str], runs: DataFrame) -> DataFrame:
-    """Add ``block``, one of ``RUN_BLOCKS`` successive ranges of run ids with equal shares of ``runs``.
+    """Add ``block``, one of ``RUN_BLOCKS`` ranges of run ids with equal shares of ``runs``.
 
     One price can be reported by any number of runs. Walking through them a block at a time, and
     then through the blocks' results, keeps such a key out of a single task. The shuffle is spelt
@@ -70,11 +70,12 @@ def in_run_blocks(rows: DataFrame, keys: Sequence[str], runs: DataFrame) -> Data
     """
     # The cuts are fixed here, as a sketch that is evaluated again can give slightly other ones.
     shares = ", ".join(f"{block / RUN_BLOCKS}D" for block in range(RUN_BLOCKS))
-    found = runs.agg(F.expr(f"percentile_approx(run_id, array({shares}), {4 * RUN_BLOCKS})")).first()
-    cuts = F.from_json(F.lit(str(found[0] or [])), "array<bigint>")
-    block = F.aggregate(
-        F.lit([2**bit for bit in reversed(range(RUN_BLOCK_BITS))]),
-        F.lit(0),
-        lambda low, step: F.when(F.get(cuts, low + step) < F.col("run_id"), low + step).otherwise(low),
-    )
+    quantiles = F.expr(f"percentile_approx(run_id, array({shares}), {4 * RUN_BLOCKS})")
+    cuts = F.from_json(F.lit(str(runs.agg(quantiles).first()[0] or [])), "array<bigint>")
+
+    def bisect(low: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, low + step) < F.col("run_id"), low + step).otherwise(low)
+
+    steps = F.lit([2**bit for bit in reversed(range(RUN_BLOCK_BITS))])
+    block = F.aggregate(steps, F.lit(0), bisect)
     return rows.withColumn("block", block).repartition(*keys, "block")

@@ -36,7 +36,11 @@ def restate_days(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
 
 
 def _apply(
-    staged: DataFrame, warehouse: ParquetWarehouse, rows: DataFrame, keys: list[str], whole_runs: bool
+    staged: DataFrame,
+    warehouse: ParquetWarehouse,
+    rows: DataFrame,
+    keys: list[str],
+    whole_runs: bool,
 ) -> None:
     """Let those of the batch's reduced ``rows`` that beat what is stored replace their keys."""
     fact, unkeyed = warehouse.fact(RUN_LINEAGE), staged.where(~has_key()).distinct()

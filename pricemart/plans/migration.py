@@ -38,7 +38,7 @@ class AmbiguousDateKey(ValueError):
 def exported_star(
     tables: Mapping[str, DataFrame], load_column: str = "load_id", order_column: str = "row_no"
 ) -> Star:
-    """The five exported tables, which may have the legacy column names, as the migration needs them."""
+    """The five exported tables under the column names that the migration uses."""
     added = {
         "dim_date": {load_column: "run_id"},
         FACT_TABLE: {load_column: "run_id", order_column: "line_no"},
@@ -50,7 +50,9 @@ def exported_star(
                 "load, the export must tell each row's load and each fact row's place in it"
             )
     ours = {legacy: name for name, legacy in LEGACY_COLUMNS.items()}
-    return Star(*[tables[name].withColumnsRenamed(ours | added.get(name, {})) for name in Star._fields])
+    return Star(
+        *[tables[name].withColumnsRenamed(ours | added.get(name, {})) for name in Star._fields]
+    )
 
 
 def migrate_warehouse(legacy: Star, target: ParquetWarehouse) -> DataFrame:

@@ -169,7 +169,7 @@ class PartitionedTable(Table):
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], partitions: set[int] | None = None
     ) -> None:
-        """Store the rows in place of all with their keys, which must be in the same ``partitions``."""
+        """Store the rows in place of all with their keys, which must be in their ``partitions``."""
         self.rewrite(
             self.partitions_of(rows) if partitions is None else partitions,
             lambda stored: without_keys(stored, rows, keys).unionByName(self._conform(rows)),
@@ -229,7 +229,9 @@ class PartitionedTable(Table):
 
     def _unfinished(self) -> list[Folder]:
         attempts = self.folder.child(PENDING)
-        written = (pending for pending in map(attempts.child, attempts.names()) if pending.has(READY))
+        written = (
+            pending for pending in map(attempts.child, attempts.names()) if pending.has(READY)
+        )
         return [pending for pending in written if not pending.has(PUBLISHED)]
 
     def _note_emptied(self, pending: Folder, partitions: set[int]) -> None:
@@ -243,7 +245,8 @@ class PartitionedTable(Table):
         """Each step can be repeated: a partition that is in place is no longer in ``pending``."""
         attempt = pending.path.rpartition("/")[2]
         written, replaced = self._partitions_in(pending), self.folder.child(f"{REPLACED}/{attempt}")
-        if superseded := (written | self._partitions_in(pending.child(EMPTIED))) & self.partitions():
+        emptied = self._partitions_in(pending.child(EMPTIED))
+        if superseded := (written | emptied) & self.partitions():
             replaced.create()
         for partition in superseded:
             self.folder.move_entry(self._name_of(partition), replaced)

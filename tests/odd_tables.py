@@ -103,7 +103,7 @@ def _staged_prices(rng):
 
 
 def _legacy_export(tables):
-    """Each run as a legacy load. Every tenth load has lost its dates, and all others repeat them."""
+    """Each run as a legacy load. Every tenth has lost its dates, and the others repeat them."""
     lines = {(row["run_id"], row["line_no"]): row for row in tables["staged_prices"]}
     fact = [
         (

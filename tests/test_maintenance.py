@@ -16,7 +16,7 @@ from pricemart.plans.migration import AmbiguousDateKey, convert_star, exported_s
 from pricemart.plans.quarantine import Quarantine
 from pricemart.plans.screening import screen_price_lines, screen_runs
 from pricemart.queries.common import table
-from pricemart.schemas import FACT_TABLE, STAGED_PRICES, Extracts, Star
+from pricemart.schemas import STAGED_PRICES, Extracts, Star
 from pricemart.sources.tables import PartitionedTable, Partitioning
 from pricemart.sources.warehouse import LEGACY_COLUMNS, LEGACY_TABLES, ParquetWarehouse, read_star
 from tests.support import day, frame, line, rows_of, staged, values_of
@@ -99,13 +99,17 @@ def legacy_export(spark):
             frame(spark, "commodities", [(7, commodity_name, "Staples")]),
             frame(spark, "status_legend", [("Aman: a",), ("Waspada: w",), ("Intervensi: i",)]),
         )
-        star, added = build_legacy_star(extracts), {"load": F.lit(run_id), "row": F.col("avg_price")}
+        star = build_legacy_star(extracts)
+        added = {"load": F.lit(run_id), "row": F.col("avg_price")}
         dates = star.dim_date.withColumn("load", added["load"])
-        return star._replace(dim_date=dates, fact_daily_price=star.fact_daily_price.withColumns(added))
+        return star._replace(
+            dim_date=dates, fact_daily_price=star.fact_daily_price.withColumns(added)
+        )
 
     loads = zip(Star._fields, load(1, "Changed once"), load(2, "New"), load(3, "New"))
     return {
-        name: reduce(DataFrame.union, parts).withColumnsRenamed(LEGACY_COLUMNS) for name, *parts in loads
+        name: reduce(DataFrame.union, parts).withColumnsRenamed(LEGACY_COLUMNS)
+        for name, *parts in loads
     }
 
 

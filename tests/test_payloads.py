@@ -111,7 +111,9 @@ def test_no_value_depends_on_an_unrelated_part(spark):
     }
     plain = json.dumps(response(price="20.000"))
     bodies = [
-        "{" + part + plain[1:].replace('"20.000"', leaf) for part in UNRELATED_PARTS for leaf in leaves
+        "{" + part + plain[1:].replace('"20.000"', leaf)
+        for part in UNRELATED_PARTS
+        for leaf in leaves
     ]
     rows = flatten_prices(parse_payloads(stored(spark, *bodies))).where("row_no = 1")
     found = rows.orderBy("payload_id").select("avg_price", "ceiling_text").collect()

@@ -196,7 +196,9 @@ def spoil_rows(file):
 
 
 def many_orders(count):
-    orders = [order(f"o{n}", MIDNIGHT + n % 4 * 86_400, customer_id=n, price=count) for n in range(count)]
+    orders = [
+        order(f"o{n}", MIDNIGHT + n % 4 * 86_400, customer_id=n, price=count) for n in range(count)
+    ]
     return [record(100 * count + n, own) for n, own in enumerate(orders)]
 
 

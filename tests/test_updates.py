@@ -50,7 +50,8 @@ def test_merging_survives_cut_runs_and_replays(spark, history, warehouse, odd_ta
 
 @pytest.mark.parametrize("apply", [merge_prices, restate_days])
 def test_only_the_days_in_which_a_row_wins_are_rewritten(spark, location, apply):
-    warehouse, lines = ParquetWarehouse(spark, location), [line(5, n, price_date=day(n)) for n in (0, 1)]
+    warehouse = ParquetWarehouse(spark, location)
+    lines = [line(5, n, price_date=day(n)) for n in (0, 1)]
     apply(staged(spark, lines), warehouse)
     files = data_files(location)
     apply(staged(spark, lines), warehouse)
