@@ -1,13 +1,17 @@
 """Connected components, of a small graph inside a task and of a large one across tasks."""
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.workspace import materialize
 
+EDGES_PER_TASK = 2**20
+
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the smallest one that each can reach over the given edges."""
@@ -24,24 +28,24 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nd
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges (``left``, ``right``) a ``label`` that names its component.
 
-    Each step merges the nodes that agree on the first of their neighbours in a new random order,
-    which shrinks any graph by a constant share (Łącki, Mirrokni and Włodarczyk, 2018). A node's
-    neighbours are only ever aggregated, so a hub costs no more than its edges.
+    Each step puts the nodes in a new random order. Every batch of edges names the first node that
+    each of its nodes reaches within it, and nodes that agree on their first are merged. That
+    shrinks any graph by a constant share (Łącki, Mirrokni and Włodarczyk, 2018). A node's edges
+    are never gathered, so a hub costs no more than they do.
     """
-    merges = []
+    node_type = edges.schema["left"].dataType.simpleString()
+    merges, remaining = [], edges.count()
     for step in count():
-        ends = edges.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
-        priorities = [
-            F.struct(
-                (F.xxhash64(end, F.lit(step)) if step else F.lit(0)).alias("priority"),
-                F.col(end).alias("label"),
-            )
-            for end in ("left", "right")
-        ]
-        first = ends.groupBy("node").agg(F.min(F.least(*priorities))["label"].alias("label"))
+        lots = [F.xxhash64(end, F.lit(step)).alias(f"{end}_lot") for end in ("left", "right")]
+        reached = (
+            edges.select("left", "right", *lots)
+            .coalesce(remaining // EDGES_PER_TASK + 1)
+            .mapInArrow(_first_reached, f"node {node_type}, lot long, label {node_type}")
+        )
+        first = reached.groupBy("node").agg(F.min(F.struct("lot", "label"))["label"].alias("label"))
         merges.append(materialize(first, "merges"))
         edges = materialize(_contracted(edges, merges[-1]), "edges")
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             break
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -51,6 +55,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _first_reached(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pa.concat_arrays([batch["left"], batch["right"]]).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        lots = np.empty(len(nodes), np.int64)
+        lots[numbers] = np.concatenate([batch["left_lot"], batch["right_lot"]])
+        order = np.argsort(lots)
+        left, right = np.split(np.argsort(order)[numbers], 2)
+        firsts = order[smallest_reachable(left, right, len(nodes))]
+        yield pa.record_batch(
+            {"node": nodes.take(order), "lot": lots[firsts], "label": nodes.take(firsts)}
+        )
+
+
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return (
         edges.join(merged.toDF("left", "one"), "left")

@@ -36,9 +36,8 @@ def form_families(corpus: ShingledCorpus, sets: DataFrame) -> DataFrame:
     MinHash only suggests anchors. A set without a near one is its own anchor and loses no link.
     """
     suggested = materialize(_suggested_anchors(sets), "anchors")
-    texts = corpus.texts_of(
-        sets, suggested.select(F.explode(F.array("key", "family")).alias("key"))
-    )
+    both_ends = F.explode(F.array("key", "family")).alias("key")
+    texts = corpus.texts_of(sets, suggested.select(both_ends))
     near = (
         suggested.join(texts, "key")
         .join(texts.toDF("family", "anchor_text"), "family")
@@ -97,6 +96,7 @@ def derive_links(
     families = materialize(measured, "families")
     within = families.where("radius > 0").select("rings", "rings", F.lit(b""), F.lit(0.0))
     legs = F.col("one.radius"), F.col("distance"), F.col("other.radius")
+    farthest = sum(legs) if count_links else F.greatest(*legs)
     related = materialize(
         _compare_anchors(corpus, members, families, candidates)
         .union(within)
@@ -104,9 +104,7 @@ def derive_links(
         .withColumn("other", F.explode("other"))
         .where("distance > 0 OR one.ring < other.ring OR one.ring = other.ring AND one.sets > 1")
         .where(legs[1] - legs[0] - legs[2] <= reach + ROUNDING)
-        .withColumn(
-            "is_near", (sum(legs) if count_links else F.greatest(*legs)) < reach - ROUNDING
-        ),
+        .withColumn("is_near", farthest < reach - ROUNDING),
         "related",
     )
     wholesale = _link_whole_rings(ringed, related.where("is_near"))

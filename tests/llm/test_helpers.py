@@ -49,6 +49,7 @@ def test_components_follow_chains_and_hubs(spark):
     expected = {frozenset(nodes[:31]), frozenset(nodes[31:])}
     roots = smallest_reachable(*np.array(edges).T, 400)
     assert all(set(roots[list(group)]) == {min(group)} for group in expected)
-    labels = connected_components(support.frame(spark, "left bigint, right bigint", edges))
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        labels = connected_components(support.frame(spark, "left bigint, right bigint", edges))
     groups = labels.groupBy("label").agg(F.collect_list("node")).collect()
     assert {frozenset(members) for _, members in groups} == expected
