@@ -36,7 +36,7 @@ def prices_by_level(payloads: DataFrame) -> DataFrame:
 def trade_margins(prices: DataFrame, max_age_days: int = 7) -> DataFrame:
     """Each of the :func:`prices_by_level` that isn't retail, beside the latest retail price.
 
-    Levels are surveyed on different days, so that price may be ``max_age_days`` old. All levels of
+    Levels are reported on different days, so that price may be ``max_age_days`` old. All levels of
     a series are walked in one sort, which needs no join on a range of dates.
     """
     is_retail = F.col("price_level_id") == RETAIL_LEVEL

@@ -7,7 +7,7 @@ are read, and only those in which one of its rows wins are rewritten.
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions.dates import date_from_key
@@ -25,36 +25,31 @@ FACT_DAY = ["date_id", "commodity_id"]
 
 def merge_prices(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Insert new keys and replace rows from older runs. Keys that the batch lacks stay."""
-    _apply(staged, warehouse, _latest_rows(staged), FACT_KEY, whole_runs=False)
+    beaten = F.expr(
+        "stored.run_id > new.run_id OR stored.run_id = new.run_id AND stored.line_no <= new.line_no"
+    )
+    _apply(staged, warehouse, _latest_rows(staged), FACT_KEY, beaten)
 
 
 def restate_days(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Let each commodity day's newest run replace the whole day. Batches must hold whole runs."""
     is_newest = F.col("run_id") == F.max("run_id").over(Window.partitionBy(*FACT_DAY))
     days = _latest_rows(staged).withColumn("newest", is_newest).where("newest")
-    _apply(staged, warehouse, days, FACT_DAY, whole_runs=True)
+    _apply(staged, warehouse, days, FACT_DAY, F.expr("stored.run_id >= new.run_id"))
 
 
 def _apply(
-    staged: DataFrame,
-    warehouse: ParquetWarehouse,
-    rows: DataFrame,
-    keys: list[str],
-    whole_runs: bool,
+    staged: DataFrame, warehouse: ParquetWarehouse, rows: DataFrame, keys: list[str], beaten: Column
 ) -> None:
-    """Let those of the batch's reduced ``rows`` that beat what is stored replace their keys."""
+    """Let those of the batch's reduced ``rows`` that aren't ``beaten`` replace their keys."""
     fact, unkeyed = warehouse.fact(RUN_LINEAGE), staged.where(~has_key()).distinct()
 
     def update() -> None:
-        stored, won = _mentioned(fact, staged), Observation()
-        beaten = F.expr("stored.run_id >= new.run_id")
-        if not whole_runs:
-            beaten &= F.expr("stored.run_id > new.run_id OR stored.line_no <= new.line_no")
+        stored = _mentioned(fact, staged).alias("stored")
         same_key = [F.expr(f"stored.{key} = new.{key}") for key in keys]
-        unbeaten = rows.alias("new").join(stored.alias("stored"), [*same_key, beaten], "left_anti")
-        periods = F.collect_set(fact.partitioning.value).alias("periods")
-        winners = materialize(unbeaten.observe(won, periods), "winning-prices")
-        if changed := set(won.get.get("periods", ())):
+        unbeaten = rows.alias("new").join(stored, [*same_key, beaten], "left_anti")
+        winners = materialize(unbeaten, "winning-prices")
+        if changed := fact.partitions_of(winners):
             days = winners.select(date_from_key(F.col("date_id")).alias("price_date"))
             warehouse.add_members("dim_date", dim_date(days))
             fact.upsert(winners, keys, changed)

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -77,10 +77,9 @@ class Table:
         if not self.folder.exists():
             return self.append(rows)
         # Appending no rows would still leave a file behind, with every batch of a stream.
-        pending, written = self.folder.child(f"{PENDING}/{uuid.uuid4().hex}"), Observation()
-        missing = self._conform(without_keys(rows, self.read(), keys))
-        missing.observe(written, F.count("*").alias("rows")).write.parquet(pending.path)
-        if written.get.get("rows"):
+        pending = self.folder.child(f"{PENDING}/{uuid.uuid4().hex}")
+        self._conform(without_keys(rows, self.read(), keys)).write.parquet(pending.path)
+        if not self.spark.read.schema(self.schema).parquet(pending.path).isEmpty():
             for name in pending.names():
                 if name.endswith(".parquet"):
                     pending.move_entry(name, self.folder)
