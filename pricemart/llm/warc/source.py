@@ -91,6 +91,8 @@ def _uri(spark: SparkSession, path: str) -> str:
 
 def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks for Python sources in the thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 

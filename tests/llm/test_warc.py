@@ -4,6 +4,7 @@ import gzip
 import io
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha1
 from random import Random
 
@@ -103,6 +104,11 @@ def test_conditions_of_one_use_do_not_leak_into_another(spark, archive):
     assert records.where("record_type = 'a'").union(records).count() == 5
 
 
+def test_another_thread_can_read_archives(spark, archive):
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(read_warc, spark, archive).result().count() == 4
+
+
 def test_large_equal_payloads_are_stored_once(spark, location):
     large, small, long = "é" * 500, "x" * 999, "<p>long</p>" * 300_000
     cases = [
