@@ -1,6 +1,7 @@
 """Connected components, of a small graph inside a task and of a large one across tasks."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricemart.workspace import materialize
 
-EDGES_PER_TASK = 2**20
+EDGES_PER_TASK = 2**18
 
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -25,28 +26,33 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nd
     return roots
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every ``node`` of the edges (``left``, ``right``) a ``label`` that names its component.
 
-    Each step puts the nodes in a new random order. Every batch of edges names the first node that
-    each of its nodes reaches within it, and nodes that agree on their first are merged. That
-    shrinks any graph by a constant share (Łącki, Mirrokni and Włodarczyk, 2018). A node's edges
-    are never gathered, so a hub costs no more than they do.
+    Each step puts the nodes in a new random order. Every portion of about ``edges_per_task`` edges
+    names the first node that each of its nodes reaches within it, and nodes that agree on their
+    first are merged. That shrinks any graph by a constant share (Łącki, Mirrokni and Włodarczyk,
+    2018), until no two portions dispute a node. A node's edges are never gathered, so a hub costs
+    no more than they do.
     """
     node_type = edges.schema["left"].dataType.simpleString()
-    merges, remaining = [], edges.count()
+    merges, first_reached = [], partial(_first_reached, edges_per_task)
     for step in count():
         lots = [F.xxhash64(end, F.lit(step)).alias(f"{end}_lot") for end in ("left", "right")]
         reached = (
             edges.select("left", "right", *lots)
-            .coalesce(remaining // EDGES_PER_TASK + 1)
-            .mapInArrow(_first_reached, f"node {node_type}, lot long, label {node_type}")
+            .coalesce(edges.count() // edges_per_task + 1)
+            .mapInArrow(first_reached, f"node {node_type}, lot long, label {node_type}")
         )
-        first = reached.groupBy("node").agg(F.min(F.struct("lot", "label"))["label"].alias("label"))
-        merges.append(materialize(first, "merges"))
-        edges = materialize(_contracted(edges, merges[-1]), "edges")
-        if not (remaining := edges.count()):
+        first = reached.groupBy("node").agg(
+            F.min(F.struct("lot", "label"))["label"].alias("label"),
+            (F.min("label") != F.max("label")).alias("disputed"),
+        )
+        merged = materialize(first, "merges")
+        merges.append(merged.drop("disputed"))
+        if merged.where("disputed").isEmpty():
             break
+        edges = materialize(_contracted(edges, merges[-1]), "edges")
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = earlier.join(labels.toDF("label", "later"), "label", "left").select(
@@ -55,8 +61,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _first_reached(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
     for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _first_reached(portion: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _gathered(batches, portion):
         ends = pa.concat_arrays([batch["left"], batch["right"]]).dictionary_encode()
         nodes, numbers = ends.dictionary, ends.indices.to_numpy()
         lots = np.empty(len(nodes), np.int64)

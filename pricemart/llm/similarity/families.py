@@ -31,17 +31,21 @@ LINKS = pa.schema([("key", pa.binary()), ("root", pa.binary()), ("links", pa.int
 
 
 def form_families(corpus: ShingledCorpus, sets: DataFrame) -> DataFrame:
-    """Store the sets with ``family``, ``delta`` and their Jaccard ``distance`` from the anchor.
+    """Store the sets with ``family``, its ``anchor`` document, ``delta`` and ``distance``.
 
     MinHash only suggests anchors. A set without a near one is its own anchor and loses no link.
     """
     suggested = materialize(_suggested_anchors(sets), "anchors")
-    both_ends = F.explode(F.array("key", "family")).alias("key")
-    texts = corpus.texts_of(sets, suggested.select(both_ends))
+    both_ends = (
+        suggested.union(suggested.select("family", F.lit(None)))
+        .groupBy("key")
+        .agg(F.max("family").alias("family"))
+    )
+    texts = corpus.with_texts(sets.select("key", "document").join(both_ends, "key"))
+    anchors = texts.select("key", "document", "text").toDF("family", "anchor", "anchor_text")
     near = (
-        suggested.join(texts, "key")
-        .join(texts.toDF("family", "anchor_text"), "family")
-        .select("key", "family", corpus.difference("text", "anchor_text").alias("apart"))
+        texts.join(anchors, "family")
+        .select("key", "family", "anchor", corpus.difference("text", "anchor_text").alias("apart"))
         .where(F.col("apart.distance") <= FAMILY_RADIUS)
     )
     members = sets.join(near, "key", "left").select(
@@ -50,6 +54,7 @@ def form_families(corpus: ShingledCorpus, sets: DataFrame) -> DataFrame:
         "size",
         "copies",
         F.coalesce("family", "key").alias("family"),
+        F.coalesce("anchor", "document").alias("anchor"),
         F.coalesce("apart.shingles", F.lit(b"")).alias("delta"),
         F.coalesce("apart.distance", F.lit(0.0)).alias("distance"),
     )
@@ -83,22 +88,22 @@ def derive_links(
     """
     ringed, reach = members.withColumn("ring", _ring()), float(1 - bounds.threshold)
     weight = 1 + F.length("delta") / (SHINGLE_BYTES * SHINGLES_PER_MEMBER)
-    rings = ringed.groupBy("family", "ring").agg(
+    rings = ringed.groupBy("family", "anchor", "ring").agg(
         F.min("key").alias("head"),
         F.count("*").alias("sets"),
         F.sum("copies").alias("copies"),
         F.max("distance").alias("radius"),
         F.ceil(F.sum(weight) / MEMBERS_PER_BLOCK).alias("blocks"),
     )
-    measured = rings.groupBy("family").agg(
-        F.max("radius").alias("radius"), F.collect_list(F.struct(*rings.columns[1:])).alias("rings")
+    measured = rings.groupBy("family", "anchor").agg(
+        F.max("radius").alias("radius"), F.collect_list(F.struct(*rings.columns[2:])).alias("rings")
     )
     families = materialize(measured, "families")
     within = families.where("radius > 0").select("rings", "rings", F.lit(b""), F.lit(0.0))
     legs = F.col("one.radius"), F.col("distance"), F.col("other.radius")
     farthest = sum(legs) if count_links else F.greatest(*legs)
     related = materialize(
-        _compare_anchors(corpus, members, families, candidates)
+        _compare_anchors(corpus, families, candidates)
         .union(within)
         .withColumn("one", F.explode("one"))
         .withColumn("other", F.explode("other"))
@@ -107,8 +112,9 @@ def derive_links(
         .withColumn("is_near", farthest < reach - ROUNDING),
         "related",
     )
-    wholesale = _link_whole_rings(ringed, related.where("is_near"))
-    return wholesale.union(_link_by_deltas(ringed, related.where("NOT is_near"), bounds))
+    outcomes = materialize(_ring_outcomes(related), "outcomes")
+    wholesale = _link_whole_rings(ringed, outcomes, related.where("is_near"))
+    return wholesale.union(_link_by_deltas(ringed, outcomes, related.where("NOT is_near"), bounds))
 
 
 def _ring() -> Column:
@@ -117,21 +123,29 @@ def _ring() -> Column:
     return F.concat("family", F.char(number).cast("binary"))
 
 
-def _link_whole_rings(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Link every member of one ring to all of the other, with one row per member and per pair."""
-    both_ways = pairs.select("one", "other").union(
-        pairs.where("one.ring != other.ring").select("other", "one")
+def _ring_outcomes(pairs: DataFrame) -> DataFrame:
+    """Per ring: the documents of all near rings (``gain``), and whether a pair is ``undecided``."""
+    both_ways = pairs.select("one", "other", "is_near").union(
+        pairs.where("one.ring != other.ring").select("other", "one", "is_near")
     )
-    gains = both_ways.groupBy("one.ring", "one.head").agg(
-        F.sum("other.copies").alias("gain"), F.expr("any(one.ring = other.ring)").alias("with_own")
+    return both_ways.groupBy("one.ring", "one.head", "one.blocks").agg(
+        F.expr("sum(other.copies) FILTER (WHERE is_near)").alias("gain"),
+        F.expr("any(is_near AND one.ring = other.ring)").alias("with_own"),
+        F.expr("any(NOT is_near)").alias("undecided"),
     )
+
+
+def _link_whole_rings(members: DataFrame, outcomes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Link every member of one ring to all of the other, with one row per member and per pair."""
     links = F.expr("gain - if(with_own, copies, 0)").alias("links")
-    linked = members.join(materialize(gains, "gains"), "ring")
+    linked = members.join(outcomes.where("gain > 0"), "ring")
     by_member = linked.select("key", F.col("head").alias("root"), links)
     return by_member.union(pairs.select("one.head", "other.head", F.lit(0)))
 
 
-def _link_by_deltas(members: DataFrame, pairs: DataFrame, bounds: Bounds) -> DataFrame:
+def _link_by_deltas(
+    members: DataFrame, outcomes: DataFrame, pairs: DataFrame, bounds: Bounds
+) -> DataFrame:
     """Cut undecided rings into blocks, and compare two blocks at a time in a tile."""
     tiles = (
         pairs.withColumn("left_block", F.explode(F.sequence(F.lit(1), "one.blocks")))
@@ -139,10 +153,12 @@ def _link_by_deltas(members: DataFrame, pairs: DataFrame, bounds: Bounds) -> Dat
         .withColumns({"left": F.col("one.ring"), "right": F.col("other.ring")})
         .where("left != right OR left_block <= right_block")
     )
-    involved = pairs.select(F.inline(F.array("one", "other"))).select("ring", "blocks").distinct()
+    # The shuffle is spelt out, or the join's would do and leave a hot ring's blocks in one task.
     blocks = materialize(
-        members.join(materialize(involved, "involved"), "ring")
-        .groupBy("ring", (F.pmod(F.xxhash64("key"), "blocks") + 1).alias("block"))
+        members.join(outcomes.where("undecided"), "ring")
+        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks") + 1)
+        .repartition("ring", "block")
+        .groupBy("ring", "block")
         .agg(F.collect_list(F.struct("key", "size", "copies", "delta")).alias("members")),
         "blocks",
     )
@@ -161,25 +177,16 @@ def _link_by_deltas(members: DataFrame, pairs: DataFrame, bounds: Bounds) -> Dat
     )
 
 
-def _compare_anchors(
-    corpus: ShingledCorpus, sets: DataFrame, families: DataFrame, pairs: DataFrame
-) -> DataFrame:
+def _compare_anchors(corpus: ShingledCorpus, families: DataFrame, pairs: DataFrame) -> DataFrame:
     """For candidate families: their rings, and the ``bridge`` and ``distance`` between anchors."""
-    for side in ("left", "right"):
-        own = families.select(F.xxhash64("family").alias(side), F.struct("*").alias(f"{side}_side"))
-        pairs = pairs.join(own, side).drop(side)
-    pairs = materialize(pairs, "pairs")
-    anchors = F.explode(F.array("left_side.family", "right_side.family"))
-    texts = corpus.texts_of(sets, pairs.select(anchors.alias("key")))
-    for side in ("left", "right"):
-        pairs = pairs.join(
-            texts.toDF(side, f"{side}_text"), F.col(side) == F.col(f"{side}_side.family")
-        )
-    return pairs.withColumn("apart", corpus.difference("left_text", "right_text")).select(
-        F.col("left_side.rings").alias("one"),
-        F.col("right_side.rings").alias("other"),
-        F.col("apart.shingles").alias("bridge"),
-        "apart.distance",
+    named = pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct()
+    sides = families.select(F.xxhash64("family"), "anchor", "rings").toDF("id", "document", "rings")
+    anchors = corpus.with_texts(sides.join(named, "id", "left_semi")).select("id", "rings", "text")
+    return (
+        pairs.join(anchors.toDF("left", "one", "text"), "left")
+        .join(anchors.toDF("right", "other", "other_text"), "right")
+        .withColumn("apart", corpus.difference("text", "other_text"))
+        .select("one", "other", F.col("apart.shingles").alias("bridge"), "apart.distance")
     )
 
 

@@ -62,12 +62,11 @@ class ShingledCorpus:
         profiled = self.texts().select("document", profile("text").alias("set"))
         return profiled.select("document", "set.*")
 
-    def texts_of(self, sets: DataFrame, keys: DataFrame) -> DataFrame:
-        """Store ``key`` and ``text`` for those of the distinct ``sets`` that ``keys`` names."""
-        named = sets.join(keys.distinct(), "key", "left_semi").select("document", "key")
-        wanted = materialize(named, "wanted")
+    def with_texts(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, each of which names another ``document``, with that one's ``text``."""
+        wanted = materialize(rows, "wanted")
         likely = self.texts().where(may_be_among(F.col("document"), wanted.select("document")))
-        return materialize(once_each(likely, wanted, "document").select("key", "text"), "texts")
+        return materialize(once_each(likely, wanted, "document"), "texts")
 
     def difference(self, text: str, other_text: str) -> Column:
         """The packed ``shingles`` in just one of two texts, and their Jaccard ``distance``."""

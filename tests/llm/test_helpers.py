@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,6 +51,17 @@ def test_components_follow_chains_and_hubs(spark):
     roots = smallest_reachable(*np.array(edges).T, 400)
     assert all(set(roots[list(group)]) == {min(group)} for group in expected)
     with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        labels = connected_components(support.frame(spark, "left bigint, right bigint", edges))
+        labels = connected_components(support.frame(spark, "left bigint, right bigint", edges), 3)
     groups = labels.groupBy("label").agg(F.collect_list("node")).collect()
     assert {frozenset(members) for _, members in groups} == expected
+
+
+@pytest.mark.parametrize("edges_per_task", [40, 1000])
+def test_components_are_joined_across_portions(spark, edges_per_task):
+    # Two paths, of the even and of the odd numbers, whose edges are scattered over the partitions.
+    numbers = spark.range(120, numPartitions=4)
+    edges = numbers.selectExpr("id * 7 % 120 AS left", "left + 2 AS right")
+    labels = connected_components(edges, edges_per_task).collect()
+    assert sorted(row.node for row in labels) == list(range(122))
+    assert len({(row.node % 2, row.label) for row in labels}) == 2
+    assert len({row.label for row in labels}) == 2
