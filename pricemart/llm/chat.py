@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricemart.llm.frames import batches_of, in_small_batches, rows_in
+from pricemart.workspace import materialize
 
 ESCAPE = "\\"
 TRAINED_ROLE = "assistant"
@@ -122,9 +123,10 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, escaping only what conflicts.
 
     A conversation gives a row with its ``text``, the ``loss_spans`` of its assistant texts in code
-    points, and ``n_escaped``, the turns that needed escaping. A very long one gives a row for each
-    ``section`` of ``max_turns`` turn numbers, made by separate tasks, and further ones (``piece``)
-    if tied numbers overfill a section. Joined in that order, they are its whole text.
+    points, and ``n_escaped``, the turns that needed escaping. One of more than ``max_turns`` turns
+    isn't ``whole``: it gives a row for each ``section`` of so many turn numbers, made by separate
+    tasks, and further ones (``piece``) if tied numbers overfill a section. Joined in that order,
+    they are its text.
 
     Null texts and roles are empty ones, and rows with a null ``conv_id`` form one conversation.
     Null turn numbers come last, and ties are ordered by role and text. A repeated row is a
@@ -143,24 +145,33 @@ def format_conversations(
 
     rows = in_small_batches(turns).select(
         F.col("conv_id").cast("long"),
-        F.expr(f"cast(turn AS long) div {max_turns}").alias("section"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    order = map(F.asc_nulls_last, rows.columns)
-    in_order = rows.repartition("conv_id", "section").sortWithinPartitions(*order)
-    return in_order.mapInArrow(
-        lambda batches: batches_of(render(batches), FORMATTED), from_arrow_schema(FORMATTED)
-    )
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = materialize(lengths.where(F.col("count") > max_turns), "long-conversations")
+
+    def formatted(whole: bool) -> DataFrame:
+        own = rows.join(long, F.expr("conv_id <=> long_id"), "left_anti" if whole else "left_semi")
+        section = F.expr("0L" if whole else f"cast(turn AS long) div {max_turns}")
+        own = own.select("conv_id", section.alias("section"), "turn", "role", "text")
+        order = map(F.asc_nulls_last, own.columns)
+        in_order = own.repartition("conv_id", "section").sortWithinPartitions(*order)
+        return in_order.mapInArrow(
+            lambda batches: batches_of(render(batches), FORMATTED), from_arrow_schema(FORMATTED)
+        ).withColumn("whole", F.lit(whole))
+
+    return formatted(whole=True).union(formatted(whole=False))
 
 
 def audit_formatted(formatted: DataFrame, grammar: ChatGrammar | None = None) -> DataFrame:
     """Parse the result of :func:`format_conversations` into digests to compare with its source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss spans. SHA-256 can't be computed in
-    parts, so a conversation's rows stream through one task, in constant memory.
+    and ``loss_sha256`` cover the unescaped text under the loss spans. A whole conversation is read
+    where it lies. SHA-256 can't be computed in parts, so the rows of a longer one stream through
+    one task, in constant memory.
     """
     grammar = grammar or ChatGrammar()
 
@@ -178,8 +189,11 @@ def audit_formatted(formatted: DataFrame, grammar: ChatGrammar | None = None) ->
                 chars += len(text)
             yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars
 
+    def audited(in_order: DataFrame) -> DataFrame:
+        return in_order.mapInArrow(
+            lambda batches: batches_of(digest(batches), SUMMARY), from_arrow_schema(SUMMARY)
+        )
+
     order = map(F.asc_nulls_last, ["conv_id", "section", "piece"])
-    in_order = formatted.repartition("conv_id").sortWithinPartitions(*order)
-    return in_order.mapInArrow(
-        lambda batches: batches_of(digest(batches), SUMMARY), from_arrow_schema(SUMMARY)
-    )
+    gathered = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions(*order)
+    return audited(formatted.where("whole")).union(audited(gathered))

@@ -63,5 +63,17 @@ def test_digests_of_the_formatted_text_match_the_source(spark):
         assert found[conv_id] == (len(turns), digests[0], len(trained), digests[1], size)
 
 
+def test_a_short_conversation_is_one_row_whatever_its_turn_numbers(spark):
+    rows = [(1, turn, "user", str(turn)) for turn in (-5, 0, 10**12, None)]
+    (formatted,) = format_conversations(documents(spark, rows[::-1], TURNS), max_turns=4).collect()
+    assert formatted.whole and formatted.text == ChatGrammar().render([row[2:] for row in rows])[0]
+
+
+def test_the_audit_renders_once_and_gathers_only_long_conversations(spark, capsys):
+    audit_formatted(format_conversations(documents(spark, [(1, 0, "user", "a")], TURNS))).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("MapInArrow"), plan.count("REPARTITION_BY_COL")) == (4, 3)
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert audit_formatted(format_conversations(documents(spark, [], TURNS))).collect() == []
