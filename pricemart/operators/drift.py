@@ -25,7 +25,7 @@ FIELD_COUNTS = pa.list_(
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """One row per path and value type found in the bodies, with how often and when it was seen.
 
-    Neither keys nor depth are known in advance, which no built-in function can walk, so tasks
+    Neither keys nor depth are known in advance. Built-in functions need a job per level, so tasks
     count the fields of each body in Python and Spark adds up the counts. A body that is nested
     too deeply to parse, many thousands of levels, fails the job with its ``payload_id``.
     """
