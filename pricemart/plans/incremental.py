@@ -10,7 +10,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.functions.dates import date_from_key
 from pricemart.operators.current import has_key, run_precedence
 from pricemart.operators.ordering import keep_greatest
 from pricemart.operators.star import FACT_KEY, dim_date, fact_daily_price
@@ -18,7 +17,7 @@ from pricemart.plans.quarantine import Quarantine
 from pricemart.schemas import RUN_LINEAGE
 from pricemart.sources.tables import PartitionedTable
 from pricemart.sources.warehouse import ParquetWarehouse
-from pricemart.workspace import materialize, run_together
+from pricemart.workspace import cached, materialize, run_together
 
 FACT_DAY = ["date_id", "commodity_id"]
 
@@ -43,25 +42,25 @@ def _apply(
 ) -> None:
     """Let those of the batch's reduced ``rows`` that aren't ``beaten`` replace their keys."""
     fact, unkeyed = warehouse.fact(RUN_LINEAGE), staged.where(~has_key()).distinct()
+    quarantine = Quarantine(warehouse.spark, warehouse.location)
+    fact.recover()
 
-    def update() -> None:
-        stored = _mentioned(fact, staged).alias("stored")
+    def find_winners(days: DataFrame) -> tuple[DataFrame, set[int]]:
+        stored = fact.read(fact.partitions() and fact.partitions_of(days)).alias("stored")
         same_key = [F.expr(f"stored.{key} = new.{key}") for key in keys]
         unbeaten = rows.alias("new").join(stored, [*same_key, beaten], "left_anti")
         winners = materialize(unbeaten, "winning-prices")
-        if changed := fact.partitions_of(winners):
-            days = winners.select(date_from_key(F.col("date_id")).alias("price_date"))
-            warehouse.add_members("dim_date", dim_date(days))
-            fact.upsert(winners, keys, changed)
-
-    quarantine = Quarantine(warehouse.spark, warehouse.location)
-    run_together(warehouse.spark, update, lambda: quarantine.add("unkeyed_prices", unkeyed))
-
-
-def _mentioned(fact: PartitionedTable, staged: DataFrame) -> DataFrame:
-    """The stored rows of the periods that a batch mentions."""
-    fact.recover()
-    return fact.read(fact.partitions() and fact.partitions_of(fact_daily_price(staged)))
+        return winners, fact.partitions_of(winners)
+
+    # One row per calendar day. The fact comes last, so it never names a date that isn't stored.
+    with cached(dim_date(staged.where(has_key())).coalesce(1)) as days:
+        (winners, changed), *_ = run_together(
+            warehouse.spark,
+            lambda: find_winners(days),
+            lambda: warehouse.add_members("dim_date", days),
+            lambda: quarantine.add("unkeyed_prices", unkeyed),
+        )
+    fact.upsert(winners, keys, changed)
 
 
 def _latest_rows(staged: DataFrame) -> DataFrame:

@@ -61,6 +61,20 @@ def test_only_the_days_in_which_a_row_wins_are_rewritten(spark, location, apply)
     assert rows_of(warehouse.fact(RUN_LINEAGE).read(), "run_id") == {(5,): 1, (6,): 1}
 
 
+def test_the_fact_waits_for_its_dates(spark, warehouse, monkeypatch):
+    def killed(*_):
+        raise Killed
+
+    batch = staged(spark, [line(1), line(2, price_date=day(1), area_id=None)])
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(ParquetWarehouse, "add_members", killed)
+        merge_prices(batch, warehouse)
+    assert warehouse.read(FACT_TABLE).isEmpty()
+    merge_prices(batch, warehouse)
+    for name in ("dim_date", FACT_TABLE):
+        assert rows_of(warehouse.read(name), "date_id") == {(20240101,): 1}
+
+
 def test_an_older_run_restates_nothing(history, warehouse, odd_tables):
     older, newer = split_by_run(history, 2)
     for batch in [newer, older, older]:
