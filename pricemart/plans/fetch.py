@@ -1,6 +1,7 @@
 """Fetch the feed and keep every response, so that later jobs never have to call it again."""
 
 import math
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pricemart.workspace import materialize
 REQUEST = list(PARAMETERS)
 # Commodities are hashed to this many lots, and a wave takes a range of them.
 LOTS = 2**30
+WAVE_GROWTH = 4
 
 
 def fetch_prices(
@@ -25,12 +27,14 @@ def fetch_prices(
     max_concurrency: int = 8,
     requests_per_commit: int = 20_000,
     repeat: bool = False,
+    seconds_per_commit: float = 20,
 ) -> DataFrame:
     """Send each request once and add its answer to ``price_payloads``; returns that table.
 
-    Answers are committed in waves of whole commodities and about ``requests_per_commit``. Stored
-    requests are skipped, so a restart carries on after the last wave. ``repeat`` sends stored
-    requests again, as a backfill must.
+    Answers are committed in waves of whole commodities and about ``requests_per_commit``. Each
+    commit has a fixed cost, so a fast feed's waves grow until they take ``seconds_per_commit``;
+    0 keeps their size. Stored requests are skipped, so a restart carries on after the last wave.
+    ``repeat`` sends stored requests again, as a backfill must.
     """
     store = _responses(requests.sparkSession, input_folder, "price_payloads")
     wanted = requests.select(REQUEST).distinct()
@@ -38,12 +42,16 @@ def fetch_prices(
     # Sorted by lot, each wave skips the pages of the others instead of scanning them.
     lot = F.pmod(F.xxhash64("commodity_id"), F.lit(LOTS))
     pending = materialize(unsent.withColumn("lot", lot).sortWithinPartitions("lot"), "requests")
-    waves = math.ceil(pending.count() / requests_per_commit)
-    for wave in range(waves):
-        in_wave = F.col("lot").between(LOTS * wave // waves, LOTS * (wave + 1) // waves - 1)
+    shares = math.ceil(pending.count() / requests_per_commit)
+    done, pace = 0, 1
+    while done < shares:
+        began, until = monotonic(), min(done + pace, shares)
+        in_wave = F.col("lot").between(LOTS * done // shares, LOTS * until // shares - 1)
         due = pending.where(in_wave).select(*REQUEST, F.lit("prices").alias("endpoint"))
         answers = send_requests(due, connection, max_concurrency)
         store.append(answers.withColumnRenamed("response_id", "payload_id"))
+        growth = min(seconds_per_commit / (monotonic() - began), WAVE_GROWTH)
+        done, pace = until, max(int(pace * growth), 1)
     return store.read()
 
 

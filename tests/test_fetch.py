@@ -4,6 +4,7 @@ import io
 import json
 import uuid
 from collections import Counter
+from itertools import count
 from pathlib import Path
 from urllib.error import HTTPError
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark import TaskContext
 
 from pricemart.operators.requests import backfill_requests, price_requests
+from pricemart.plans import fetch
 from pricemart.plans.fetch import fetch_listings, fetch_prices
 from pricemart.queries.common import table
 from pricemart.sources.feed import HttpConnection
@@ -68,6 +70,17 @@ def test_a_restart_repeats_no_stored_request(spark, connection, calls, location)
     assert len(logged(calls)) == stored.count() == len(rows_of(stored, "payload_id")) == 6
 
 
+@pytest.mark.parametrize("seconds_per_wave, waves", [(1, 3), (60, 8)])
+def test_only_a_fast_feed_gets_larger_waves(
+    spark, connection, calls, location, monkeypatch, seconds_per_wave, waves
+):
+    monkeypatch.setattr(fetch, "monotonic", count(step=seconds_per_wave).__next__, raising=False)
+    requests = requests_for(spark, range(10, 90), 1)
+    stored = fetch_prices(requests, connection, location, max_concurrency=1, requests_per_commit=10)
+    assert len({call["task"] for call in logged(calls)}) == waves
+    assert len(logged(calls)) == stored.count() == len(rows_of(stored, "commodity_id")) == 80
+
+
 def test_no_more_tasks_call_the_feed_than_allowed(spark, connection, calls, location):
     fetch_prices(requests_for(spark, range(10, 30), 5), connection, location, max_concurrency=2)
     assert len({call["task"] for call in logged(calls)}) == 2
