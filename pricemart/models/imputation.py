@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricemart.models.features import SPIKE
 from pricemart.operators.current import COMMODITY_DAY, PRICE_KEY, SERIES, series_window
+from pricemart.spreading import spread
 from pricemart.workspace import materialize
 
 
@@ -44,13 +45,14 @@ def backtest_imputation(prices: DataFrame, one_in: int = 10) -> DataFrame:
 
 
 def _polish(prices: DataFrame) -> DataFrame:
-    # The first window shuffles by commodity, and that partitioning serves all the others.
+    # One shuffle by commodity serves all the windows.
     calendar = Window.partitionBy("commodity_id").orderBy("price_date")
     day, province = Window.partitionBy(*reversed(COMMODITY_DAY)), Window.partitionBy(*SERIES)
     log_price, usual = F.ln("avg_price"), F.col("usual_offset")
     offset = log_price - F.col("level")
     return (
-        prices.withColumn("day_no", F.dense_rank().over(calendar))
+        spread(prices, ["commodity_id"])
+        .withColumn("day_no", F.dense_rank().over(calendar))
         .withColumn("last_day_no", F.max("day_no").over(Window.partitionBy("commodity_id")))
         .withColumn("day_median", F.median("avg_price").over(day))
         .withColumn("usual_offset", F.median(log_price - F.ln("day_median")).over(province))
@@ -65,7 +67,7 @@ def _missing_days(polished: DataFrame) -> DataFrame:
     series, day_no, offset = series_window(), F.col("day_no"), F.col("offset")
     next_day_no = F.lead(day_no).over(series)
     slope = (F.lead(offset).over(series) - offset) / (next_day_no - day_no)
-    stretches = polished.withColumns(
+    stretches = spread(polished, SERIES).withColumns(
         {
             "first": F.when(F.lag(day_no).over(series).isNull(), 1).otherwise(day_no),
             "last": F.coalesce(next_day_no - 1, "last_day_no"),

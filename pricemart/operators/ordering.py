@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricemart.spreading import spread_for_grouping
 from pricemart.workspace import materialize
 
 RUN_BLOCK_BITS = 10
@@ -15,11 +16,11 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFra
     """The row of each key with the greatest ``rank``; rows of equal rank must be copies.
 
     With a numeric rank and no text outside the key this is a hash aggregation, about twice as
-    fast as :func:`keep_first`. Every task reduces its own rows first, so hot keys do no harm.
+    fast as :func:`keep_first`. A hot key is reduced in many tasks first, so it does no harm.
     """
     values = [name for name in rows.columns if name not in keys]
     winners = [F.expr(f"max_by({name}, _rank) AS {name}") for name in values]
-    return rows.withColumn("_rank", rank).groupBy(*keys).agg(*winners)
+    return spread_for_grouping(rows, keys).withColumn("_rank", rank).groupBy(*keys).agg(*winners)
 
 
 def keep_first(
