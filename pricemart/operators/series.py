@@ -15,6 +15,7 @@ from pricemart.operators.current import (
     with_positive_price,
 )
 from pricemart.operators.star import dim_commodity
+from pricemart.spreading import spread
 
 # A price that more than doubles or halves overnight is taken for an entry error.
 MAX_DAILY_FACTOR = 2
@@ -99,7 +100,7 @@ def smooth_prices(current: DataFrame, weight: float = 0.3) -> DataFrame:
     carried = F.last(lap_end, True).over(series.rowsBetween(Window.unboundedPreceding, -1))
     smoothed = F.col("within_lap") + F.coalesce(carried * F.pow(decay, position + 1), F.lit(0.0))
     return (
-        with_positive_price(current)
+        spread(with_positive_price(current), SERIES)
         .withColumn("row_index", F.row_number().over(series) - 1)
         .withColumn("lap", row_index - position)
         .withColumn("within_lap", within_lap * F.pow(decay, position))

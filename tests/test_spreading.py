@@ -81,3 +81,7 @@ def test_a_hot_key_stays_in_several_tasks_until_it_is_reduced(spark, shrink_task
 def test_imputation_deals_out_prices_commodities_and_series(dealt_by):
     dealt = dealt_by("impute_missing_prices")
     assert dealt == [set(PRICE_KEY), {"commodity_id"}, {"area_id", "commodity_id"}]
+
+
+def test_smoothing_deals_out_prices_and_series(dealt_by):
+    assert dealt_by("smooth_prices") == [set(PRICE_KEY), {"area_id", "commodity_id"}]
