@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from pricemart import spreading
 from pricemart.cli import available_queries
 from pricemart.operators.current import PRICE_KEY, current_prices
+from pricemart.operators.star import FACT_KEY
+from pricemart.plans.incremental import merge_prices, split_by_run
+from pricemart.queries.common import new_warehouse, table
+from pricemart.schemas import RUN_LINEAGE
+from pricemart.sources.tables import PartitionedTable, Partitioning
 from pricemart.workspace import materialize
-from tests.support import line, rows_of, staged
+from tests.support import frame, line, rows_of, staged
 
 TASKS = 7
 
@@ -85,3 +90,24 @@ def test_imputation_deals_out_prices_commodities_and_series(dealt_by):
 
 def test_smoothing_deals_out_prices_and_series(dealt_by):
     assert dealt_by("smooth_prices") == [set(PRICE_KEY), {"area_id", "commodity_id"}]
+
+
+def test_a_merge_deals_out_new_and_stored_prices(dealt_by):
+    def merged(spark, folder):
+        warehouse = new_warehouse(spark)
+        for batch in split_by_run(table(spark, folder, "staged_prices"), 2):
+            merge_prices(batch, warehouse)
+        return warehouse.fact(RUN_LINEAGE).read()
+
+    dealt = dealt_by(merged)
+    assert set(FACT_KEY) in dealt and {"_key"} in dealt
+
+
+def test_a_large_upsert_replaces_null_keys_too(spark, location, shrink_tasks):
+    schema = "shop bigint, item bigint, stock int"
+    stock = PartitionedTable(spark, location, schema, Partitioning.by_hash("shop", 2))
+    stock.append(frame(spark, schema, [(1, None, 1), (1, 0, 2), (None, None, 3), (1, 5, 4)]))
+    new = [(1, None, 5), (None, None, 6), (1, 6, 7)]
+    dealt = shrink_tasks()
+    stock.upsert(frame(spark, "shop int, item int, stock int", new), ["shop", "item"])
+    assert dealt and rows_of(stock.read()) == dict.fromkeys([(1, 0, 2), (1, 5, 4), *new], 1)
