@@ -111,3 +111,7 @@ def test_a_large_upsert_replaces_null_keys_too(spark, location, shrink_tasks):
     dealt = shrink_tasks()
     stock.upsert(frame(spark, "shop int, item int, stock int", new), ["shop", "item"])
     assert dealt and rows_of(stock.read()) == dict.fromkeys([(1, 0, 2), (1, 5, 4), *new], 1)
+
+
+def test_the_monthly_summary_deals_out_every_batch(dealt_by):
+    assert dealt_by("refresh_monthly_summary").count(set(FACT_KEY)) >= 3
