@@ -17,6 +17,7 @@ from pricemart.plans.quarantine import Quarantine
 from pricemart.schemas import RUN_LINEAGE
 from pricemart.sources.tables import PartitionedTable
 from pricemart.sources.warehouse import ParquetWarehouse
+from pricemart.spreading import spread
 from pricemart.workspace import cached, materialize, run_together
 
 FACT_DAY = ["date_id", "commodity_id"]
@@ -33,7 +34,7 @@ def merge_prices(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
 def restate_days(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Let each commodity day's newest run replace the whole day. Batches must hold whole runs."""
     is_newest = F.col("run_id") == F.max("run_id").over(Window.partitionBy(*FACT_DAY))
-    days = _latest_rows(staged).withColumn("newest", is_newest).where("newest")
+    days = spread(_latest_rows(staged), FACT_DAY).withColumn("newest", is_newest).where("newest")
     _apply(staged, warehouse, days, FACT_DAY, F.expr("stored.run_id >= new.run_id"))
 
 

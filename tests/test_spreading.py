@@ -115,3 +115,8 @@ def test_a_large_upsert_replaces_null_keys_too(spark, location, shrink_tasks):
 
 def test_the_monthly_summary_deals_out_every_batch(dealt_by):
     assert dealt_by("refresh_monthly_summary").count(set(FACT_KEY)) >= 3
+
+
+def test_restating_deals_out_prices_and_days(dealt_by):
+    dealt = dealt_by("restate_price_days")
+    assert set(FACT_KEY) in dealt and {"date_id", "commodity_id"} in dealt
