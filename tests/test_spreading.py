@@ -7,7 +7,7 @@ from pricemart import spreading
 from pricemart.cli import available_queries
 from pricemart.operators.current import PRICE_KEY, current_prices
 from pricemart.operators.star import FACT_KEY
-from pricemart.plans.incremental import merge_prices, split_by_run
+from pricemart.plans.incremental import _latest_rows, merge_prices, split_by_run
 from pricemart.queries.common import new_warehouse, table
 from pricemart.schemas import RUN_LINEAGE
 from pricemart.sources.tables import PartitionedTable, Partitioning
@@ -120,3 +120,10 @@ def test_the_monthly_summary_deals_out_every_batch(dealt_by):
 def test_restating_deals_out_prices_and_days(dealt_by):
     dealt = dealt_by("restate_price_days")
     assert set(FACT_KEY) in dealt and {"date_id", "commodity_id"} in dealt
+
+
+def test_a_large_batch_is_shuffled_once_and_without_ranks(spark, odd_tables, shrink_tasks, capsys):
+    shrink_tasks()
+    _latest_rows(table(spark, odd_tables, "staged_prices")).explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "_rank" not in before_shuffle and "Aggregate" not in before_shuffle
