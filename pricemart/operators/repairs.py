@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricemart.functions.areas import NATION_ID, ZONE_IDS, zone_area_id
+from pricemart.spreading import spread_for_grouping
 from pricemart.workspace import materialize
 
 
@@ -32,4 +33,5 @@ def repair_zone_ids(rows: DataFrame) -> DataFrame:
         "area_id": F.when(is_zone, zone_area_id(zone_no)).otherwise(F.col("area_id")),
         "repaired": is_zone,
     }
-    return rows.distinct().join(misfiled, "run_id", "left").withColumns(repair).drop("nation_line")
+    lines = spread_for_grouping(rows, ["run_id"]).distinct()
+    return lines.join(misfiled, "run_id", "left").withColumns(repair).drop("nation_line")

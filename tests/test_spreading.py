@@ -127,3 +127,7 @@ def test_a_large_batch_is_shuffled_once_and_without_ranks(spark, odd_tables, shr
     _latest_rows(table(spark, odd_tables, "staged_prices")).explain()
     _, before_shuffle = capsys.readouterr().out.split("Exchange")
     assert "_rank" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_the_zone_repair_deals_out_runs(dealt_by):
+    assert dealt_by("repair_zone_ids") == [{"run_id"}]
