@@ -17,6 +17,7 @@ from pricemart.functions.status import (
 )
 from pricemart.operators.current import PRICE_KEY, STAGED_LINE, has_key, with_ceiling_and_status
 from pricemart.operators.star import listed_areas
+from pricemart.spreading import spread_for_grouping
 
 # Half a unit more than the last decimal, as the feed may round halves the other way.
 DISPARITY_TOLERANCE = 0.015
@@ -51,7 +52,8 @@ def check_ratings(staged: DataFrame, threshold_pct: float = ALERT_THRESHOLD_PCT)
 
 
 def _distinct_lines(staged: DataFrame) -> DataFrame:
-    return with_ceiling_and_status(staged).dropDuplicates(STAGED_LINE)
+    lines = spread_for_grouping(with_ceiling_and_status(staged), STAGED_LINE)
+    return lines.dropDuplicates(STAGED_LINE)
 
 
 def key_problems(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -131,3 +131,7 @@ def test_a_large_batch_is_shuffled_once_and_without_ranks(spark, odd_tables, shr
 
 def test_the_zone_repair_deals_out_runs(dealt_by):
     assert dealt_by("repair_zone_ids") == [{"run_id"}]
+
+
+def test_rating_deals_out_lines(dealt_by):
+    assert dealt_by("classify_price") == [{"run_id", "line_no"}]
