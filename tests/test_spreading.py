@@ -135,3 +135,7 @@ def test_the_zone_repair_deals_out_runs(dealt_by):
 
 def test_rating_deals_out_lines(dealt_by):
     assert dealt_by("classify_price") == [{"run_id", "line_no"}]
+
+
+def test_the_disparity_check_deals_out_lines(dealt_by):
+    assert dealt_by("price_disparity") == [{"run_id", "line_no"}]
