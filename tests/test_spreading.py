@@ -139,3 +139,7 @@ def test_rating_deals_out_lines(dealt_by):
 
 def test_the_disparity_check_deals_out_lines(dealt_by):
     assert dealt_by("price_disparity") == [{"run_id", "line_no"}]
+
+
+def test_a_batch_of_quotes_and_ceilings_is_dealt_out(dealt_by):
+    assert {*PRICE_KEY, "quote_id"} in dealt_by("stream_quote_breaches")
