@@ -123,7 +123,8 @@ def _stack(frames: dict[str, DataFrame], label: str) -> DataFrame:
 
 def count_copies(staged: DataFrame) -> DataFrame:
     """The distinct staged lines, each with its number of ``copies``."""
-    return staged.groupBy(staged.columns).agg(F.count("*").alias("copies"))
+    runs = spread_for_grouping(staged, ["run_id"])
+    return runs.groupBy(staged.columns).agg(F.count("*").alias("copies"))
 
 
 def profile_runs(lines: DataFrame, max_unusable_share: float = MAX_UNUSABLE_SHARE) -> DataFrame:

@@ -143,3 +143,7 @@ def test_the_disparity_check_deals_out_lines(dealt_by):
 
 def test_a_batch_of_quotes_and_ceilings_is_dealt_out(dealt_by):
     assert {*PRICE_KEY, "quote_id"} in dealt_by("stream_quote_breaches")
+
+
+def test_the_quality_gate_deals_out_runs(dealt_by):
+    assert dealt_by("run_quality_gate") == [{"run_id"}]
