@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricemart.spreading import spread_for_grouping
+from pricemart.spreading import spread_for_grouping, task_count
 from pricemart.workspace import materialize
 
 RUN_BLOCK_BITS = 10
@@ -79,4 +79,7 @@ def in_run_blocks(rows: DataFrame, keys: Sequence[str], runs: DataFrame) -> Data
 
     steps = F.lit([2**bit for bit in reversed(range(RUN_BLOCK_BITS))])
     block = F.aggregate(steps, F.lit(0), bisect)
-    return rows.withColumn("block", block).repartition(*keys, "block")
+    blocked = rows.withColumn("block", block)
+    if tasks := task_count(rows):
+        return blocked.repartition(tasks, *keys, "block")
+    return blocked.repartition(*keys, "block")

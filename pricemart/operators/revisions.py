@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricemart.functions.status import SAFE, UNKNOWN, status_from_color, status_label
 from pricemart.operators.current import PRICE_KEY, SERIES, has_key
 from pricemart.operators.ordering import in_run_blocks, keep_greatest
+from pricemart.spreading import spread
 from pricemart.workspace import materialize
 
 
@@ -120,6 +121,7 @@ def follow_ratings(staged: DataFrame, remembered: DataFrame) -> DataFrame:
     blocks = unseen.groupBy(*SERIES, "block").agg(
         F.max(F.greatest(rating, "kept")).alias("closing"), F.max("run_id").alias("last_run_id")
     )
+    blocks = spread(blocks, SERIES)
     carried = _greatest_before(F.col("closing"), SERIES, "block").alias("carried")
     in_force = F.greatest(_greatest_before(rating, [*SERIES, "block"], "run_id"), "carried", "kept")
     alerts = (

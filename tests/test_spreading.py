@@ -147,3 +147,9 @@ def test_a_batch_of_quotes_and_ceilings_is_dealt_out(dealt_by):
 
 def test_the_quality_gate_deals_out_runs(dealt_by):
     assert dealt_by("run_quality_gate") == [{"run_id"}]
+
+
+def test_a_batch_of_ratings_is_dealt_out_by_run_block_and_series(dealt_by):
+    dealt = dealt_by("stream_status_alerts")
+    for step in (["run_id"], ["block"], []):
+        assert {"area_id", "commodity_id", *step} in dealt
