@@ -1,12 +1,12 @@
 """What changes from one extract to the next: late and revised prices, and changed ratings."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions.status import SAFE, UNKNOWN, status_from_color, status_label
 from pricemart.operators.current import PRICE_KEY, SERIES, has_key
 from pricemart.operators.ordering import in_run_blocks, keep_greatest
-from pricemart.spreading import spread
+from pricemart.spreading import spread, spread_for_grouping
 from pricemart.workspace import materialize
 
 
@@ -49,10 +49,14 @@ def price_revisions(staged: DataFrame) -> DataFrame:
 def _keys_with_several_prices(staged: DataFrame) -> DataFrame:
     partly_null = F.count("avg_price").between(1, F.count("*") - 1)
     differ = (F.min("avg_price") < F.max("avg_price")) | partly_null
-    keys = staged.where(has_key()).groupBy(*PRICE_KEY).agg(differ.alias("differ"))
+    keys = _by_price_key(staged).agg(differ.alias("differ"))
     return keys.where("differ").select(PRICE_KEY)
 
 
+def _by_price_key(staged: DataFrame) -> GroupedData:
+    return spread_for_grouping(staged.where(has_key()), PRICE_KEY).groupBy(*PRICE_KEY)
+
+
 def _first_lines(staged: DataFrame, keys: list[str]) -> DataFrame:
     return keep_greatest(staged, [*keys, "run_id"], -F.col("line_no").cast("bigint"))
 
@@ -87,8 +91,7 @@ def arrival_delays(staged: DataFrame) -> DataFrame:
     It tells when a day is complete enough to report, and how far back loads must reach.
     """
     delay = F.datediff(F.col("staged_at").cast("date"), "price_date")
-    keys = staged.where(has_key()).groupBy(*PRICE_KEY)
-    prices = keys.agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
+    prices = _by_price_key(staged).agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
     return prices.groupBy("commodity_id").agg(
         F.count("*").alias("price_count"),
         *[

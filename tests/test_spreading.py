@@ -153,3 +153,8 @@ def test_a_batch_of_ratings_is_dealt_out_by_run_block_and_series(dealt_by):
     dealt = dealt_by("stream_status_alerts")
     for step in (["run_id"], ["block"], []):
         assert {"area_id", "commodity_id", *step} in dealt
+
+
+@pytest.mark.parametrize("name", ["price_arrival_delays", "price_revisions"])
+def test_the_versions_of_prices_are_dealt_out(dealt_by, name):
+    assert set(PRICE_KEY) in dealt_by(name)
