@@ -158,3 +158,7 @@ def test_a_batch_of_ratings_is_dealt_out_by_run_block_and_series(dealt_by):
 @pytest.mark.parametrize("name", ["price_arrival_delays", "price_revisions"])
 def test_the_versions_of_prices_are_dealt_out(dealt_by, name):
     assert set(PRICE_KEY) in dealt_by(name)
+
+
+def test_the_breach_report_deals_out_prices(dealt_by):
+    assert dealt_by("ceiling_breaches") == [set(PRICE_KEY)]
