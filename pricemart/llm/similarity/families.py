@@ -62,17 +62,39 @@ def form_families(corpus: ShingledCorpus, sets: DataFrame) -> DataFrame:
 
 
 def _suggested_anchors(sets: DataFrame) -> DataFrame:
-    """For each set the one that leads most of its bands, unless that is the set itself."""
-    banded = sets.select("key", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("key").alias("family"), F.count("*").alias("sets"))
+    """For each set the one that leads most of its bands, unless that is the set itself.
+
+    The most central set leads a band and wins a tie. A crowd of edited copies thus gathers around
+    one anchor in its middle, instead of falling into many families that all pair with each other.
+    """
+    banded = _central_sets(sets).select("key", "standing", F.explode("bands").alias("band"))
+    leaders = banded.groupBy("band").agg(F.max("standing").alias("leader"))
+
+    def with_votes(leader: Column) -> Column:
+        votes = F.size(F.filter("leaders", lambda other: other == leader))
+        return F.struct(votes.alias("votes"), leader.alias("leader"))
+
+    elected = F.array_max(F.transform("leaders", with_votes))["leader"]
     return (
-        banded.join(materialize(leaders.where("sets > 1"), "leaders"), "band")
+        banded.join(materialize(leaders, "leaders"), "band")
         .groupBy("key")
-        .agg(F.unhex(F.mode(F.hex("family"), deterministic=True)).alias("family"))
+        .agg(F.collect_list("leader").alias("leaders"))
+        .select("key", elected["key"].alias("family"))
         .where(F.col("key") != F.col("family"))
     )
 
 
+def _central_sets(sets: DataFrame) -> DataFrame:
+    """Store the sets that share ``bands``, with a ``standing`` that rises as those get crowded."""
+    banded = sets.select("key", "copies", F.explode("bands").alias("band"))
+    shared = materialize(banded.groupBy("band").count().where("count > 1"), "bands")
+    # Whole numbers add up to the same sum in any order.
+    crowding = F.sum(F.floor(1000 * F.ln("count"))).alias("crowding")
+    standing = F.struct(crowding, "copies", "key").alias("standing")
+    by_set = banded.join(shared, "band").groupBy("key", "copies")
+    return materialize(by_set.agg(standing, F.collect_list("band").alias("bands")), "central")
+
+
 def derive_links(
     corpus: ShingledCorpus,
     members: DataFrame,

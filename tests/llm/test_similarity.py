@@ -11,6 +11,7 @@ import pytest
 
 from pricemart.llm.similarity import families, skip_index
 from pricemart.llm.similarity.join import drop_near_duplicates, jaccard_join
+from pricemart.llm.similarity.shingles import ShingledCorpus
 from pricemart.llm.similarity.skip_index import Bounds
 from tests.llm.support import documents, kept_extras, prose, words
 from tests.support import rows_of
@@ -72,6 +73,19 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_pairs(spark, monkey
     assert rows_of(jaccard_join(crowd), "component_id", "n_links") == {(0, 2999): 3000}
 
 
+def test_a_crowd_of_edited_copies_has_fewer_candidates_than_members(spark):
+    rng = Random(6)
+    original = words(rng, 150)
+
+    def edited(number):
+        return " ".join(f"{word}x{number}" if rng.random() < 0.02 else word for word in original)
+
+    crowd = ShingledCorpus(documents(spark, [(n, edited(n)) for n in range(2000)]), 5)
+    sets = crowd.profiles().dropDuplicates(["key"]).selectExpr("*", "1L AS copies")
+    members = families.form_families(crowd, sets)
+    assert skip_index.candidate_families(crowd, members, Bounds(Fraction("0.8"))).count() < 200
+
+
 def test_one_row_of_each_group_stays(spark, corpus):
     text, other = prose(Random(1), 200), prose(Random(2), 200)
     kept = [(2003, text + " more"), (2008, other), (2009, None), (2010, ""), (2011, "")]
