@@ -17,6 +17,15 @@ from tests.support import frame, line, rows_of, staged
 TASKS = 7
 
 
+@pytest.fixture(autouse=True)
+def few_shuffle_partitions(spark):
+    """The session's number is a lower bound for the tasks, and other tests change it."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture
 def shrink_tasks(spark, monkeypatch):
     """Call it to get ``TASKS`` for any table, and a list of the keys that rows are dealt by."""
