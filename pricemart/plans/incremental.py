@@ -47,7 +47,9 @@ def _apply(
     fact.recover()
 
     def find_winners(days: DataFrame) -> tuple[DataFrame, set[int]]:
-        stored = fact.read(fact.partitions() and fact.partitions_of(days)).alias("stored")
+        periods = fact.partitions() and fact.partitions_of(days)
+        # The periods can hold far more than the batch; the join takes the larger side's tasks.
+        stored = spread(fact.read(periods), keys).alias("stored")
         same_key = [F.expr(f"stored.{key} = new.{key}") for key in keys]
         unbeaten = rows.alias("new").join(stored, [*same_key, beaten], "left_anti")
         winners = materialize(unbeaten, "winning-prices")

@@ -171,3 +171,15 @@ def test_the_versions_of_prices_are_dealt_out(dealt_by, name):
 
 def test_the_breach_report_deals_out_prices(dealt_by):
     assert dealt_by("ceiling_breaches") == [set(PRICE_KEY)]
+
+
+def test_a_small_batch_meets_large_periods_in_many_tasks(spark, shrink_tasks, monkeypatch):
+    warehouse = new_warehouse(spark)
+    merge_prices(staged(spark, [line(2, area, area_id=area) for area in range(3000)]), warehouse)
+    dealt = shrink_tasks()
+    monkeypatch.setattr(spreading, "SOURCE_BYTES_PER_TASK", 1000)
+    batch = staged(spark, [line(1, area_id=1, avg_price=1), line(3, area_id=2, avg_price=3)])
+    assert spreading.task_count(batch) is None
+    merge_prices(batch, warehouse)
+    assert dealt == [set(FACT_KEY)]
+    assert rows_of(warehouse.fact(RUN_LINEAGE).read(), "avg_price") == {(19000,): 2999, (3,): 1}
