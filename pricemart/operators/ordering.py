@@ -18,9 +18,14 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFra
     With a numeric rank and no text outside the key this is a hash aggregation, about twice as
     fast as :func:`keep_first`. A hot key is reduced in many tasks first, so it does no harm.
     """
+    return greatest_of_spread(spread_for_grouping(rows, keys), keys, rank)
+
+
+def greatest_of_spread(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """:func:`keep_greatest` for rows that are dealt out by ``keys`` already."""
     values = [name for name in rows.columns if name not in keys]
     winners = [F.expr(f"max_by({name}, _rank) AS {name}") for name in values]
-    return spread_for_grouping(rows, keys).withColumn("_rank", rank).groupBy(*keys).agg(*winners)
+    return rows.withColumn("_rank", rank).groupBy(*keys).agg(*winners)
 
 
 def keep_first(

@@ -5,19 +5,21 @@ doesn't depend on how batches are cut, ordered or repeated. Only the periods tha
 are read, and only those in which one of its rows wins are rewritten.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricemart.operators.current import has_key, run_precedence
-from pricemart.operators.ordering import keep_greatest
+from pricemart.operators.ordering import greatest_of_spread, keep_greatest
 from pricemart.operators.star import FACT_KEY, dim_date, fact_daily_price
 from pricemart.plans.quarantine import Quarantine
 from pricemart.schemas import RUN_LINEAGE
 from pricemart.sources.tables import PartitionedTable
 from pricemart.sources.warehouse import ParquetWarehouse
-from pricemart.spreading import spread
+from pricemart.spreading import spread, spread_in_ranges
 from pricemart.workspace import cached, materialize, run_together
 
 FACT_DAY = ["date_id", "commodity_id"]
@@ -25,6 +27,12 @@ FACT_DAY = ["date_id", "commodity_id"]
 
 def merge_prices(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
     """Insert new keys and replace rows from older runs. Keys that the batch lacks stay."""
+    fact = warehouse.fact(RUN_LINEAGE)
+    fact.recover()
+    if not fact.partitions():
+        by_date = spread_in_ranges(_keyed_rows(staged), [*FACT_DAY, "area_id"])
+        if by_date is not None:
+            return _fill_empty_fact(staged, warehouse, by_date)
     beaten = F.expr(
         "stored.run_id > new.run_id OR stored.run_id = new.run_id AND stored.line_no <= new.line_no"
     )
@@ -38,12 +46,19 @@ def restate_days(staged: DataFrame, warehouse: ParquetWarehouse) -> None:
     _apply(staged, warehouse, days, FACT_DAY, F.expr("stored.run_id >= new.run_id"))
 
 
+def _fill_empty_fact(staged: DataFrame, warehouse: ParquetWarehouse, by_date: DataFrame) -> None:
+    """With no stored row to beat, each task reduces its range of days and writes it at once."""
+    fact = warehouse.fact(RUN_LINEAGE)
+    rows = greatest_of_spread(by_date, FACT_KEY, run_precedence())
+    periods = _store_dates_and_rejects(staged, warehouse, meanwhile=fact.partitions_of)
+    fact.rewrite(periods, lambda _: rows, arrange=lambda placed: placed)
+
+
 def _apply(
     staged: DataFrame, warehouse: ParquetWarehouse, rows: DataFrame, keys: list[str], beaten: Column
 ) -> None:
     """Let those of the batch's reduced ``rows`` that aren't ``beaten`` replace their keys."""
-    fact, unkeyed = warehouse.fact(RUN_LINEAGE), staged.where(~has_key()).distinct()
-    quarantine = Quarantine(warehouse.spark, warehouse.location)
+    fact = warehouse.fact(RUN_LINEAGE)
     fact.recover()
 
     def find_winners(days: DataFrame) -> tuple[DataFrame, set[int]]:
@@ -55,20 +70,33 @@ def _apply(
         winners = materialize(unbeaten, "winning-prices")
         return winners, fact.partitions_of(winners)
 
+    winners, changed = _store_dates_and_rejects(staged, warehouse, meanwhile=find_winners)
+    fact.upsert(winners, keys, changed)
+
+
+def _store_dates_and_rejects(
+    staged: DataFrame, warehouse: ParquetWarehouse, meanwhile: Callable[[DataFrame], Any]
+) -> Any:
+    """Store the batch's days and its rows without a key, and return ``meanwhile(those days)``."""
+    unkeyed = staged.where(~has_key()).distinct()
+    quarantine = Quarantine(warehouse.spark, warehouse.location)
     # One row per calendar day. The fact comes last, so it never names a date that isn't stored.
     with cached(dim_date(staged.where(has_key())).coalesce(1)) as days:
-        (winners, changed), *_ = run_together(
+        outcome, *_ = run_together(
             warehouse.spark,
-            lambda: find_winners(days),
+            lambda: meanwhile(days),
             lambda: warehouse.add_members("dim_date", days),
             lambda: quarantine.add("unkeyed_prices", unkeyed),
         )
-    fact.upsert(winners, keys, changed)
+    return outcome
+
+
+def _keyed_rows(staged: DataFrame) -> DataFrame:
+    return fact_daily_price(staged.where(has_key()), RUN_LINEAGE)
 
 
 def _latest_rows(staged: DataFrame) -> DataFrame:
-    rows = fact_daily_price(staged.where(has_key()), RUN_LINEAGE)
-    return keep_greatest(rows, FACT_KEY, run_precedence())
+    return keep_greatest(_keyed_rows(staged), FACT_KEY, run_precedence())
 
 
 def split_by_run(staged: DataFrame, batches: int) -> list[DataFrame]:

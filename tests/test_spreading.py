@@ -1,5 +1,7 @@
 """Large tables get more tasks and the same results. Here, tiny tasks make any table large."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from pricemart.plans.incremental import _latest_rows, merge_prices, split_by_run
 from pricemart.queries.common import new_warehouse, table
 from pricemart.schemas import RUN_LINEAGE
 from pricemart.sources.tables import PartitionedTable, Partitioning
-from pricemart.workspace import materialize
-from tests.support import frame, line, rows_of, staged
+from pricemart.workspace import materialize, shared_folder
+from tests.support import day, frame, line, rows_of, staged
 
 TASKS = 7
 
@@ -183,3 +185,31 @@ def test_a_small_batch_meets_large_periods_in_many_tasks(spark, shrink_tasks, mo
     merge_prices(batch, warehouse)
     assert dealt == [set(FACT_KEY)]
     assert rows_of(warehouse.fact(RUN_LINEAGE).read(), "avg_price") == {(19000,): 2999, (3,): 1}
+
+
+def test_a_large_first_load_is_written_once_in_ranges_of_days(spark, shrink_tasks):
+    lines = [
+        line(2 * number + revised, area, price_date=day(number), area_id=area, avg_price=revised)
+        for number in range(70)
+        for area in range(5)
+        for revised in (0, 1, 1)
+    ]
+    warehouse, earlier = new_warehouse(spark), set(os.listdir(shared_folder(spark)))
+    shrink_tasks()
+    merge_prices(staged(spark, lines), warehouse)
+    assert set(os.listdir(shared_folder(spark))) - earlier == {os.path.basename(warehouse.location)}
+    fact = warehouse.fact(RUN_LINEAGE).read()
+    assert rows_of(fact, "avg_price") == {(1,): 350}
+    files = fact.withColumn("file", F.input_file_name()).groupBy("file")
+    spans = sorted(files.agg(F.min("date_id"), F.max("date_id")).drop("file").collect())
+    assert len(spans) >= TASKS
+    assert all(last <= first for (_, last), (first, _) in zip(spans, spans[1:]))
+
+
+def test_a_first_load_keeps_a_hot_key_out_of_a_single_range(spark, shrink_tasks, monkeypatch):
+    runs = staged(spark, [line(run_id, avg_price=run_id) for run_id in range(1000)])
+    warehouse, dealt = new_warehouse(spark), shrink_tasks()
+    monkeypatch.setattr(spreading, "HOT_KEY_ROWS", 200)
+    merge_prices(runs, warehouse)
+    assert dealt[0] == {*FACT_KEY, str(F.spark_partition_id())}
+    assert rows_of(warehouse.fact(RUN_LINEAGE).read(), "avg_price") == {(999,): 1}
