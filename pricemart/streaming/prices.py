@@ -22,6 +22,7 @@ from pricemart.operators.star import FACT_KEY, dim_date, fact_daily_price
 from pricemart.schemas import PAYLOAD_LINEAGE, PRICE_EXTRACT, PRICE_PAYLOADS
 from pricemart.sources.tables import BatchTable, KeyedTable, PartitionedTable, Partitioning
 from pricemart.sources.warehouse import ParquetWarehouse
+from pricemart.spreading import spread, spread_for_grouping, task_count
 from pricemart.streaming.job import StreamJob
 from pricemart.workspace import cached, run_together
 
@@ -149,14 +150,16 @@ class QuoteBreaches(StreamJob):
         firsts = keep_greatest(usable, [*PRICE_KEY, "quote_id"], run_precedence(latest=False))
         with cached(firsts.select(*self.waiting.schema.names, "ceiling_price")) as rows:
             months = self.ceilings.partitions_of(rows)
-            self.ceilings.insert_missing(rows.where(~is_quote), PRICE_KEY, months)
+            self.ceilings.insert_missing(rows.where(~is_quote), PRICE_KEY, months, task_count(rows))
             self._match_quotes(rows.where(is_quote).drop("ceiling_price"), months)
 
     def _match_quotes(self, new_quotes: DataFrame, months: set[int]) -> None:
         self.waiting.recover()
-        quotes = self.waiting.read(months).unionByName(new_quotes).dropDuplicates(["quote_id"])
+        unjudged = self.waiting.read(months).unionByName(new_quotes)
+        quotes = spread_for_grouping(unjudged, ["quote_id"]).dropDuplicates(["quote_id"])
+        ceilings = spread(self.ceilings.read(months), PRICE_KEY)
         price, ceiling = F.col("price"), F.col("ceiling_price")
-        with cached(quotes.join(self.ceilings.read(months), PRICE_KEY, "left")) as judged:
+        with cached(spread(quotes, PRICE_KEY).join(ceilings, PRICE_KEY, "left")) as judged:
             rated = judged.withColumn("status", status_label(rate_price(price, ceiling)))
             self.breaches.insert_missing(rated.where(price > ceiling), ["quote_id"], months)
             self.waiting.rewrite(months, lambda _: judged.where(ceiling.isNull()))

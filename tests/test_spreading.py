@@ -12,9 +12,11 @@ from pricemart.operators.star import FACT_KEY
 from pricemart.plans.incremental import _latest_rows, merge_prices, split_by_run
 from pricemart.queries.common import new_warehouse, table
 from pricemart.schemas import RUN_LINEAGE
+from pricemart.sources.inputs import Inputs
 from pricemart.sources.tables import PartitionedTable, Partitioning
+from pricemart.streaming.prices import QuoteBreaches
 from pricemart.workspace import materialize, shared_folder
-from tests.support import day, frame, line, rows_of, staged
+from tests.support import NOON, add_file, day, frame, line, rows_of, staged
 
 TASKS = 7
 
@@ -213,3 +215,21 @@ def test_a_first_load_keeps_a_hot_key_out_of_a_single_range(spark, shrink_tasks,
     merge_prices(runs, warehouse)
     assert dealt[0] == {*FACT_KEY, str(F.spark_partition_id())}
     assert rows_of(warehouse.fact(RUN_LINEAGE).read(), "avg_price") == {(999,): 1}
+
+
+def test_many_ceilings_are_written_and_matched_in_many_tasks(
+    spark, tmp_path, location, shrink_tasks
+):
+    inputs, job = Inputs(spark, str(tmp_path / "inbox")), QuoteBreaches(spark, location)
+    quotes = [(area, day(0), area, 7, None, 150, NOON) for area in range(1500)]
+    add_file(inputs.folder, "market_quotes", 2 * quotes)
+    dealt = shrink_tasks()
+    for run_id, areas, ceiling in [(1, 700, "100"), (2, 1400, "120")]:
+        lines = [line(run_id, area, area_id=area, ceiling_text=ceiling) for area in range(areas)]
+        add_file(inputs.folder, "staged_prices", lines)
+        breaches = job.run(inputs.stream("market_quotes"), inputs.stream("staged_prices"))
+    assert rows_of(breaches, "ceiling_price") == {(100,): 700, (120,): 700}
+    assert job.waiting.read().count() == 100
+    rows_per_file = rows_of(job.ceilings.read().select(F.input_file_name())).values()
+    assert sum(rows_per_file) == 1400 and max(rows_per_file) <= 2 * 700 / TASKS
+    assert {"quote_id"} in dealt and set(PRICE_KEY) in dealt
