Shuffle the ratings of stream_status_alerts once

Symptom: stream_status_alerts wrote 704 MB of shuffle and read 788 MB for 5.9 million staged prices (about 40 MB).
Evidence: Seven shuffles of 4.4 to 5.3 million rows each. Every series was cut into blocks of runs, so 5.2 million ratings made 4.4 million block summaries that were joined back.
Fix: Cut only the series that a sample shows to be long. All others are shuffled once by series, and one walk finds their first lines, alerts and closing ratings. The broadcast list of long series has a fixed upper size.
Effect: at 1 GB of input CPU 1202 -> 846 s, shuffle 8.80 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 2.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 159 -> 70 MB; at 6 GB of input CPU 6632 -> 2900 s, shuffle 53.61 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 11.20 -> 13.68 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1350 -> 629 s, shuffle 8.38 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.80 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 159 -> 73 MB.

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricemart.functions.status import SAFE, UNKNOWN, status_from_color, status_label
-from pricemart.operators.current import PRICE_KEY, SERIES, has_key
-from pricemart.operators.ordering import in_run_blocks, keep_greatest
-from pricemart.spreading import spread, spread_for_grouping
+from pricemart.operators.current import PRICE_KEY, SERIES, STAGED_LINE, has_key
+from pricemart.operators.ordering import in_run_blocks, keep_first, keep_greatest
+from pricemart.spreading import split_crowded, spread, spread_at_any_size, spread_for_grouping
 from pricemart.workspace import materialize
 
 
@@ -111,27 +111,55 @@ def follow_ratings(staged: DataFrame, remembered: DataFrame) -> DataFrame:
     one is late and ignored. In the result, ``is_alert`` marks a change from ``old_status_id``. The
     other rows are what to remember next, one for each series that has new runs.
 
-    The rating in force is the greatest so far by date and run. So each block of runs needs just
-    one value from those before it, and no task sees more of a series than a block.
+    The rating in force is the greatest so far by date and run. A series is shuffled once and walked
+    in one task, unless it is so long that it must be cut into blocks of runs.
     """
-    rating = F.struct("price_date", "run_id", "status_id")
-    unseen = (
-        _run_ratings(staged)
-        .join(remembered.select(*SERIES, "last_run_id", rating.alias("kept")), SERIES, "left")
-        .where(F.col("last_run_id").isNull() | (F.col("run_id") > F.col("last_run_id")))
-        .transform(in_run_blocks, SERIES, staged)
+    memory = remembered.select(*SERIES, "last_run_id", _rating().alias("kept"))
+    long, short = split_crowded(_rated_lines(staged), SERIES)
+    followed = _follow_whole(short, memory).unionByName(_follow_in_blocks(long, memory))
+    return followed.withColumn("is_alert", F.col("old_status_id").isNotNull())
+
+
+def _follow_whole(lines: DataFrame, memory: DataFrame) -> DataFrame:
+    """One shuffle by series serves the choice of first lines, the join with memory and the walk."""
+    first_line = [F.asc_nulls_last("line_no")]
+    firsts = keep_first(spread_at_any_size(lines, SERIES), [*SERIES, "run_id"], first_line)
+    # As in _run_ratings, a run has no rating if none of its lines has a number.
+    numbered = F.col("line_no").isNotNull()
+    ratings = firsts.withColumns(
+        {name: F.when(numbered, F.col(name)) for name in ("price_date", "status_id")}
     )
+    before = F.greatest(_greatest_before(_rating(), SERIES, "run_id"), "kept")
+    next_run_id = F.lead("run_id").over(Window.partitionBy(*SERIES).orderBy("run_id"))
+    walked = (
+        _unseen(ratings, memory)
+        .withColumns({"before": before, "closes": next_run_id.isNull()})
+        .transform(_with_changes)
+        .where("changes OR closes")
+        .withColumn("closing", F.greatest(_rating(), "before"))
+    )
+    # A series' last run gives its closing rating, and can raise an alert as well.
+    both = """stack(2,
+        changes, run_id, price_date, avg_price, status_id, old_status_id, NULL,
+        closes, closing.run_id, closing.price_date, NULL, closing.status_id, NULL, run_id
+    ) AS (wanted, run_id, price_date, avg_price, status_id, old_status_id, last_run_id)"""
+    return walked.selectExpr(*SERIES, both).where("wanted").drop("wanted")
+
+
+def _follow_in_blocks(lines: DataFrame, memory: DataFrame) -> DataFrame:
+    """A block of runs needs just one value from those before it, so no task sees a whole series."""
+    unseen = in_run_blocks(_unseen(_run_ratings(lines), memory), SERIES, lines)
     blocks = unseen.groupBy(*SERIES, "block").agg(
-        F.max(F.greatest(rating, "kept")).alias("closing"), F.max("run_id").alias("last_run_id")
+        F.max(F.greatest(_rating(), "kept")).alias("closing"), F.max("run_id").alias("last_run_id")
     )
     blocks = spread(blocks, SERIES)
     carried = _greatest_before(F.col("closing"), SERIES, "block").alias("carried")
-    in_force = F.greatest(_greatest_before(rating, [*SERIES, "block"], "run_id"), "carried", "kept")
+    in_block = _greatest_before(_rating(), [*SERIES, "block"], "run_id")
     alerts = (
         unseen.join(blocks.select(*SERIES, "block", carried), [*SERIES, "block"])
-        .withColumn("before", in_force)
-        .withColumn("old_status_id", F.coalesce("before.status_id", F.lit(SAFE)))
-        .where("status_id != old_status_id AND (before IS NULL OR price_date >= before.price_date)")
+        .withColumn("before", F.greatest(in_block, "carried", "kept"))
+        .transform(_with_changes)
+        .where("changes")
         .select(*SERIES, "run_id", "price_date", "avg_price", "status_id", "old_status_id")
     )
     closing = (
@@ -139,15 +167,36 @@ def follow_ratings(staged: DataFrame, remembered: DataFrame) -> DataFrame:
         .agg(F.max("closing").alias("closing"), F.max("last_run_id").alias("last_run_id"))
         .select(*SERIES, "closing.*", "last_run_id")
     )
-    both = alerts.unionByName(closing, allowMissingColumns=True)
-    return both.withColumn("is_alert", F.col("old_status_id").isNotNull())
+    return alerts.unionByName(closing, allowMissingColumns=True)
 
 
-def _run_ratings(staged: DataFrame) -> DataFrame:
-    """Each run's rating of a series: its first line for it that has a date and a known colour."""
+def _rated_lines(staged: DataFrame) -> DataFrame:
+    """The lines that have a full key and a known colour."""
     rated = staged.where(has_key()).withColumn("status_id", status_from_color(F.col("color")))
-    ratings = _first_lines(rated.where(F.col("status_id") != UNKNOWN), SERIES)
-    return ratings.select(*SERIES, "run_id", "price_date", "avg_price", "status_id")
+    known = rated.where(F.col("status_id") != UNKNOWN)
+    return known.select(*SERIES, *STAGED_LINE, "price_date", "avg_price", "status_id")
+
+
+def _run_ratings(lines: DataFrame) -> DataFrame:
+    """Each run's rating of a series: its first rated line for it."""
+    return _first_lines(lines, SERIES).drop("line_no")
+
+
+def _rating() -> Column:
+    return F.struct("price_date", "run_id", "status_id")
+
+
+def _unseen(ratings: DataFrame, memory: DataFrame) -> DataFrame:
+    """The ratings after their series' last remembered run, with the rating ``kept`` since then."""
+    is_new = F.col("last_run_id").isNull() | (F.col("run_id") > F.col("last_run_id"))
+    return ratings.join(memory, SERIES, "left").where(is_new)
+
+
+def _with_changes(ratings: DataFrame) -> DataFrame:
+    """Add the status of the rating in force ``before`` each, and whether the new one changes it."""
+    timely = F.col("before").isNull() | (F.col("price_date") >= F.col("before.price_date"))
+    compared = ratings.withColumn("old_status_id", F.coalesce("before.status_id", F.lit(SAFE)))
+    return compared.withColumn("changes", timely & (F.col("status_id") != F.col("old_status_id")))
 
 
 def _greatest_before(value: Column, keys: list[str], order: str) -> Column:

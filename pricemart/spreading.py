@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricemart.workspace import materialize
+
 # About 600,000 staged prices.
 SOURCE_BYTES_PER_TASK = 4 * 2**20
 MAX_TASKS = 2**16
 HOT_KEY_ROWS, HOT_KEY_DRAWS = 2**21, 100
+# About a tenth of a task.
+CROWDED_KEY_ROWS = 2**16
 # Spark gives sources that it can't measure a size beyond this.
 UNKNOWN_BYTES = 2**56
 
@@ -48,6 +52,24 @@ def spread_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return rows.repartitionByRange(tasks, *keys) if tasks and not _has_hot_key(rows, keys) else None
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that a sample shows to be too large for a window, and all other rows.
+
+    At most ``MAX_TASKS`` keys are broadcast, the largest: no further one can outweigh a task.
+    """
+    drawn = rows.select(*keys).sample(HOT_KEY_DRAWS / CROWDED_KEY_ROWS, seed=0)
+    draws = drawn.groupBy(*keys).agg(F.count("*").alias("_draws"))
+    largest = draws.where(F.col("_draws") >= HOT_KEY_DRAWS).orderBy(F.desc("_draws"))
+    # Stored, because both parts must see the same sample, however often they are evaluated.
+    crowded = F.broadcast(materialize(largest.limit(MAX_TASKS).select(*keys), "crowded-keys"))
+    return rows.join(crowded, [*keys], "left_semi"), rows.join(crowded, [*keys], "left_anti")
+
+
+def spread_at_any_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`spread`, also for a small table, so that steps on longer keys share its shuffle."""
+    return spread(rows, keys) if task_count(rows) else rows.repartition(*keys)
+
+
 def task_count(rows: DataFrame) -> int | None:
     """The tasks that the rows' sources call for, or none if one for each core is enough."""
     spark = rows.sparkSession

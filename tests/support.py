@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -206,5 +207,23 @@ def settings(spark, values):
             spark.conf.unset(name)
 
 
+def work_of(spark, action):
+    """The numbers of rows that the action's stages have ``read`` and ``shuffled``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(own) for own in {own for job in jobs for own in job.stageIds}]
+    return {
+        "read": sum(stage.inputRecords() for stage in stages),
+        "shuffled": sum(stage.shuffleWriteRecords() for stage in stages),
+    }
+
+
 class Killed(BaseException):
     """Stands for the sudden end of a job: handlers of ordinary errors don't see it."""

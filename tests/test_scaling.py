@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pricemart import spreading
 from pricemart.cli import available_queries
 from pricemart.operators.current import current_prices
 from pricemart.operators.ordering import in_run_blocks, keep_first, number_rows
@@ -13,8 +14,8 @@ from pricemart.operators.quotes import with_ceiling_in_force
 from pricemart.operators.revisions import follow_ratings, price_revisions
 from pricemart.operators.star import build_legacy_star, build_star, star_view
 from pricemart.queries.common import current, staged_extracts, table
-from pricemart.workspace import fresh_location, shared_folder
-from tests.support import line, rows_of, settings, staged, values_of
+from pricemart.workspace import fresh_location, materialize, shared_folder
+from tests.support import day, line, rows_of, settings, staged, values_of, work_of
 
 # Nothing is broadcast, and a partition counts as skewed however small it is.
 TINY_SKEW_LIMITS = {
@@ -148,6 +149,55 @@ def test_a_status_that_flips_with_every_run_is_followed_across_blocks(spark):
     assert followed == {(1, 3, None): 2500, (3, 1, None): 2500, (None, 1, 4999): 1}
 
 
+def test_a_flipping_status_is_followed_in_a_crowded_series_too(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "CROWDED_KEY_ROWS", 1000)
+    test_a_status_that_flips_with_every_run_is_followed_across_blocks(spark)
+
+
+def test_the_ratings_of_short_series_are_shuffled_once(spark):
+    lines = [line(run, area, area_id=area, color="red") for run in range(50) for area in range(40)]
+    runs = materialize(staged(spark, lines), "runs")
+    nothing = current_prices(runs).withColumn("last_run_id", F.col("run_id")).limit(0)
+    work = work_of(spark, lambda: follow_ratings(runs, nothing).collect())
+    assert len(lines) <= work["shuffled"] < 1.1 * len(lines)
+
+
+def test_long_and_short_series_take_odd_lines_alike(spark, monkeypatch):
+    odd = [
+        line(1, color="yellow"),
+        line(2, price_date=day(-1)),
+        *2 * [line(3, 2, avg_price=None), line(3, 3, color="red"), line(3, None, color="red")],
+        line(4, 2, color=None),
+        line(4, 3, price_date=None, color="red"),
+        line(4, 4, commodity_id=None, color="red"),
+        line(4, 5, price_date=day(1), color="yellow"),
+        line(5, None, price_date=day(2), color="red"),
+        line(6, color="red"),
+    ]
+    lines = [*odd, *[own | {"area_id": 2} for own in 20 * odd]]
+    earlier = staged(spark, [line(1, area, area_id=area, color="red") for area in (1, 2)])
+    remembered = current_prices(earlier).withColumn("last_run_id", F.col("run_id"))
+    monkeypatch.setattr(spreading, "CROWDED_KEY_ROWS", 100)
+    followed = follow_ratings(staged(spark, lines), remembered)
+    expected = [
+        (7, 3, day(0), None, 1, 3, None, True),
+        (7, 4, day(1), 19000, 2, 1, None, True),
+        (7, 4, day(1), None, 2, None, 6, False),
+    ]
+    assert rows_of(followed) == {(area, *row): 1 for area in (1, 2) for row in expected}
+    assert follow_ratings(staged(spark, []), remembered).isEmpty()
+
+
+def test_only_the_largest_crowded_keys_are_set_apart_and_no_row_is_lost(spark, monkeypatch):
+    sizes = {1: 300, 2: 200, 3: 150, 4: 5, None: 3}
+    rows = staged(spark, [line(area_id=area) for area, size in sizes.items() for _ in range(size)])
+    monkeypatch.setattr(spreading, "CROWDED_KEY_ROWS", 100)
+    monkeypatch.setattr(spreading, "MAX_TASKS", 2)
+    crowded, others = spreading.split_crowded(rows, ["area_id"])
+    assert rows_of(crowded, "area_id") == {(1,): 300, (2,): 200}
+    assert rows_of(others, "area_id") == {(3,): 150, (4,): 5, (None,): 3}
+
+
 def test_blocks_of_runs_stay_apart_after_a_shuffled_join(spark, odd_tables, plan_of):
     runs = table(spark, odd_tables, "staged_prices")
     remembered = current_prices(runs).withColumn("last_run_id", F.col("run_id"))
